@@ -2,7 +2,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from conftest import duck_views
-from tidewater.operators.sequence import downturn_labels, downturn_summary, forward_fill
+from tidewater.operators.sequence import downturn_summary, forward_fill, with_downturn_labels
 from tidewater.plans import gdp
 
 QUARTERS = [f"{2000 + i // 4}q{i % 4 + 1}" for i in range(12)]
@@ -39,7 +39,7 @@ def test_downturn_array_form_matches_long_form(spark):
     df = spark.createDataFrame(rows, "series string, vals array<double>")
     out = {}
     for k, (vals, *_rest) in CASES.items():
-        sub = df.where(F.col("series") == k).select(*downturn_labels(F.col("vals"), QUARTERS[: len(vals)]))
+        sub = with_downturn_labels(df.where(F.col("series") == k), "vals", QUARTERS[: len(vals)], keep=[])
         r = sub.collect()[0]
         out[k] = (r.start_quarter, r.bottom_quarter, r.end_quarter)
     assert out == {k: (s, b, e) for k, (_, s, b, e) in CASES.items()}

@@ -14,3 +14,11 @@ Layout:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions defined in this package (pandas UDFs, grouped-map functions) are shipped to
+# executors by value, so the package need not be installed on the cluster's workers.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -69,39 +69,46 @@ def downturn_summary(
     )
 
 
-def downturn_positions(values: Column) -> Column:
-    """0-based positions (start, first_decline, bottom, end) of the first downturn in an array column.
+def with_downturn_positions(df: DataFrame, values: str, prefix: str = "_dt_") -> DataFrame:
+    """Add 0-based positions ``{prefix}start``, ``first_decline``, ``bottom`` and ``end`` of the
+    first downturn in the array column ``values``.
 
-    Uses only higher-order functions over the array, so it runs inside the projection that
-    built the array, without any exchange.
+    Uses only higher-order functions over the array, so it runs inside a projection without any
+    exchange.  Each position is its own projection and is used outside the lambdas of the next,
+    so no search is repeated per element.
     """
-    n = F.size(values)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    v = F.col(values)
+    n = F.size(v)
 
     def at(i):
-        return F.get(values, i)
+        return F.get(v, i)
 
-    peaks = F.filter(idx, lambda i: (i + 2 < n) & (at(i) > at(i + 1)) & (at(i + 1) > at(i + 2)))
-    start = F.try_element_at(peaks, F.lit(1))
+    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    start = F.try_element_at(
+        F.filter(idx, lambda i: (i + 2 < n) & (at(i) > at(i + 1)) & (at(i + 1) > at(i + 2))), F.lit(1)
+    )
+    out = df.withColumn(prefix + "start", start)
+    s = F.col(prefix + "start")
+    # The first rise after the start; a start is at most n-3, so the range is never empty.
     rises = F.filter(
-        idx, lambda i: (i > start) & (i >= 2) & (at(i) > at(i - 1)) & (at(i - 1) > at(i - 2))
+        F.sequence(s + 1, n - 1), lambda i: (i >= 2) & (at(i) > at(i - 1)) & (at(i - 1) > at(i - 2))
     )
-    end = F.try_element_at(rises, F.lit(1))
-    span = F.filter(F.sequence(start, end), lambda i: at(i).isNotNull())
+    out = out.withColumn(prefix + "end", F.try_element_at(rises, F.lit(1)))
+    e = F.col(prefix + "end")
+    span = F.filter(F.sequence(s, e), lambda i: at(i).isNotNull())
     lowest = F.array_min(F.transform(span, lambda i: F.struct(at(i).alias("v"), i.alias("i"))))
-    return F.struct(
-        start.alias("start"),
-        F.when(start.isNotNull(), start + 1).alias("first_decline"),
-        F.when(end.isNotNull(), lowest.getField("i")).alias("bottom"),
-        end.alias("end"),
-    )
+    out = out.withColumn(prefix + "bottom", lowest.getField("i"))
+    return out.withColumn(prefix + "first_decline", s + 1)
 
 
-def downturn_labels(values: Column, labels: list[str], suffix: str = "_quarter") -> list[Column]:
-    """The four downturn labels for an array series whose i-th element has label ``labels[i]``."""
-    pos = downturn_positions(values)
+def with_downturn_labels(
+    df: DataFrame, values: str, labels: list[str], keep: list[str], suffix: str = "_quarter"
+) -> DataFrame:
+    """``keep`` columns plus the four downturn labels of an array series whose i-th element has
+    label ``labels[i]``."""
+    staged = with_downturn_positions(df, values)
     names = F.array(*[F.lit(x) for x in labels])
-    return [F.get(names, pos.getField(f)).alias(f + suffix) for f in DOWNTURN_FIELDS]
+    return staged.select(*keep, *[F.get(names, F.col("_dt_" + f)).alias(f + suffix) for f in DOWNTURN_FIELDS])
 
 
 def forward_fill(
