@@ -341,3 +341,21 @@ def fruit_holdout_curve(
         F.avg("accuracy").alias("mean_accuracy"),
         F.stddev_pop("accuracy").alias("std_accuracy"),
     )
+
+
+# Reference SQL (DuckDB) for the hash split of the modelling rows.
+FRUIT_TRAIN_TEST_SPLIT_SQL = """
+SELECT sample_id, u, u < 0.25 AS is_test FROM (
+  SELECT DISTINCT sample_id,
+         ('0x' || substr(md5('0:' || sample_id), 1, 13))::BIGINT / 4503599627370496::DOUBLE AS u
+  FROM fruit_samples
+  WHERE fruit_label IS NOT NULL AND height IS NOT NULL AND width IS NOT NULL
+    AND mass IS NOT NULL AND color_score IS NOT NULL
+)
+"""
+
+# Reference SQL (DuckDB) for the label dictionary.
+FRUIT_LABEL_DICTIONARY_SQL = """
+SELECT DISTINCT fruit_label, fruit_name FROM fruit_samples
+WHERE fruit_label IS NOT NULL AND fruit_name IS NOT NULL
+"""

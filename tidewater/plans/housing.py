@@ -205,3 +205,12 @@ def home_value_histogram(spark: SparkSession, root: str, bins: int = 10, month:
     """Per state code, an equal-width histogram of the latest month's values of distinct regions."""
     values = distinct_regions(spark, root).select("state", F.col(month).alias("value"))
     return equal_width_histogram(values, "value", bins, keys=["state"]).select("state", "bin", "bin_lo", "bin_hi", "n")
+
+
+# Reference SQL (DuckDB) for the state name mapping; tables are registered as views under their names.
+STATE_NAME_MAPPING_SQL = """
+SELECT h.region_id, any_value(h.region_name) AS region_name, any_value(h.state) AS state_code,
+       any_value(s.state_name) AS state_name
+FROM home_values h LEFT JOIN state_codes s ON h.state = s.state_code
+GROUP BY h.region_id
+"""

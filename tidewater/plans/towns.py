@@ -45,3 +45,19 @@ def town_list_parse(spark: SparkSession, root: str) -> DataFrame:
 def town_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (state, region_name) pairs of the parsed lists, ready for a membership join."""
     return town_list_parse(spark, root).where(F.col("state").isNotNull()).select("state", "region_name").distinct()
+
+
+# Reference SQL (DuckDB) for the sectioned list parse.
+TOWN_LIST_PARSE_SQL = """
+WITH l AS (
+  SELECT list_id, line_no, line,
+         CASE WHEN suffix(line, '[edit]') THEN left(line, length(line) - 6) END AS header
+  FROM town_lines WHERE trim(line) <> ''
+), f AS (
+  SELECT *, last_value(header IGNORE NULLS) OVER (
+           PARTITION BY list_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state
+  FROM l
+)
+SELECT list_id, line_no, state, trim(split_part(line, '(', 1)) AS region_name
+FROM f WHERE NOT suffix(line, '[edit]')
+"""
