@@ -154,12 +154,12 @@ def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, c: float,
 def _evaluate(df: DataFrame, features, thetas, loss, c, classes):
     schema = StructType([StructField("k", IntegerType()), StructField("v", ArrayType(DoubleType()))])
     parts = df.mapInPandas(_partial_stats(features, thetas, loss, c, classes), schema)
-    summed = parts.select("k", F.posexplode("v").alias("i", "x")).groupBy("k", "i").agg(F.sum("x").alias("s"))
-    rows = summed.collect()  # (problems x (1 + p + p^2)) numbers: model-sized
+    # One partial row per partition and problem, each model-sized: the final step of a tree
+    # aggregate, summed on the driver.
     k_count, p = thetas.shape
     out = np.zeros((k_count, 1 + p + p * p))
-    for r in rows:
-        out[r["k"], r["i"]] = r["s"]
+    for r in parts.collect():
+        out[r["k"]] += np.asarray(r["v"])
     f = out[:, 0] + 0.5 * np.einsum("kp,kp->k", thetas, thetas)
     g = out[:, 1 : 1 + p] + thetas
     h = out[:, 1 + p :].reshape(k_count, p, p) + np.eye(p)[None, :, :]
