@@ -24,9 +24,18 @@ QUERY_CHUNK = 128
 
 def _local_top_k(k: int, key_names: list[str], label_type):
     def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        cols = key_names + ["_qid", "_qlab", "_tid", "_lab", "_dist"]
         if q.empty or t.empty:
-            return pd.DataFrame({c: [] for c in cols})
+            src = q if not q.empty else t
+            lab = t["_lab"] if not t.empty else q["_qlab"]
+            empty = {name: src[name].iloc[:0].to_numpy() for name in key_names}
+            empty.update(
+                _qid=np.array([], dtype=np.int64),
+                _qlab=lab.iloc[:0].to_numpy(),
+                _tid=np.array([], dtype=np.int64),
+                _lab=lab.iloc[:0].to_numpy(),
+                _dist=np.array([], dtype=np.float64),
+            )
+            return pd.DataFrame(empty)
         xq = np.stack(q["_x"].to_numpy()).astype(np.float64)
         xt = np.stack(t["_x"].to_numpy()).astype(np.float64)
         tid = t["_tid"].to_numpy()
@@ -158,3 +167,66 @@ def knn_sweep(neighbors: DataFrame, ks: list[int], keys: list[str] = ()) -> Data
     return per_k.groupBy(*keys, "_qid", "k").agg(
         F.first("_qlab").alias("_qlab"), F.mode(F.col("_lab"), deterministic=True).alias("prediction")
     )
+
+
+def approximate_knn_classify(
+    train: DataFrame,
+    queries: DataFrame,
+    features: list[str],
+    k: int,
+    train_id: str,
+    query_id: str,
+    label: str,
+    cell_width: list[float],
+    tables: int = 3,
+    query_label: str | None = None,
+    seed: int = 17,
+) -> DataFrame:
+    """k-NN restricted to training rows that share a grid cell with the query in any of ``tables``
+    randomly shifted grids (locality-sensitive bucketing).
+
+    Within a cell the search is the exact blocked join, so a crowded cell is spread over many
+    bounded tasks rather than dropped or cut.  A true neighbour in a different cell of every grid
+    is missed.  Queries with fewer than k candidates are answered by the exact search, so every
+    query gets k neighbours.  Returns (_qid, _qlab, prediction, exact).
+    """
+    rng_shift = [[((seed * 7919 + t * 104729 + j * 1299709) % 1000) / 1000.0 for j in range(len(features))] for t in range(tables)]
+
+    def cells(df: DataFrame) -> DataFrame:
+        per_table = F.array(
+            *[
+                F.struct(
+                    F.lit(t).alias("_t"),
+                    F.concat_ws(
+                        ":",
+                        *[
+                            F.floor(F.col(f) / F.lit(cell_width[j]) + F.lit(rng_shift[t][j])).cast("string")
+                            for j, f in enumerate(features)
+                        ],
+                    ).alias("_cell"),
+                )
+                for t in range(tables)
+            ]
+        )
+        return df.select("*", F.inline(per_table))
+
+    nb = knn_neighbors(cells(train), cells(queries), features, k, train_id, query_id, label, query_label, keys=["_t", "_cell"])
+    # Merge the grids: each training row once per query, nearest first.
+    merged = nb.groupBy("_qid", "_tid").agg(F.min("_dist").alias("_dist"), F.first("_lab").alias("_lab"), F.first("_qlab").alias("_qlab"))
+    w = Window.partitionBy("_qid").orderBy("_dist", "_tid")
+    top = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    approx = top.groupBy("_qid").agg(
+        F.first("_qlab").alias("_qlab"),
+        F.mode(F.col("_lab"), deterministic=True).alias("prediction"),
+        F.count(F.lit(1)).alias("_found"),
+    )
+    n_train = train.count()
+    full = approx.where(F.col("_found") >= min(k, n_train)).select("_qid", "_qlab", "prediction", F.lit(False).alias("exact"))
+    # Queries with too few candidates (none at all, or fewer than k) fall back to the exact search.
+    short_ids = approx.where(F.col("_found") < min(k, n_train)).select(F.col("_qid").alias("_sq"))
+    missing = queries.join(approx.select(F.col("_qid").alias("_sq")), queries[query_id] == F.col("_sq"), "left_anti")
+    rest = queries.join(short_ids, queries[query_id] == F.col("_sq"), "left_semi").unionByName(missing)
+    exact = knn_classify(train, rest, features, k, train_id, query_id, label, query_label).select(
+        "_qid", "_qlab", "prediction", F.lit(True).alias("exact")
+    )
+    return full.unionByName(exact)

@@ -359,3 +359,23 @@ FRUIT_LABEL_DICTIONARY_SQL = """
 SELECT DISTINCT fruit_label, fruit_name FROM fruit_samples
 WHERE fruit_label IS NOT NULL AND fruit_name IS NOT NULL
 """
+
+
+def fruit_knn_approximate(spark: SparkSession, root: str, k: int = 5, cells_per_axis: int = 8, tables: int = 3) -> DataFrame:
+    """Approximate 5-NN classification of held-out fruit: neighbours are searched only among
+    training rows sharing a cell of one of three shifted grids over min-max scaled mass, width
+    and height; a query with fewer than k candidates is answered exactly."""
+    from tidewater.operators.neighbors import approximate_knn_classify
+
+    rows = fruit_modelling(spark, root)
+    scaled = MinMaxScaler.fit(rows.where(~F.col("is_test")), KNN_FEATURES).transform(rows)
+    train, test = scaled.where(~F.col("is_test")), scaled.where(F.col("is_test"))
+    width = [1.0 / cells_per_axis] * len(KNN_FEATURES)
+    pred = approximate_knn_classify(train, test, KNN_FEATURES, k, ID, ID, LABEL, width, tables, query_label=LABEL)
+    return pred.select(
+        F.col("_qid").alias(ID),
+        F.col("_qlab").alias(LABEL),
+        F.col("prediction").cast("int").alias("predicted_label"),
+        (F.col("prediction") == F.col("_qlab")).alias("correct"),
+        F.col("exact").alias("exact_fallback"),
+    )
