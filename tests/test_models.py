@@ -175,3 +175,17 @@ def test_tree_root_split_matches_brute_force(spark):
     pred = deep.prediction(F.array("a", "b", "c"))
     acc = df.select(F.avg((pred == F.col("label")).cast("double"))).collect()[0][0]
     assert acc >= 0.9
+
+
+def test_local_subtrees_equal_distributed_growth(spark):
+    rng = np.random.default_rng(9)
+    x = np.round(rng.normal(size=(200, 3)), 1)
+    y = [int(v) for v in np.digitize(x[:, 0] + 0.3 * x[:, 1] + rng.normal(scale=0.5, size=200), [-0.5, 0.5])]
+    df = spark.createDataFrame([(float(a), float(b), float(c), t) for (a, b, c), t in zip(x, y)], "a double, b double, c double, label int")
+    spread = fit_tree(df, ["a", "b", "c"], "label", 5, 3, local_rows=0)
+    local = fit_tree(df, ["a", "b", "c"], "label", 5, 3)
+
+    def shape(t):
+        return {k: (v.feature, v.threshold, v.counts, round(v.gain, 9)) for k, v in t.nodes.items()}
+
+    assert shape(spread) == shape(local)

@@ -16,8 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 MAX_LEVELS = 60  # node ids are heap positions in a long
 CHECKPOINT_EVERY = 4
@@ -87,6 +90,91 @@ class Tree:
         return [g / total if total > 0 else 0.0 for g in gains]
 
 
+LOCAL_ROWS = 20_000  # a node with at most this many rows is finished inside one task
+
+
+def _grow_local(classes: list, max_depth: int, min_leaf: int, key_names: list[str], n_features: int):
+    """Grow the whole subtree of one small node in NumPy with exactly the distributed rules.
+
+    Integer class counts keep the split scores bit-identical to the Spark path: the score
+    numerator is an exact integer below 2^53 for nodes of at most LOCAL_ROWS rows.
+    """
+    kc = len(classes)
+    index = {c: i for i, c in enumerate(classes)}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x_all = np.stack(pdf["_x"].to_numpy()).astype(np.float64)
+        y_all = np.array([index[v] for v in pdf["_y"].to_numpy()], dtype=np.int64)
+        root = int(pdf["_node"].iloc[0])
+        depth0 = int(pdf["_depth"].iloc[0])
+        out = []
+        stack = [(root, depth0, np.arange(len(y_all)))]
+        while stack:
+            heap, depth, idx = stack.pop()
+            y = y_all[idx]
+            counts = np.bincount(y, minlength=kc)
+            m = len(idx)
+            row = {"_node": heap, "_depth": depth, "_feature": -1, "_threshold": 0.0, "_gain": 0.0}
+            for i in range(kc):
+                row[f"c{i}"] = int(counts[i])
+            pure = int(np.count_nonzero(counts)) <= 1
+            if pure or depth >= max_depth or m < 2 * min_leaf:
+                out.append(row)
+                continue
+            a_parent = int(np.sum(counts * counts))
+            best = None  # (score, j, thr, gain)
+            for j in range(n_features):
+                order = np.argsort(x_all[idx, j], kind="stable")
+                xs = x_all[idx, j][order]
+                onehot = np.zeros((m, kc), dtype=np.int64)
+                onehot[np.arange(m), y[order]] = 1
+                left = np.cumsum(onehot, axis=0)[:-1]
+                nl = np.arange(1, m, dtype=np.int64)
+                nr = m - nl
+                ok = (xs[:-1] < xs[1:]) & (nl >= min_leaf) & (nr >= min_leaf)
+                if not ok.any():
+                    continue
+                a_left = np.sum(left * left, axis=1)
+                right = counts[None, :] - left
+                a_right = np.sum(right * right, axis=1)
+                num = a_left * nr + a_right * nl
+                ok &= num * m > a_parent * nl * nr
+                if not ok.any():
+                    continue
+                score = num.astype(np.float64) / (nl * nr).astype(np.float64)
+                score = np.where(ok, score, -np.inf)
+                i = int(np.argmax(score))  # first maximum: the lowest threshold
+                cand = (float(score[i]), j, float((xs[i] + xs[i + 1]) / 2))
+                if best is None or cand[0] > best[0]:
+                    best = cand
+            if best is None:
+                out.append(row)
+                continue
+            score, j, thr = best
+            row.update(_feature=j, _threshold=thr, _gain=score - float(a_parent) / float(m))
+            out.append(row)
+            go_left = x_all[idx, j] <= thr
+            stack.append((2 * heap + 1, depth + 1, idx[~go_left]))
+            stack.append((2 * heap, depth + 1, idx[go_left]))
+        frame = pd.DataFrame(out)
+        for name in key_names:
+            frame[name] = pdf[name].iloc[0]
+        return frame
+
+    return run
+
+
+def _local_schema(level: DataFrame, keys: list[str], kc: int) -> StructType:
+    fields = [level.schema[k] for k in keys] + [
+        StructField("_node", LongType()),
+        StructField("_depth", IntegerType()),
+        StructField("_feature", IntegerType()),
+        StructField("_threshold", DoubleType()),
+        StructField("_gain", DoubleType()),
+    ]
+    return StructType(fields + [StructField(f"c{i}", LongType()) for i in range(kc)])
+
+
 def _majority(counts: list[int], classes: list):
     best = max(counts)
     return classes[counts.index(best)]  # classes are sorted: ties go to the lowest label
@@ -100,6 +188,7 @@ def fit_tree(
     min_leaf: int = 1,
     key: str | None = None,
     classes: list | None = None,
+    local_rows: int = LOCAL_ROWS,
 ) -> Tree:
     """Grow one exact Gini tree per value of ``key`` (or a single tree) on ``rows``.
 
@@ -121,7 +210,7 @@ def fit_tree(
         totals = level.groupBy(*keys, "_node").agg(*count_cols).collect()  # one row per node: the tree itself
         if not totals:
             break
-        splittable = []
+        splittable, small = [], []
         for r in totals:
             k = r[key] if key else None
             counts = [int(r[f"c{i}"]) for i in range(len(classes))]
@@ -129,7 +218,9 @@ def fit_tree(
             tree.nodes[(k, nd.heap)] = nd
             pure = sum(1 for c in counts if c > 0) <= 1
             if not pure and depth < limit and nd.n >= 2 * min_leaf:
-                splittable.append(nd)
+                (small if nd.n <= local_rows else splittable).append(nd)
+        if small:
+            _finish_small(spark, tree, level, small, keys, classes, limit, min_leaf, len(features))
         if not splittable:
             break
         best = _best_splits(spark, level, splittable, keys, classes, min_leaf)
@@ -162,6 +253,29 @@ def fit_tree(
     return tree
 
 
+def _node_keys(spark, level: DataFrame, nodes: list[Node], keys: list[str]) -> DataFrame:
+    key = keys[0] if keys else None
+    schema = (f"{key} {dict(level.dtypes)[key]}, " if key else "") + "_node long"
+    return spark.createDataFrame([(*([nd.key] if key else []), nd.heap) for nd in nodes], schema)
+
+
+def _finish_small(spark, tree: Tree, level: DataFrame, nodes: list[Node], keys, classes, limit, min_leaf, n_features):
+    """Grow the subtrees of small nodes, one task per node (each group holds at most LOCAL_ROWS rows)."""
+    depth = nodes[0].depth
+    rows = level.join(F.broadcast(_node_keys(spark, level, nodes, keys)), on=keys + ["_node"], how="left_semi")
+    rows = rows.withColumn("_depth", F.lit(depth))
+    grown = rows.groupBy(*keys, "_node").applyInPandas(
+        _grow_local(list(classes), limit, min_leaf, list(keys), n_features), _local_schema(level, keys, len(classes))
+    )
+    for r in grown.collect():  # the subtrees' nodes: model-sized
+        k = r[keys[0]] if keys else None
+        counts = [int(r[f"c{i}"]) for i in range(len(classes))]
+        nd = Node(k, int(r["_node"]), int(r["_depth"]), counts, _majority(counts, classes))
+        if r["_feature"] >= 0:
+            nd.feature, nd.threshold, nd.gain = int(r["_feature"]), float(r["_threshold"]), float(r["_gain"])
+        tree.nodes[(k, nd.heap)] = nd
+
+
 def _best_splits(spark, level: DataFrame, nodes: list[Node], keys: list[str], classes: list, min_leaf: int):
     key = keys[0] if keys else None
     kc = len(classes)
