@@ -238,12 +238,19 @@ def _holdout_block(k: int, fractions: tuple[float, ...], scan: int = 64):
         uq = np.stack(q["_u"].to_numpy())
         lq = q["_lab"].to_numpy()
         classes = np.unique(la)
-        # Neighbour order of every query over all rows, nearest first, ties to the lower id.
+        # The first `scan` neighbours of every query over all rows, nearest first, ties to the lower id.
         diff = xq[:, None, :] - xa[None, :, :]
         d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        order = np.lexsort((np.broadcast_to(ida, d2.shape), d2), axis=1)
-        m = min(scan, order.shape[1])
-        head = order[:, :m]
+        m = min(scan, d2.shape[1])
+        kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+        head = np.empty((d2.shape[0], m), dtype=np.int64)
+        for i in range(d2.shape[0]):
+            cand = np.nonzero(d2[i] <= kth[i])[0]
+            head[i] = cand[np.lexsort((ida[cand], d2[i, cand]))][:m]
+
+        def full_order(i: int) -> np.ndarray:
+            return np.lexsort((ida, d2[i]))
+
         onehot = (la[head][:, :, None] == classes[None, None, :]).astype(np.int32)
         out = []
         for r in range(ua.shape[1]):
@@ -265,7 +272,8 @@ def _holdout_block(k: int, fractions: tuple[float, ...], scan: int = 64):
                 short = is_test & (cs[:, -1] < min(k, n_train_all))
                 for i in np.nonzero(short)[0]:
                     # Fewer than k training rows among the first candidates: walk the whole order.
-                    full = order[i][train_all[order[i]]][:k]
+                    order = full_order(i)
+                    full = order[train_all[order]][:k]
                     vals, cnt = np.unique(la[full], return_counts=True)
                     pred[i] = vals[np.argmax(cnt)]
                 n_correct = int((pred[is_test] == lq[is_test]).sum())
@@ -282,7 +290,7 @@ def fruit_holdout_curve(
     repeats: int = HOLDOUT_REPEATS,
     k: int = 5,
     block_rows: int = 2048,
-    repeat_chunks: int = 16,
+    repeat_chunks: int = 8,
 ) -> DataFrame:
     """Mean and spread of 5-NN test accuracy over 999 random splits at each of seven training fractions.
 
@@ -299,18 +307,23 @@ def fruit_holdout_curve(
     chunks = F.explode(
         F.array(*[F.struct(F.lit(i).alias("c"), F.lit(s0).alias("r0"), F.lit(min(chunk, repeats - s0 + 1)).alias("len")) for i, s0 in enumerate(starts)])
     )
-    base = rows.select(
-        F.col(ID).alias("_id"),
-        F.array(*[F.col(c).cast("double") for c in KNN_FEATURES]).alias("_x"),
-        F.col(LABEL).alias("_lab"),
-        chunks.alias("_chunk"),
-    )
-    u = F.transform(
-        F.sequence(F.col("_chunk.r0"), F.col("_chunk.r0") + F.col("_chunk.len") - 1), lambda r: hash_uniform(r, F.col("_id"))
-    )
-    base = base.select("_id", "_x", "_lab", F.col("_chunk.c").alias("_c"), F.col("_chunk.r0").alias("_r0"), u.alias("_u"))
-    queries = base.withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int"))
-    everyone = base.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
+    def side() -> DataFrame:
+        # Each side gets its own projection (fresh attribute ids), so the optimizer never mixes
+        # up the two inputs of the co-group.
+        staged = rows.select(
+            F.col(ID).alias("_id"),
+            F.array(*[F.col(c).cast("double") for c in KNN_FEATURES]).alias("_x"),
+            F.col(LABEL).alias("_lab"),
+            chunks.alias("_chunk"),
+        )
+        u = F.transform(
+            F.sequence(F.col("_chunk.r0"), F.col("_chunk.r0") + F.col("_chunk.len") - 1),
+            lambda r: hash_uniform(r, F.col("_id")),
+        )
+        return staged.select("_id", "_x", "_lab", F.col("_chunk.c").alias("_c"), F.col("_chunk.r0").alias("_r0"), u.alias("_u"))
+
+    queries = side().withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int"))
+    everyone = side().withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     schema = StructType(
         [
             StructField("train_fraction", DoubleType()),
