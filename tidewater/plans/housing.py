@@ -15,8 +15,7 @@ from tidewater.operators.reshape import (
     quarter_labels,
     quarter_mean,
     quarterly_mean_array,
-    quarterly_means,
-    unpivot_months,
+    month_columns,
 )
 from tidewater.operators.sequence import with_downturn_labels
 from tidewater.operators.stats import two_sample_t_test
@@ -62,25 +61,29 @@ def regional_price_downturns(spark: SparkSession, root: str) -> DataFrame:
     """First downturn of every region's quarterly mean home value series.
 
     The whole series of a region is in its row, so the quarterly means and the downturn search
-    are one projection (array higher-order functions); the only exchange removes copies.
+    are one projection (array higher-order functions).  Copies give identical results, so they
+    are removed afterwards, when only the id and four labels cross the network.
     """
-    regions = distinct_regions(spark, root)
+    rows = home_values(spark, root)
     labels = quarter_labels(FIRST_QUARTER, LAST_QUARTER)
-    series = regions.select("region_id", quarterly_mean_array(regions, FIRST_QUARTER, LAST_QUARTER).alias("_q"))
-    return with_downturn_labels(series, "_q", labels, keep=["region_id"])
+    series = rows.select("region_id", quarterly_mean_array(rows, FIRST_QUARTER, LAST_QUARTER).alias("_q"))
+    return distinct_by(with_downturn_labels(series, "_q", labels, keep=["region_id"]), "region_id")
 
 
 def state_price_downturns(spark: SparkSession, root: str) -> DataFrame:
     """First downturn of each state's series of average regional quarterly means.
 
-    One aggregate per state of the 67 quarterly means (partial on every partition, so a state
-    holding a large share of the rows is not a hot spot), then the array downturn search.
+    Each row's 67 quarterly means are packed into one array before copies are removed (a cheap
+    one-column aggregate), then averaged per state with partial aggregation, so a state holding
+    a large share of the rows is not a hot spot.
     """
-    regions = distinct_regions(spark, root)
+    rows = home_values(spark, root)
     labels = quarter_labels(FIRST_QUARTER, LAST_QUARTER)
-    means = regions.select("state", *quarterly_means(regions, FIRST_QUARTER, LAST_QUARTER))
-    per_state = means.groupBy("state").agg(*[F.avg(F.col(f"`{q}`")).alias(q) for q in labels])
-    series = per_state.select("state", F.array(*[F.col(f"`{q}`") for q in labels]).alias("_q"))
+    packed = distinct_by(
+        rows.select("region_id", "state", quarterly_mean_array(rows, FIRST_QUARTER, LAST_QUARTER).alias("_q")), "region_id"
+    )
+    per_state = packed.groupBy("state").agg(*[F.avg(F.get(F.col("_q"), F.lit(i))).alias(f"q{i}") for i in range(len(labels))])
+    series = per_state.select("state", F.array(*[F.col(f"q{i}") for i in range(len(labels))]).alias("_q"))
     return with_downturn_labels(series, "_q", labels, keep=["state"])
 
 
@@ -192,11 +195,15 @@ def price_ratio_state_tests(spark: SparkSession, root: str) -> DataFrame:
 def monthly_prices_forward_filled(spark: SparkSession, root: str) -> DataFrame:
     """Long (region, month) rows with each region's last known value carried forward over gaps.
 
-    The copies are removed by a hash exchange on region_id; the months are generated in place
-    from each row, so the fill window reuses that partitioning instead of shuffling again.
+    The 245 monthly cells are packed into one array before copies are removed by a hash exchange
+    on region_id; the months are then generated in place from each row, so the fill window
+    reuses that partitioning instead of shuffling again.
     """
-    regions = distinct_regions(spark, root)
-    long = unpivot_months(regions, ["region_id"])
+    rows = home_values(spark, root)
+    months = month_columns(rows)
+    packed = distinct_by(rows.select("region_id", F.array(*[F.col(c).cast("double") for c, _, _ in months]).alias("_m")), "region_id")
+    names = F.array(*[F.lit(f"{y:04d}-{m:02d}") for _, y, m in months])
+    long = packed.select("region_id", F.inline(F.arrays_zip(names.alias("month"), F.col("_m").alias("value"))))
     w = Window.partitionBy("region_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return long.select("region_id", "month", "value", F.last("value", ignorenulls=True).over(w).alias("filled_value"))
 
