@@ -189,3 +189,24 @@ def test_local_subtrees_equal_distributed_growth(spark):
         return {k: (v.feature, v.threshold, v.counts, round(v.gain, 9)) for k, v in t.nodes.items()}
 
     assert shape(spread) == shape(local)
+
+
+def test_blocked_running_counts_equal_single_window(spark):
+    from tidewater.operators import trees
+
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(400, 2)), 2)
+    y = [int(v) for v in (x[:, 0] - x[:, 1] + rng.normal(scale=0.7, size=400) > 0)]
+    df = spark.createDataFrame([(float(a), float(b), t) for (a, b), t in zip(x, y)], "a double, b double, label int")
+    plain = fit_tree(df, ["a", "b"], "label", 4, 2, local_rows=0)
+    saved = trees.ROWS_PER_VALUE_BLOCK
+    trees.ROWS_PER_VALUE_BLOCK = 40  # forces about ten value ranges per (node, feature)
+    try:
+        blocked = fit_tree(df, ["a", "b"], "label", 4, 2, local_rows=0)
+    finally:
+        trees.ROWS_PER_VALUE_BLOCK = saved
+
+    def shape(t):
+        return {k: (v.feature, v.threshold, v.counts) for k, v in t.nodes.items()}
+
+    assert shape(plain) == shape(blocked)

@@ -276,6 +276,54 @@ def _finish_small(spark, tree: Tree, level: DataFrame, nodes: list[Node], keys,
         tree.nodes[(k, nd.heap)] = nd
 
 
+ROWS_PER_VALUE_BLOCK = 200_000
+MAX_VALUE_BLOCKS = 1024
+
+
+def _running_counts(per_value: DataFrame, keys: list[str], kc: int, blocks: int) -> DataFrame:
+    """Running class counts l_i over the ordered distinct values of each (node, feature), and the
+    next distinct value v_next.
+
+    With ``blocks`` > 1 the values of a (node, feature) are cut into ranges at approximate
+    quantiles; running sums are taken within each range and shifted by the totals of the lower
+    ranges (a small per-range table), so no (node, feature) is sorted in a single task.  The
+    ranges only split the work: the sums are exact.
+    """
+    group = [*keys, "_node", "j"]
+    if blocks <= 1:
+        w = Window.partitionBy(*group).orderBy("v")
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return per_value.select(
+            *group, "v", F.lead("v", 1).over(w).alias("v_next"),
+            *[F.sum(f"v{i}").over(running).alias(f"l{i}") for i in range(kc)],
+        )
+    probs = [i / blocks for i in range(1, blocks)]
+    bounds = per_value.groupBy(*group).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
+    staged = per_value.join(bounds, on=group, how="inner").withColumn(
+        "_b", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("v")))
+    ).drop("_bounds")
+    totals = staged.groupBy(*group, "_b").agg(
+        *[F.sum(f"v{i}").alias(f"s{i}") for i in range(kc)], F.min("v").alias("_bmin")
+    )
+    wb = Window.partitionBy(*group).orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group, "_b", F.lead("_bmin", 1).over(wb).alias("_next_block_min"),
+        *[F.coalesce(F.sum(f"s{i}").over(before), F.lit(0)).alias(f"o{i}") for i in range(kc)],
+    )
+    w = Window.partitionBy(*group, "_b").orderBy("v")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.select(
+        *group, "_b", "v", F.lead("v", 1).over(w).alias("_v_next_local"),
+        *[F.sum(f"v{i}").over(running).alias(f"r{i}") for i in range(kc)],
+    )
+    joined = local.join(offsets, on=[*group, "_b"], how="inner")
+    return joined.select(
+        *group, "v", F.coalesce(F.col("_v_next_local"), F.col("_next_block_min")).alias("v_next"),
+        *[(F.col(f"r{i}") + F.col(f"o{i}")).alias(f"l{i}") for i in range(kc)],
+    )
+
+
 def _best_splits(spark, level: DataFrame, nodes: list[Node], keys: list[str], classes: list, min_leaf: int):
     key = keys[0] if keys else None
     kc = len(classes)
@@ -289,16 +337,8 @@ def _best_splits(spark, level: DataFrame, nodes: list[Node], keys: list[str], cl
     per_value = long.groupBy(*keys, "_node", "j", "v").agg(
         *[F.count(F.when(F.col("_y") == F.lit(c), 1)).alias(f"v{i}") for i, c in enumerate(classes)]
     )
-    w = Window.partitionBy(*keys, "_node", "j").orderBy("v")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_value.select(
-        *keys,
-        "_node",
-        "j",
-        "v",
-        F.lead("v", 1).over(w).alias("v_next"),
-        *[F.sum(f"v{i}").over(running).alias(f"l{i}") for i in range(kc)],
-    ).where(F.col("v_next").isNotNull())
+    blocks = min(MAX_VALUE_BLOCKS, max(1, max(nd.n for nd in nodes) // ROWS_PER_VALUE_BLOCK))
+    cum = _running_counts(per_value, keys, kc, blocks).where(F.col("v_next").isNotNull())
     cand = cum.join(node_df, on=keys + ["_node"], how="inner")
     n_left = sum((F.col(f"l{i}") for i in range(1, kc)), F.col("l0"))
     cand = cand.withColumn("nl", n_left).withColumn("nr", F.col("_n") - F.col("nl"))
