@@ -230,3 +230,11 @@ def approximate_knn_classify(
         "_qid", "_qlab", "prediction", F.lit(True).alias("exact")
     )
     return full.unionByName(exact)
+
+
+def knn_regress_sweep(neighbors: DataFrame, ks: list[int], keys: list[str] = ()) -> DataFrame:
+    """(keys, k, _qid, _qlab, prediction): mean target of the k nearest, for every k in ``ks``."""
+    keys = list(keys)
+    per_k = neighbors.withColumn("k", F.explode(F.array(*[F.lit(int(x)) for x in ks])))
+    per_k = per_k.where(F.col("rank") <= F.col("k"))
+    return per_k.groupBy(*keys, "_qid", "k").agg(F.first("_qlab").alias("_qlab"), F.avg("_lab").alias("prediction"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tidewater.operators.features import MinMaxScaler, modelling_rows, with_split
 from tidewater.operators.linear import LinearFit, lasso, least_squares, moments, r2_scores, ridge
+from tidewater.operators.neighbors import knn_neighbors, knn_regress_sweep
 from tidewater.sources.tables import read_table
 
 ID, TARGET = "community_id", "violent_crimes_per_100k"
@@ -124,3 +125,25 @@ def crime_lasso_alpha_path(spark: SparkSession, root: str, alphas=LASSO_PATH) ->
     """Lasso fits on scaled indicators for eight strengths: features kept and R^2."""
     rows = crime_rows(spark, root, True)
     return _path(spark, rows, alphas, lambda m, a: lasso(m, FEATURES, a), "n_nonzero", np.count_nonzero)
+
+
+KNN_KS = (1, 3, 7, 15, 55)
+
+
+def crime_knn_regression(spark: SparkSession, root: str, ks: tuple[int, ...] = KNN_KS) -> DataFrame:
+    """k-nearest-neighbour regression of crime rates on min-max scaled indicators: train and test
+    R^2 for k = 1, 3, 7, 15 and 55 from one neighbour search at the largest k (training rows are
+    their own nearest neighbour)."""
+    rows = crime_rows(spark, root, True)
+    train = rows.where(~F.col("is_test"))
+    nb = knn_neighbors(train, rows, FEATURES, max(ks), ID, ID, TARGET, query_label=TARGET)
+    pred = knn_regress_sweep(nb, list(ks))
+    split = rows.select(F.col(ID).alias("_qid"), "is_test")
+    scored = pred.join(split, "_qid")
+    err = (F.col("_qlab") - F.col("prediction")) * (F.col("_qlab") - F.col("prediction"))
+    stats = scored.groupBy("k", "is_test").agg(F.sum(err).alias("sse"), F.var_pop("_qlab").alias("v"), F.count(F.lit(1)).alias("n"))
+    r2 = F.lit(1.0) - F.try_divide(F.col("sse"), F.col("v") * F.col("n"))
+    wide = stats.groupBy("k").agg(
+        F.max(F.when(~F.col("is_test"), r2)).alias("r2_train"), F.max(F.when(F.col("is_test"), r2)).alias("r2_test")
+    )
+    return wide.select(F.col("k").cast("int").alias("k"), "r2_train", "r2_test")
