@@ -210,3 +210,16 @@ def test_blocked_running_counts_equal_single_window(spark):
         return {k: (v.feature, v.threshold, v.counts) for k, v in t.nodes.items()}
 
     assert shape(plain) == shape(blocked)
+
+
+def test_wide_moments_equal_aggregate_moments(spark):
+    from tidewater.operators.linear import moments_wide
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(50, 3)) * [1, 100, 0.01]
+    y = x @ [1.0, 0.02, 30.0] + rng.normal(size=50)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)], "a double, b double, c double, y double").repartition(4)
+    a = moments(df, ["a", "b", "c"], "y")
+    b = moments_wide(df, ["a", "b", "c"], "y")
+    assert a.n == b.n
+    assert np.allclose(a.sxx, b.sxx) and np.allclose(a.sxy, b.sxy) and a.syy == pytest.approx(b.syy)

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 
 @dataclass
@@ -54,6 +54,43 @@ def moments(df: DataFrame, features: list[str], target: str) -> Moments:
     return Moments(n, mx, my, sxx, sxy, float(row["yy"] or 0.0))
 
 
+def _partial_cross_products(features: list[str], target: str, mx: np.ndarray, my: float):
+    d = len(features)
+
+    def run(batches):
+        sxx = np.zeros((d, d))
+        sxy = np.zeros(d)
+        syy = 0.0
+        n = 0
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.column_stack([b[f].to_numpy(dtype=float) for f in features]) - mx
+            y = b[target].to_numpy(dtype=float) - my
+            sxx += x.T @ x
+            sxy += x.T @ y
+            syy += float(y @ y)
+            n += len(b)
+        yield pd.DataFrame({"n": [n], "v": [np.concatenate([sxx.ravel(), sxy, [syy]])]})
+
+    return run
+
+
+def moments_wide(df: DataFrame, features: list[str], target: str) -> Moments:
+    """The same centred moments for many features: per-partition cross-products in NumPy, summed
+    on the driver (one d x d matrix per partition), instead of d^2 aggregate expressions."""
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)], F.avg(target).alias("my")).collect()[0]
+    d = len(features)
+    mx = np.array([first[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
+    my = float(first["my"] or 0.0)
+    schema = StructType([StructField("n", LongType()), StructField("v", ArrayType(DoubleType()))])
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias(target))
+    total = np.zeros(d * d + d + 1)
+    for r in parts.mapInPandas(_partial_cross_products(features, target, mx, my), schema).collect():
+        total += np.asarray(r["v"])
+    return Moments(int(first["n"]), mx, my, total[: d * d].reshape(d, d), total[d * d : d * d + d], float(total[-1]))
+
+
 @dataclass
 class LinearFit:
     features: list[str]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.operators.features import MinMaxScaler, modelling_rows, with_split
-from tidewater.operators.linear import LinearFit, lasso, least_squares, moments, r2_scores, ridge
+from tidewater.operators.features import polynomial_columns
+from tidewater.operators.linear import LinearFit, lasso, least_squares, moments, moments_wide, r2_scores, ridge
 from tidewater.operators.neighbors import knn_neighbors, knn_regress_sweep
 from tidewater.sources.tables import read_table
 
@@ -147,3 +148,23 @@ def crime_knn_regression(spark: SparkSession, root: str, ks: tuple[int, ...] = K
         F.max(F.when(~F.col("is_test"), r2)).alias("r2_train"), F.max(F.when(F.col("is_test"), r2)).alias("r2_test")
     )
     return wide.select(F.col("k").cast("int").alias("k"), "r2_train", "r2_test")
+
+
+def crime_polynomial_regression(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
+    """Linear against degree-2 polynomial regression (plain and ridge, alpha = 1) of crime rates on
+    min-max scaled indicators: train and test R^2 per model.  The 230 polynomial terms are built
+    as named columns and their moments summed per partition in NumPy."""
+    rows = crime_rows(spark, root, True)
+    poly = rows.select(ID, TARGET, "is_test", *[c for c in polynomial_columns(FEATURES, bias=False)])
+    terms = [c for c in poly.columns if c not in (ID, TARGET, "is_test")]
+    poly = poly.persist()
+    train = poly.where(~F.col("is_test"))
+    linear = least_squares(moments(rows.where(~F.col("is_test")), FEATURES, TARGET), FEATURES)
+    m = moments_wide(train, terms, TARGET)
+    fits = {"linear": linear, "quadratic": least_squares(m, terms), "quadratic_ridge": ridge(m, terms, alpha)}
+    r2 = r2_scores(poly, TARGET, {k: f.prediction() for k, f in fits.items()}, "is_test")
+    out = [(k, len(f.features), r2[(False, k)], r2[(True, k)]) for k, f in fits.items()]
+    schema = StructType(
+        [StructField("model", StringType()), StructField("n_terms", IntegerType()), StructField("r2_train", DoubleType()), StructField("r2_test", DoubleType())]
+    )
+    return spark.createDataFrame(out, schema)
