@@ -223,3 +223,23 @@ def test_wide_moments_equal_aggregate_moments(spark):
     b = moments_wide(df, ["a", "b", "c"], "y")
     assert a.n == b.n
     assert np.allclose(a.sxx, b.sxx) and np.allclose(a.sxy, b.sxy) and a.syy == pytest.approx(b.syy)
+
+
+def test_generated_tables(spark):
+    from tidewater.sources.generated import generate_blobs, generate_friedman, generate_regression, value_grid
+
+    ids = spark.range(2000).withColumnRenamed("id", "i")
+    blobs = generate_blobs(ids, "i", [(0.0, 0.0), (10.0, 10.0)], std=1.0).toPandas()
+    means = blobs.groupby("label")[["x1", "x2"]].mean()
+    assert abs(means.loc[1, "x1"] - 10) < 0.2 and abs(means.loc[0, "x2"]) < 0.2
+    assert 0.85 < blobs.groupby("label")["x1"].std().mean() < 1.15
+    fr = generate_friedman(ids, "i", 5).toPandas()
+    assert fr[["x0", "x1", "x2", "x3", "x4"]].min().min() >= 0 and fr["y"].between(0, 35).all()
+    reg = generate_regression(ids, "i", 3, 1, bias=2.0).toPandas()
+    w = np.linalg.lstsq(np.column_stack([reg[["x0", "x1", "x2"]].to_numpy(), np.ones(len(reg))]), reg["y"], rcond=None)[0]
+    assert abs(w[1]) < 1e-9 and abs(w[3] - 2.0) < 1e-9
+    # the same table on another partitioning
+    again = generate_blobs(ids.repartition(7), "i", [(0.0, 0.0), (10.0, 10.0)]).toPandas().sort_values("i")
+    assert np.allclose(again[["x1", "x2"]].to_numpy(), blobs.sort_values("i")[["x1", "x2"]].to_numpy())
+    g = [r.value for r in value_grid(spark, -3, 2, 6, log=True).orderBy("point").collect()]
+    assert g[0] == pytest.approx(1e-3) and g[-1] == pytest.approx(100.0)
