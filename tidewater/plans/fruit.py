@@ -54,7 +54,7 @@ def fruit_minmax_scaled(spark: SparkSession, root: str) -> DataFrame:
 def polynomial_feature_expansion(spark: SparkSession, root: str) -> DataFrame:
     """Degree-2 polynomial features of height and width with a bias term."""
     rows = fruit_modelling(spark, root)
-    return rows.select(ID, *polynomial_columns(PLANE)).withColumnRenamed("height_width", "height_width")
+    return rows.select(ID, *polynomial_columns(PLANE))
 
 
 def label_names(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def fruit_knn_scaled(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     scaled = scaler.transform(rows.select(ID, LABEL, "is_test", *FEATURES))
     train = scaled.where(~F.col("is_test"))
     queries = scaled.withColumn("split", F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")))
-    # Each query is scored once; its split travels as the problem key of an unkeyed search.
+    # Training and test rows are all queries against the training rows; the split is joined back.
     pred = knn_classify(train, queries, FEATURES, k, ID, ID, LABEL, query_label=LABEL)
     splits = queries.select(F.col(ID).alias("_qid"), "split")
     return _accuracy(pred.join(splits, "_qid"), ["split"]).select("split", "n_rows", "accuracy")
