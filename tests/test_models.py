@@ -243,3 +243,11 @@ def test_generated_tables(spark):
     assert np.allclose(again[["x1", "x2"]].to_numpy(), blobs.sort_values("i")[["x1", "x2"]].to_numpy())
     g = [r.value for r in value_grid(spark, -3, 2, 6, log=True).orderBy("point").collect()]
     assert g[0] == pytest.approx(1e-3) and g[-1] == pytest.approx(100.0)
+
+
+def test_newton_problems_with_their_own_penalty_match_single_fits(spark):
+    df, _, _ = _classes_data(spark, n=80, seed=12)
+    together = newton_classifier(df, ["f1", "f2"], "label", [1, 1, 2], [0.1, 10.0, 1.0], loss="squared_hinge")
+    for theta, (cls, c) in zip(together, [(1, 0.1), (1, 10.0), (2, 1.0)]):
+        alone = newton_classifier(df, ["f1", "f2"], "label", [cls], c, loss="squared_hinge")[0]
+        assert np.allclose(theta, alone, atol=1e-8)

@@ -92,6 +92,28 @@ class RbfClassifier:
         return -best.getField("neg")
 
 
+def fit_rbf_classifiers(
+    train: DataFrame,
+    features: list[str],
+    label: str,
+    id_col: str,
+    gamma: float,
+    cs: list[float],
+    classes: list,
+    landmarks: int = 64,
+) -> list[RbfClassifier]:
+    """One classifier per C on a shared Nystroem map, all fitted in the same Newton passes."""
+    nmap = NystroemMap.fit(train, features, id_col, gamma, landmarks)
+    mapped = nmap.transform(train, [label])
+    names = [f"k{i}" for i in range(nmap.width)]
+    targets = [classes[1]] if len(classes) == 2 else list(classes)
+    problems = [t for _ in cs for t in targets]
+    weights = [c for c in cs for _ in targets]
+    thetas = newton_classifier(mapped, names, label, problems, weights, loss="squared_hinge")
+    per = len(targets)
+    return [RbfClassifier(nmap, list(classes), thetas[i * per : (i + 1) * per]) for i in range(len(cs))]
+
+
 def fit_rbf_classifier(
     train: DataFrame,
     features: list[str],

@@ -155,8 +155,9 @@ def r2_scores(df: DataFrame, target: str, predictions: dict[str, Column], split:
 
 # ---------------------------------------------------------------- Newton-fitted classifiers
 
-def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, c: float, classes: list):
-    """Per-batch sums of loss, gradient and Hessian for every problem k (one-vs-rest on classes[k])."""
+def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, cs: list[float], classes: list):
+    """Per-batch sums of loss, gradient and Hessian for every problem k (classes[k] against the rest,
+    penalty weight cs[k])."""
     k_count, p = thetas.shape
 
     def run(batches):
@@ -167,6 +168,7 @@ def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, c: float,
             x = np.column_stack([b[f].to_numpy(dtype=float) for f in features] + [np.ones(len(b))])
             lab = b["_label"].to_numpy()
             for k in range(k_count):
+                c = cs[k]
                 y = np.where(lab == classes[k], 1.0, -1.0)
                 z = y * (x @ thetas[k])
                 if loss == "logistic":
@@ -188,9 +190,9 @@ def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, c: float,
     return run
 
 
-def _evaluate(df: DataFrame, features, thetas, loss, c, classes):
+def _evaluate(df: DataFrame, features, thetas, loss, cs, classes):
     schema = StructType([StructField("k", IntegerType()), StructField("v", ArrayType(DoubleType()))])
-    parts = df.mapInPandas(_partial_stats(features, thetas, loss, c, classes), schema)
+    parts = df.mapInPandas(_partial_stats(features, thetas, loss, cs, classes), schema)
     # One partial row per partition and problem, each model-sized: the final step of a tree
     # aggregate, summed on the driver.
     k_count, p = thetas.shape
@@ -208,20 +210,25 @@ def newton_classifier(
     features: list[str],
     label: str,
     classes: list,
-    c: float,
+    c: float | list[float],
     loss: str = "logistic",
     max_iter: int = 100,
     tol: float = 1e-10,
 ) -> np.ndarray:
-    """Weights [w, b] per class k minimising 0.5(|w|^2 + b^2) + C sum loss(y (w.x + b)), y = +1 for classes[k].
+    """Weights [w, b] per problem k minimising 0.5(|w|^2 + b^2) + C_k sum loss(y (w.x + b)), y = +1
+    for classes[k].
 
     ``loss`` is "logistic" or "squared_hinge".  The intercept is penalised like the weights.
-    All classes are fitted together: one pass over the rows per Newton step.
+    ``c`` is one penalty weight for all problems or one per problem (so a sweep over C is one
+    set of problems).  All problems are fitted together: one pass over the rows per Newton step.
     """
+    cs = [float(c)] * len(classes) if np.isscalar(c) else [float(v) for v in c]
+    if len(cs) != len(classes):
+        raise ValueError("one penalty weight per problem is needed")
     data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).alias("_label")).persist()
     p = len(features) + 1
     thetas = np.zeros((len(classes), p))
-    f, g, h = _evaluate(data, features, thetas, loss, c, classes)
+    f, g, h = _evaluate(data, features, thetas, loss, cs, classes)
     done = np.zeros(len(classes), dtype=bool)
     try:
         for _ in range(max_iter):
@@ -232,7 +239,7 @@ def newton_classifier(
             t = np.ones(len(classes))
             for _ in range(60):  # backtracking line search, all classes evaluated in one pass
                 trial = thetas + t[:, None] * steps
-                f2, g2, h2 = _evaluate(data, features, trial, loss, c, classes)
+                f2, g2, h2 = _evaluate(data, features, trial, loss, cs, classes)
                 ok = done | (f2 <= f + 1e-4 * t * np.einsum("kp,kp->k", g, steps)) | (np.abs(f2 - f) <= 1e-15 * np.abs(f))
                 if ok.all():
                     break

@@ -56,11 +56,12 @@ def fruit_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fruit_apple_fits(spark: SparkSession, root: str, cs: tuple[float, ...]) -> list[tuple]:
+    """Apple-versus-rest logistic fits for every C, fitted together (one pass per Newton step)."""
     rows = fruit_rows(spark, root)
     train = rows.where(~F.col("is_test"))
+    thetas = newton_classifier(train, PLANE, fruit.LABEL, [APPLE] * len(cs), list(cs), loss="logistic")
     out = []
-    for c in cs:
-        theta = newton_classifier(train, PLANE, fruit.LABEL, [APPLE], c, loss="logistic")[0]
+    for c, theta in zip(cs, thetas):
         acc = _binary_accuracy(rows, fruit.LABEL, APPLE, theta, PLANE)
         out.append((float(c), float(theta[0]), float(theta[1]), float(theta[2]), acc.get(False), acc.get(True)))
     return out
