@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import ratio, round_half_even
+from tidewater.operators.tables import composition_shares
 from tidewater.operators.sequence import downturn_summary
 from tidewater.sources.feeds import (
     ACCOUNTS_FEED,
@@ -89,11 +89,5 @@ AGE_BANDS = ["under_20", "age_20_65", "seniors_65_plus"]
 def population_age_shares(spark: SparkSession, root: str) -> DataFrame:
     """Per district, year and age band: the band's share of the population in percent, one decimal."""
     bands = population_bands(latest_records(spark, root, POPULATION_FEED)).dropna(subset=AGE_BANDS)
-    total = sum((F.col(b) for b in AGE_BANDS[1:]), F.col(AGE_BANDS[0]))
-    long = bands.select(
-        "area_code",
-        "year",
-        total.alias("_total"),
-        F.inline(F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("_n")) for b in AGE_BANDS])),
-    )
-    return long.select("area_code", "year", "band", round_half_even(ratio(F.col("_n"), F.col("_total"), 100.0), 1).alias("share_pct"))
+    shares = composition_shares(bands, ["area_code", "year"], AGE_BANDS, digits=1)
+    return shares.select("area_code", "year", F.col("part").alias("band"), "share_pct")

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import null_if_nan, ratio, round_half_even
+from tidewater.operators.tables import range_normalize
 from tidewater.plans.crosstab import final_annual_measures, tidy_exports
 from tidewater.plans.feeds import annual_accounts, latest_records, population_bands
 from tidewater.session import fresh_path
@@ -128,13 +129,9 @@ def per_capita_panel(spark: SparkSession, root: str) -> DataFrame:
 def pension_gni_normalized(spark: SparkSession, root: str, offset: float = 0.09, scale: float = 575000.0) -> DataFrame:
     """Each district's pension share of national income put on a bar chart's scale."""
     panel = build_indicator_panel(spark, root)
-    v = round_half_even(F.col("pension_pct_gni"), 2)
-    staged = panel.select("area_code", "year", v.alias("pension_pct_gni_rounded"))
-    w = Window.partitionBy("area_code")
-    lo = F.min("pension_pct_gni_rounded").over(w)
-    hi = F.max("pension_pct_gni_rounded").over(w)
-    height = (F.try_divide(F.col("pension_pct_gni_rounded") - lo, hi - lo) + F.lit(offset)) * F.lit(scale)
-    return staged.select("area_code", "year", "pension_pct_gni_rounded", F.when(hi != lo, height).alias("bar_height"))
+    staged = panel.select("area_code", "year", round_half_even(F.col("pension_pct_gni"), 2).alias("pension_pct_gni_rounded"))
+    scaled = range_normalize(staged, "pension_pct_gni_rounded", ["area_code"], offset, scale, out="bar_height")
+    return scaled.select("area_code", "year", "pension_pct_gni_rounded", "bar_height")
 
 
 def _measures_long(panel: DataFrame, keys: list[str]) -> DataFrame:
