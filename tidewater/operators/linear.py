@@ -105,8 +105,22 @@ class LinearFit:
 
 
 def least_squares(m: Moments, features: list[str]) -> LinearFit:
-    """min sum (y - w.x - b)^2; the minimum-norm w when it is not unique."""
-    w = np.linalg.pinv(m.sxx, rcond=1e-12, hermitian=True) @ m.sxy
+    """min sum (y - w.x - b)^2; the minimum-norm w when it is not unique.
+
+    A full-rank system is solved on unit-diagonal (correlation) scale, which keeps raw magnitudes
+    such as population next to fractions well conditioned; a rank-deficient one uses the
+    pseudo-inverse in the original coordinates, which gives the minimum-norm solution.
+    """
+    d = np.sqrt(np.clip(np.diag(m.sxx), 0.0, None))
+    live = d > 0
+    w = np.zeros(len(features))
+    if live.any():
+        s = m.sxx[np.ix_(live, live)] / np.outer(d[live], d[live])
+        eig = np.linalg.eigvalsh(s)
+        if eig.min() > 1e-10 * eig.max():
+            w[live] = np.linalg.solve(s, m.sxy[live] / d[live]) / d[live]
+        else:
+            w = np.linalg.pinv(m.sxx, rcond=1e-12, hermitian=True) @ m.sxy
     return LinearFit(features, w, m.mean_y - float(w @ m.mean_x))
 
 
