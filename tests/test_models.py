@@ -102,7 +102,7 @@ def test_hash_split_value(spark):
 def _brute_knn(train, queries, k):
     out = {}
     for qid, qx in queries:
-        d = sorted((float(np.sum((np.array(tx) - np.array(qx)) ** 2)), tid, lab) for tid, tx, lab in train)
+        d = sorted((round(float(np.sum((np.array(tx) - np.array(qx)) ** 2)), 9), tid, lab) for tid, tx, lab in train)
         labs = [lab for _, _, lab in d[:k]]
         vals, cnt = np.unique(labs, return_counts=True)
         out[qid] = int(vals[np.argmax(cnt)])
@@ -251,3 +251,17 @@ def test_newton_problems_with_their_own_penalty_match_single_fits(spark):
     for theta, (cls, c) in zip(together, [(1, 0.1), (1, 10.0), (2, 1.0)]):
         alone = newton_classifier(df, ["f1", "f2"], "label", [cls], c, loss="squared_hinge")[0]
         assert np.allclose(theta, alone, atol=1e-8)
+
+
+def test_keyed_knn_equals_separate_searches(spark):
+    rng = np.random.default_rng(21)
+    rows = [(i, float(a), float(b), int(c), int(g)) for i, ((a, b), c, g) in enumerate(zip(np.round(rng.normal(size=(240, 2)), 1), rng.integers(1, 4, 240), rng.integers(0, 5, 240)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, label int, g int")
+    train, queries = df.where("id % 4 != 0"), df.where("id % 4 = 0")
+    together = knn_neighbors(train, queries, ["a", "b"], 3, "id", "id", "label", keys=["g"], block_rows=16)
+    got = {(r["g"], r["_qid"], r["rank"]): r["_tid"] for r in together.collect()}
+    want = {}
+    for g in range(5):
+        sub = knn_neighbors(train.where(f"g = {g}"), queries.where(f"g = {g}"), ["a", "b"], 3, "id", "id", "label")
+        want.update({(g, r["_qid"], r["rank"]): r["_tid"] for r in sub.collect()})
+    assert got == want

@@ -20,6 +20,37 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_BLOCK_ROWS = 2048
 QUERY_CHUNK = 128
+# Squared distances are compared after rounding to this many decimals, so that distances equal
+# in decimal terms (e.g. 0.1^2 + 0.3^2 and 0.3^2 + 0.1^2) tie and go to the lower id everywhere.
+DISTANCE_DECIMALS = 9
+
+
+def rounded_sq_distances(xq: np.ndarray, xt: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances, rounded for tie-stable ordering."""
+    diff = xq[:, None, :] - xt[None, :, :]
+    return np.round(np.einsum("ijk,ijk->ij", diff, diff), DISTANCE_DECIMALS)
+
+
+def _top_k_block(xq: np.ndarray, xt: np.ndarray, tid: np.ndarray, k: int):
+    """(query index, train index, distance) of the k nearest training rows of every query row."""
+    n = xt.shape[0]
+    kk = min(k, n)
+    q_idx, t_idx, dist = [], [], []
+    for s in range(0, xq.shape[0], QUERY_CHUNK):
+        d2 = rounded_sq_distances(xq[s : s + QUERY_CHUNK], xt)
+        for i in range(d2.shape[0]):
+            d = d2[i]
+            if n > kk:
+                thr = np.partition(d, kk - 1)[kk - 1]
+                cand = np.nonzero(d <= thr)[0]
+            else:
+                cand = np.arange(n)
+            order = np.lexsort((tid[cand], d[cand]))[:kk]
+            sel = cand[order]
+            q_idx.append(np.full(sel.shape[0], s + i))
+            t_idx.append(sel)
+            dist.append(d[sel])
+    return np.concatenate(q_idx), np.concatenate(t_idx), np.concatenate(dist)
 
 
 def _local_top_k(k: int, key_names: list[str], label_type):
@@ -36,37 +67,32 @@ def _local_top_k(k: int, key_names: list[str], label_type):
                 _dist=np.array([], dtype=np.float64),
             )
             return pd.DataFrame(empty)
-        xq = np.stack(q["_x"].to_numpy()).astype(np.float64)
-        xt = np.stack(t["_x"].to_numpy()).astype(np.float64)
-        tid = t["_tid"].to_numpy()
-        tlab = t["_lab"].to_numpy()
-        n = xt.shape[0]
-        kk = min(k, n)
-        q_idx, t_idx, dist = [], [], []
-        for s in range(0, xq.shape[0], QUERY_CHUNK):
-            block = xq[s : s + QUERY_CHUNK]
-            diff = block[:, None, :] - xt[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            for i in range(d2.shape[0]):
-                d = d2[i]
-                if n > kk:
-                    thr = np.partition(d, kk - 1)[kk - 1]
-                    cand = np.nonzero(d <= thr)[0]
-                else:
-                    cand = np.arange(n)
-                order = np.lexsort((tid[cand], d[cand]))[:kk]
-                sel = cand[order]
-                q_idx.append(np.full(sel.shape[0], s + i))
-                t_idx.append(sel)
-                dist.append(np.sqrt(d[sel]))
-        qi = np.concatenate(q_idx)
-        ti = np.concatenate(t_idx)
+        # A group may hold several problem keys (hashed together); rows only meet rows of their key.
+        if key_names:
+            q_groups = q.groupby(key_names, sort=False, dropna=False).indices
+            t_groups = t.groupby(key_names, sort=False, dropna=False).indices
+            pairs = [(qi, t_groups[kv]) for kv, qi in q_groups.items() if kv in t_groups]
+        else:
+            pairs = [(np.arange(len(q)), np.arange(len(t)))]
+        xq_all = np.stack(q["_x"].to_numpy()).astype(np.float64)
+        xt_all = np.stack(t["_x"].to_numpy()).astype(np.float64)
+        tid_all = t["_tid"].to_numpy()
+        parts_q, parts_t, parts_d = [], [], []
+        for qi, ti in pairs:
+            a, b, d = _top_k_block(xq_all[qi], xt_all[ti], tid_all[ti], k)
+            parts_q.append(qi[a])
+            parts_t.append(ti[b])
+            parts_d.append(d)
+        if not parts_q:
+            return run(q.iloc[:0], t)
+        qi = np.concatenate(parts_q)
+        ti = np.concatenate(parts_t)
         out = {name: q[name].to_numpy()[qi] for name in key_names}
         out["_qid"] = q["_qid"].to_numpy()[qi]
         out["_qlab"] = q["_qlab"].to_numpy()[qi]
-        out["_tid"] = tid[ti]
-        out["_lab"] = tlab[ti]
-        out["_dist"] = np.concatenate(dist)
+        out["_tid"] = tid_all[ti]
+        out["_lab"] = t["_lab"].to_numpy()[ti]
+        out["_dist"] = np.concatenate(parts_d)
         return pd.DataFrame(out)
 
     return run
@@ -95,11 +121,16 @@ def knn_neighbors(
     t_blocks = max(1, math.ceil(n_train / block_rows))
     q_blocks = max(1, math.ceil(n_query / block_rows))
     feat = F.array(*[F.col(c).cast("double") for c in features])
+    # Problem keys are hashed into buckets of about block_rows rows; a bucket's rows are split
+    # into the query and training blocks like everything else, so every group stays bounded.
+    k_buckets = max(1, math.ceil(max(n_train, n_query) / block_rows)) if keys else 1
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(k_buckets)).cast("int") if keys else F.lit(0)
     t = train.select(
         *keys,
         F.col(train_id).cast("long").alias("_tid"),
         feat.alias("_x"),
         F.col(label).alias("_lab"),
+        bucket.alias("_kb"),
         F.pmod(F.xxhash64(F.col(train_id)), F.lit(t_blocks)).cast("int").alias("_tb"),
     ).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     qlab = F.col(query_label) if query_label else F.lit(None).cast(train.schema[label].dataType)
@@ -108,6 +139,7 @@ def knn_neighbors(
         F.col(query_id).cast("long").alias("_qid"),
         feat.alias("_x"),
         qlab.alias("_qlab"),
+        bucket.alias("_kb"),
         F.pmod(F.xxhash64(F.col(query_id)), F.lit(q_blocks)).cast("int").alias("_qb"),
     ).withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))))
     label_type = train.schema[label].dataType
@@ -122,16 +154,17 @@ def knn_neighbors(
             StructField("_dist", DoubleType()),
         ]
     )
-    group = keys + ["_qb", "_tb"]
+    group = ["_kb", "_qb", "_tb"]
     # Distance work is CPU-bound: an explicit partition count keeps adaptive execution from
     # folding many small-input groups into one task.
-    parts = max(q_blocks * t_blocks, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(k_buckets * q_blocks * t_blocks, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     q = q.repartition(parts, *group)
     t = t.repartition(parts, *group)
     local = q.groupBy(*group).cogroup(t.groupBy(*group)).applyInPandas(_local_top_k(k, keys, label_type), schema)
     w = Window.partitionBy(*keys, "_qid").orderBy("_dist", "_tid")
     ranked = local.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k)
+    # _dist is the rounded squared distance while ranking; report the distance itself.
+    return ranked.where(F.col("rank") <= k).withColumn("_dist", F.sqrt("_dist"))
 
 
 def knn_vote(neighbors: DataFrame, k: int | None = None, keys: list[str] = ()) -> DataFrame:
@@ -212,7 +245,7 @@ def approximate_knn_classify(
 
     nb = knn_neighbors(cells(train), cells(queries), features, k, train_id, query_id, label, query_label, keys=["_t", "_cell"])
     # Merge the grids: each training row once per query, nearest first.
-    merged = nb.groupBy("_qid", "_tid").agg(F.min("_dist").alias("_dist"), F.first("_lab").alias("_lab"), F.first("_qlab").alias("_qlab"))
+    merged = nb.groupBy("_qid", "_tid").agg(F.min(F.round(F.col("_dist") * F.col("_dist"), DISTANCE_DECIMALS)).alias("_dist"), F.first("_lab").alias("_lab"), F.first("_qlab").alias("_qlab"))
     w = Window.partitionBy("_qid").orderBy("_dist", "_tid")
     top = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     approx = top.groupBy("_qid").agg(

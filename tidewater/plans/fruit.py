@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from tidewater.functions.columns import hash_uniform
 from tidewater.operators.binning import bin_index, equal_width_histogram
 from tidewater.operators.features import MinMaxScaler, modelling_rows, polynomial_columns, with_split
-from tidewater.operators.neighbors import knn_classify, knn_neighbors, knn_sweep
+from tidewater.operators.neighbors import knn_classify, knn_neighbors, knn_sweep, rounded_sq_distances
 from tidewater.operators.ordering import stratified_folds
 from tidewater.session import fresh_path
 from tidewater.sources.tables import read_table
@@ -239,8 +239,7 @@ def _holdout_block(k: int, fractions: tuple[float, ...], scan: int = 64):
         lq = q["_lab"].to_numpy()
         classes = np.unique(la)
         # The first `scan` neighbours of every query over all rows, nearest first, ties to the lower id.
-        diff = xq[:, None, :] - xa[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
+        d2 = rounded_sq_distances(xq, xa)
         m = min(scan, d2.shape[1])
         kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
         head = np.empty((d2.shape[0], m), dtype=np.int64)
