@@ -118,8 +118,15 @@ def knn_neighbors(
     keys = list(keys)
     n_train = train.count()
     n_query = queries.count()
-    t_blocks = max(1, math.ceil(n_train / block_rows))
-    q_blocks = max(1, math.ceil(n_query / block_rows))
+    if keys:
+        # Blocks only need to split the largest problem; small problems share hashed buckets.
+        biggest_t = train.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+        biggest_q = queries.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+        t_blocks = max(1, math.ceil(biggest_t / block_rows))
+        q_blocks = max(1, math.ceil(biggest_q / block_rows))
+    else:
+        t_blocks = max(1, math.ceil(n_train / block_rows))
+        q_blocks = max(1, math.ceil(n_query / block_rows))
     feat = F.array(*[F.col(c).cast("double") for c in features])
     # Problem keys are hashed into buckets of about block_rows rows; a bucket's rows are split
     # into the query and training blocks like everything else, so every group stays bounded.
