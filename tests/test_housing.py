@@ -60,3 +60,24 @@ def test_price_ratio_rows_and_nulls(spark, data_dir):
     assert df.count() == housing.home_values(spark, root).count()
     bad = df.where(F.col("price_ratio").isNotNull() & ((F.col("price_bottom") == 0) | F.col("price_start").isNull()))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_state_ratio_prices_equal_quarterly_means(spark, data_dir, scale):
+    from tidewater.operators.reshape import quarter_index
+
+    root = f"{data_dir}/{scale}"
+    got = housing.state_downturn_price_ratio(spark, root)
+    rows = housing.home_values(spark, root)
+    means = rows.select("region_id", quarterly_mean_array(rows, "2000q1", "2016q3").alias("_q")).dropDuplicates(["region_id"])
+    joined = got.join(means, "region_id")
+    check = joined.select(
+        "price_start",
+        "price_bottom",
+        F.get(F.col("_q"), quarter_index(F.col("start_quarter"), "2000q1")).alias("want_start"),
+        F.get(F.col("_q"), quarter_index(F.col("bottom_quarter"), "2000q1")).alias("want_bottom"),
+    ).collect()
+    assert check
+    for r in check:
+        for a, b in ((r.price_start, r.want_start), (r.price_bottom, r.want_bottom)):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12)

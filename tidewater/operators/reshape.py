@@ -64,3 +64,26 @@ def unpivot_months(df: DataFrame, keys: list[str], value: str = "value", label:
     pairs = F.array(*[F.struct(F.lit(f"{y:04d}-{m:02d}").alias(label), F.col(c).cast("double").alias(value))
                       for c, y, m in months])
     return df.select(*keys, F.inline(pairs))
+
+
+def month_array(df: DataFrame) -> tuple[Column, tuple[int, int]]:
+    """All monthly cells as one ``array<double>`` in month order, with the (year, month) of element 0.
+
+    The months must be contiguous; a quarter's mean can then be looked up by position.
+    """
+    months = sorted(month_columns(df), key=lambda t: (t[1], t[2]))
+    first = (months[0][1], months[0][2])
+    expected = [(first[0] + (first[1] - 1 + i) // 12, (first[1] - 1 + i) % 12 + 1) for i in range(len(months))]
+    if [(y, m) for _, y, m in months] != expected:
+        raise ValueError("monthly columns are not contiguous")
+    return F.array(*[F.col(c).cast("double") for c, _, _ in months]), first
+
+
+def quarter_mean_at(months: Column, first: tuple[int, int], label: Column) -> Column:
+    """Mean of the non-null cells of the quarter named by ``label`` (yyyyqN), looked up by position
+    in a month array starting at ``first``; months outside the array count as missing."""
+    y = F.substring(label, 1, 4).cast("int")
+    q = F.substring(label, 6, 1).cast("int")
+    start = (y - F.lit(first[0])) * 12 + (q * 3 - 2) - F.lit(first[1])
+    cells = [F.when(start + i >= 0, F.get(months, start + i)) for i in range(3)]
+    return F.when(label.isNotNull(), mean_of(cells))

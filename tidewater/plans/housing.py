@@ -15,7 +15,9 @@ from tidewater.operators.reshape import (
     quarter_labels,
     quarter_mean,
     quarterly_mean_array,
+    month_array,
     month_columns,
+    quarter_mean_at,
 )
 from tidewater.operators.sequence import with_downturn_labels
 from tidewater.operators.stats import two_sample_t_test
@@ -131,11 +133,9 @@ def state_downturn_price_ratio(spark: SparkSession, root: str) -> DataFrame:
     # The sheet summary has one row per exported sheet, a fixed small set, so it is broadcast.
     rows = home_values(spark, root)
     named = with_state_name(rows, state_lookup(spark, root))
-    means = quarterly_mean_array(rows, FIRST_QUARTER, LAST_QUARTER)
-    staged = named.select("region_id", "state", "state_name", "region_name", means.alias("_q"))
+    months, first = month_array(rows)
+    staged = named.select("region_id", "state", "state_name", "region_name", months.alias("_m"))
     joined = staged.join(F.broadcast(sheets), staged["state"] == F.col("_area"), "left")
-    s_idx = quarter_index(F.col("start_quarter"), FIRST_QUARTER)
-    b_idx = quarter_index(F.col("bottom_quarter"), FIRST_QUARTER)
     has_both = F.col("start_quarter").isNotNull() & F.col("bottom_quarter").isNotNull()
     out = joined.select(
         "region_id",
@@ -144,8 +144,8 @@ def state_downturn_price_ratio(spark: SparkSession, root: str) -> DataFrame:
         "region_name",
         F.when(has_both, F.col("start_quarter")).alias("start_quarter"),
         F.when(has_both, F.col("bottom_quarter")).alias("bottom_quarter"),
-        F.when(has_both, F.get(F.col("_q"), s_idx)).alias("price_start"),
-        F.when(has_both, F.get(F.col("_q"), b_idx)).alias("price_bottom"),
+        F.when(has_both, quarter_mean_at(F.col("_m"), first, F.col("start_quarter"))).alias("price_start"),
+        F.when(has_both, quarter_mean_at(F.col("_m"), first, F.col("bottom_quarter"))).alias("price_bottom"),
     )
     return out.withColumn("price_ratio", ratio("price_start", "price_bottom"))
 
