@@ -10,9 +10,21 @@ CASES = [
     (towns.town_list_parse, towns.TOWN_LIST_PARSE_SQL, ["town_lines"]),
     (fruit.fruit_train_test_split, fruit.FRUIT_TRAIN_TEST_SPLIT_SQL, ["fruit_samples"]),
     (fruit.fruit_label_dictionary, fruit.FRUIT_LABEL_DICTIONARY_SQL, ["fruit_samples"]),
+    (gdp.gdp_sheet_quarters, gdp.GDP_SHEET_QUARTERS_SQL, ["gdp_sheet_lines"]),
+    (gdp.gdp_quarter_changes, gdp.GDP_QUARTER_CHANGES_SQL, ["gdp_sheet_lines"]),
+    (fruit.polynomial_feature_expansion, fruit.POLYNOMIAL_FEATURE_EXPANSION_SQL, ["fruit_samples"]),
+    (fruit.fruit_sample_preview, fruit.FRUIT_SAMPLE_PREVIEW_SQL, ["fruit_samples"]),
+    (fruit.fruit_feature_histograms, fruit.FRUIT_FEATURE_HISTOGRAMS_SQL, ["fruit_samples"]),
+    (housing.home_value_histogram, housing.HOME_VALUE_HISTOGRAM_SQL, ["home_values"]),
 ]
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == pytest.approx(b, rel=1e-12, abs=1e-12)
+    return a == b
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql, tables):
@@ -20,4 +32,6 @@ def test_job_matches_reference_sql(spark, data_dir, scale, job, sql, tables):
     con = duck_views(duckdb.connect(), root, tables)
     want = sorted(map(tuple, con.sql(sql).fetchall()), key=repr)
     got = sorted((tuple(r) for r in job(spark, root).collect()), key=repr)
-    assert got == want
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)

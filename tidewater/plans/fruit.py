@@ -391,3 +391,38 @@ def fruit_knn_approximate(spark: SparkSession, root: str, k: int = 5, cells_per_
         (F.col("prediction") == F.col("_qlab")).alias("correct"),
         F.col("exact").alias("exact_fallback"),
     )
+
+_MODELLING_ROWS_SQL = """
+SELECT DISTINCT * FROM fruit_samples
+WHERE fruit_label IS NOT NULL AND height IS NOT NULL AND width IS NOT NULL
+  AND mass IS NOT NULL AND color_score IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the degree-2 polynomial features.
+POLYNOMIAL_FEATURE_EXPANSION_SQL = (
+    "SELECT sample_id, 1.0 AS bias, height, width, height * height AS height_sq, height * width AS height_width, "
+    "width * width AS width_sq FROM (" + _MODELLING_ROWS_SQL + ")"
+)
+
+# Reference SQL (DuckDB) for the preview of the first five samples.
+FRUIT_SAMPLE_PREVIEW_SQL = "SELECT * FROM (SELECT DISTINCT * FROM fruit_samples) ORDER BY sample_id LIMIT 5"
+
+# Reference SQL (DuckDB) for the fifteen-bin feature histograms.
+FRUIT_FEATURE_HISTOGRAMS_SQL = (
+    "WITH m AS (" + _MODELLING_ROWS_SQL + """),
+v AS (
+  SELECT 'height' AS feature, height AS value FROM m UNION ALL SELECT 'width', width FROM m
+  UNION ALL SELECT 'mass', mass FROM m UNION ALL SELECT 'color_score', color_score FROM m
+), b AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM v GROUP BY feature),
+c AS (
+  SELECT v.feature,
+         CASE WHEN b.hi = b.lo THEN 1
+              ELSE least(greatest(CAST(floor((v.value - b.lo) / ((b.hi - b.lo) / 15.0)) AS INT) + 1, 1), 15) END AS bin,
+         count(*) AS n
+  FROM v JOIN b USING (feature) GROUP BY 1, 2
+)
+SELECT b.feature, g.bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 15.0) AS bin_lo, b.lo + g.bin * ((b.hi - b.lo) / 15.0) AS bin_hi,
+       coalesce(c.n, 0) AS n
+FROM b CROSS JOIN (SELECT range AS bin FROM range(1, 16)) g
+LEFT JOIN c ON c.feature = b.feature AND c.bin = g.bin"""
+)

@@ -93,3 +93,32 @@ SELECT w.sheet_id, any_value(w.area_code) AS area_code,
 FROM w JOIN s USING (sheet_id) JOIN e USING (sheet_id) JOIN b USING (sheet_id)
 GROUP BY w.sheet_id
 """
+
+
+# Reference SQL (DuckDB) for the typed quarterly rows.
+GDP_SHEET_QUARTERS_SQL = r"""
+WITH cells AS (
+  SELECT sheet_id, area_code,
+         regexp_extract(line, '^(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),([^,]*),("[^"]*"|[^,]*),("[^"]*"|[^,]*)', 1) AS quarter,
+         regexp_extract(line, '^(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),([^,]*),("[^"]*"|[^,]*),("[^"]*"|[^,]*)', 2) AS cur,
+         regexp_extract(line, '^(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),(?:"[^"]*"|[^,]*),([^,]*),("[^"]*"|[^,]*),("[^"]*"|[^,]*)', 3) AS chained
+  FROM gdp_sheet_lines WHERE row_no > 8
+)
+SELECT sheet_id, area_code, trim(quarter) AS quarter,
+       CAST(substr(trim(quarter), 1, 4) AS INT) AS year,
+       CAST(substr(trim(quarter), 6, 1) AS INT) AS quarter_of_year,
+       TRY_CAST(replace(replace(trim(cur), '"', ''), ',', '') AS DOUBLE) AS gdp_current,
+       TRY_CAST(replace(replace(trim(chained), '"', ''), ',', '') AS DOUBLE) AS gdp_chained
+FROM cells
+WHERE regexp_matches(trim(quarter), '^\d{4}q[1-4]$') AND CAST(substr(trim(quarter), 1, 4) AS INT) >= 2000
+"""
+
+# Reference SQL (DuckDB) for the quarter-on-quarter changes.
+GDP_QUARTER_CHANGES_SQL = (
+    "WITH q AS (" + GDP_SHEET_QUARTERS_SQL + ")\n"
+    + """SELECT sheet_id, quarter, gdp_chained AS value,
+       lag(gdp_chained) OVER w AS prev_value, lead(gdp_chained) OVER w AS next_value,
+       CASE WHEN lag(gdp_chained) OVER w <> 0
+            THEN (gdp_chained - lag(gdp_chained) OVER w) / lag(gdp_chained) OVER w END AS growth
+FROM q WINDOW w AS (PARTITION BY sheet_id ORDER BY year, quarter_of_year)"""
+)

@@ -221,3 +221,20 @@ SELECT h.region_id, any_value(h.region_name) AS region_name, any_value(h.state)
 FROM home_values h LEFT JOIN state_codes s ON h.state = s.state_code
 GROUP BY h.region_id
 """
+
+# Reference SQL (DuckDB) for the per-state ten-bin histogram of the latest month.
+HOME_VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT DISTINCT region_id, state, m2016_08 AS value FROM home_values WHERE m2016_08 IS NOT NULL),
+b AS (SELECT state, min(value) AS lo, max(value) AS hi FROM v GROUP BY state),
+c AS (
+  SELECT v.state,
+         CASE WHEN b.hi = b.lo THEN 1
+              ELSE least(greatest(CAST(floor((v.value - b.lo) / ((b.hi - b.lo) / 10.0)) AS INT) + 1, 1), 10) END AS bin,
+         count(*) AS n
+  FROM v JOIN b USING (state) GROUP BY 1, 2
+)
+SELECT b.state, g.bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 10.0) AS bin_lo, b.lo + g.bin * ((b.hi - b.lo) / 10.0) AS bin_hi,
+       coalesce(c.n, 0) AS n
+FROM b CROSS JOIN (SELECT range AS bin FROM range(1, 11)) g
+LEFT JOIN c ON c.state = b.state AND c.bin = g.bin
+"""
