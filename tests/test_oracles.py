@@ -16,6 +16,7 @@ CASES = [
     (fruit.fruit_sample_preview, fruit.FRUIT_SAMPLE_PREVIEW_SQL, ["fruit_samples"]),
     (fruit.fruit_feature_histograms, fruit.FRUIT_FEATURE_HISTOGRAMS_SQL, ["fruit_samples"]),
     (housing.home_value_histogram, housing.HOME_VALUE_HISTOGRAM_SQL, ["home_values"]),
+    (housing.university_town_membership, housing.UNIVERSITY_TOWN_MEMBERSHIP_SQL, ["home_values", "state_codes", "town_lines"]),
 ]
 
 

@@ -238,3 +238,19 @@ SELECT b.state, g.bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 10.0) AS bin_lo, b.
 FROM b CROSS JOIN (SELECT range AS bin FROM range(1, 11)) g
 LEFT JOIN c ON c.state = b.state AND c.bin = g.bin
 """
+
+
+def _town_pairs_sql() -> str:
+    from tidewater.plans.towns import TOWN_LIST_PARSE_SQL
+
+    return "SELECT DISTINCT state, region_name FROM (" + TOWN_LIST_PARSE_SQL + ") WHERE state IS NOT NULL"
+
+
+# Reference SQL (DuckDB) for university-town membership.
+UNIVERSITY_TOWN_MEMBERSHIP_SQL = (
+    "WITH pairs AS (" + _town_pairs_sql() + """),
+h AS (SELECT DISTINCT region_id, region_name, state FROM home_values)
+SELECT h.region_id, s.state_name AS state, h.region_name, p.state IS NOT NULL AS is_university_town
+FROM h LEFT JOIN state_codes s ON h.state = s.state_code
+LEFT JOIN pairs p ON p.state = s.state_name AND p.region_name = h.region_name"""
+)
