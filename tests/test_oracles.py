@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from conftest import duck_views
-from tidewater.plans import crosstab, fruit, gdp, housing, towns
+from tidewater.plans import crosstab, feeds, fruit, gdp, housing, towns
 
 CASES = [
     (gdp.gdp_downturn_summary, gdp.GDP_DOWNTURN_SUMMARY_SQL, ["gdp_sheet_lines"]),
@@ -16,6 +16,9 @@ CASES = [
     (fruit.fruit_sample_preview, fruit.FRUIT_SAMPLE_PREVIEW_SQL, ["fruit_samples"]),
     (fruit.fruit_feature_histograms, fruit.FRUIT_FEATURE_HISTOGRAMS_SQL, ["fruit_samples"]),
     (housing.home_value_histogram, housing.HOME_VALUE_HISTOGRAM_SQL, ["home_values"]),
+    (feeds.accounts_feed_records, feeds.ACCOUNTS_FEED_RECORDS_SQL, ["feed_docs"]),
+    (feeds.population_feed_records, feeds.POPULATION_FEED_RECORDS_SQL, ["feed_docs"]),
+    (feeds.accounts_annual_distinct, feeds.ACCOUNTS_ANNUAL_DISTINCT_SQL, ["feed_docs"]),
     (crosstab.crosstab_tidy_long, crosstab.CROSSTAB_TIDY_LONG_SQL, ["crosstab_lines"]),
     (housing.university_town_membership, housing.UNIVERSITY_TOWN_MEMBERSHIP_SQL, ["home_values", "state_codes", "town_lines"]),
 ]

@@ -9,7 +9,9 @@ from tidewater.operators.tables import composition_shares
 from tidewater.operators.sequence import downturn_summary
 from tidewater.sources.feeds import (
     ACCOUNTS_FEED,
+    ACCOUNTS_MEASURES,
     POPULATION_FEED,
+    POPULATION_MEASURES,
     distinct_documents,
     feed_records,
     latest_documents,
@@ -91,3 +93,33 @@ def population_age_shares(spark: SparkSession, root: str) -> DataFrame:
     bands = population_bands(latest_records(spark, root, POPULATION_FEED)).dropna(subset=AGE_BANDS)
     shares = composition_shares(bands, ["area_code", "year"], AGE_BANDS, digits=1)
     return shares.select("area_code", "year", F.col("part").alias("band"), "share_pct")
+
+
+def _records_sql(feed: str, measures: list[str], dtype: str) -> str:
+    fields = ", ".join(['"ID":"BIGINT"', '"Perioden":"VARCHAR"'] + [f'"{m}":"{dtype}"' for m in measures])
+    cols = ",\n       ".join(f"rec.{m} AS {m}" for m in measures)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM feed_docs WHERE feed = '{feed}'),
+r AS (
+  SELECT doc_id, area_code, fetched_at, unnest(from_json(body, '{{"value":[{{{fields}}}]}}').value) AS rec FROM d
+)
+SELECT doc_id, area_code, fetched_at, rec.ID AS record_id, rec.Perioden AS period,
+       TRY_CAST(substr(rec.Perioden, 1, 4) AS INT) AS year,
+       TRY_CAST(nullif(regexp_extract(rec.Perioden, '^[0-9]{{4}}KW0*([0-9])$', 1), '') AS INT) AS quarter,
+       {cols}
+FROM r
+"""
+
+
+# Reference SQL (DuckDB) for the unwrapped national-accounts and population records.
+ACCOUNTS_FEED_RECORDS_SQL = _records_sql(ACCOUNTS_FEED, ACCOUNTS_MEASURES, "DOUBLE")
+POPULATION_FEED_RECORDS_SQL = _records_sql(POPULATION_FEED, POPULATION_MEASURES, "BIGINT")
+
+# Reference SQL (DuckDB) for the distinct annual account value combinations.
+ACCOUNTS_ANNUAL_DISTINCT_SQL = (
+    "SELECT area_code, year, BrutoBinnenlandsProduct_2 AS gdp, BrutoNationaalInkomen_77 AS gross_national_income, "
+    "BrutoBeschikbaarNationaalInkomen_81 AS gross_available_income, count(*) AS record_count FROM ("
+    + ACCOUNTS_FEED_RECORDS_SQL
+    + ") WHERE quarter IS NULL AND contains(period, 'JJ') AND BrutoBinnenlandsProduct_2 IS NOT NULL "
+    "AND BrutoNationaalInkomen_77 IS NOT NULL AND BrutoBeschikbaarNationaalInkomen_81 IS NOT NULL GROUP BY 1, 2, 3, 4, 5"
+)
