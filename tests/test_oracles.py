@@ -16,6 +16,11 @@ CASES = [
     (fruit.fruit_sample_preview, fruit.FRUIT_SAMPLE_PREVIEW_SQL, ["fruit_samples"]),
     (fruit.fruit_feature_histograms, fruit.FRUIT_FEATURE_HISTOGRAMS_SQL, ["fruit_samples"]),
     (housing.home_value_histogram, housing.HOME_VALUE_HISTOGRAM_SQL, ["home_values"]),
+    (fruit.fruit_minmax_scaled, fruit.FRUIT_MINMAX_SCALED_SQL, ["fruit_samples"]),
+    (fruit.fruit_scatter_cells, fruit.FRUIT_SCATTER_CELLS_SQL, ["fruit_samples"]),
+    (feeds.district_gdp_downturns, feeds.DISTRICT_GDP_DOWNTURNS_SQL, ["feed_docs"]),
+    (housing.regional_price_downturns, housing.REGIONAL_PRICE_DOWNTURNS_SQL, ["home_values"]),
+    (housing.state_price_downturns, housing.STATE_PRICE_DOWNTURNS_SQL, ["home_values"]),
     (feeds.accounts_feed_records, feeds.ACCOUNTS_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.population_feed_records, feeds.POPULATION_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.accounts_annual_distinct, feeds.ACCOUNTS_ANNUAL_DISTINCT_SQL, ["feed_docs"]),

@@ -123,3 +123,25 @@ ACCOUNTS_ANNUAL_DISTINCT_SQL = (
     + ") WHERE quarter IS NULL AND contains(period, 'JJ') AND BrutoBinnenlandsProduct_2 IS NOT NULL "
     "AND BrutoNationaalInkomen_77 IS NOT NULL AND BrutoBeschikbaarNationaalInkomen_81 IS NOT NULL GROUP BY 1, 2, 3, 4, 5"
 )
+
+
+def _district_series_sql() -> str:
+    return (
+        "WITH r AS (" + ACCOUNTS_FEED_RECORDS_SQL + """),
+latest AS (
+  SELECT area_code, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id
+  FROM (SELECT DISTINCT doc_id, area_code, fetched_at FROM feed_docs WHERE feed = 'national_accounts') GROUP BY area_code
+)
+SELECT r.area_code, r.year || 'q' || r.quarter AS label, r.year AS o1, r.quarter AS o2, r.BrutoBinnenlandsProduct_2 AS v
+FROM r JOIN latest ON r.doc_id = latest.doc_id WHERE r.quarter IS NOT NULL"""
+    )
+
+
+def _district_downturn_sql() -> str:
+    from tidewater.plans.gdp import downturn_sql
+
+    return downturn_sql(_district_series_sql(), "area_code")
+
+
+# Reference SQL (DuckDB) for the district GDP downturns.
+DISTRICT_GDP_DOWNTURNS_SQL = _district_downturn_sql()

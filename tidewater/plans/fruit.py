@@ -426,3 +426,45 @@ SELECT b.feature, g.bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 15.0) AS bin_lo,
 FROM b CROSS JOIN (SELECT range AS bin FROM range(1, 16)) g
 LEFT JOIN c ON c.feature = b.feature AND c.bin = g.bin"""
 )
+
+_SPLIT_ROWS_SQL = (
+    "SELECT *, ('0x' || substr(md5('0:' || sample_id), 1, 13))::BIGINT / 4503599627370496::DOUBLE < 0.25 AS is_test FROM ("
+    + _MODELLING_ROWS_SQL
+    + ")"
+)
+
+
+def _scaled(col: str) -> str:
+    return f"CASE WHEN {col}_hi = {col}_lo THEN {col} - {col}_lo ELSE ({col} - {col}_lo) / ({col}_hi - {col}_lo) END AS {col}"
+
+
+# Reference SQL (DuckDB) for min-max scaling with training bounds.
+FRUIT_MINMAX_SCALED_SQL = (
+    "WITH s AS (" + _SPLIT_ROWS_SQL + "), b AS (SELECT "
+    + ", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in FEATURES)
+    + " FROM s WHERE NOT is_test) SELECT sample_id, is_test, "
+    + ", ".join(_scaled(c) for c in FEATURES)
+    + " FROM s, b"
+)
+
+
+def _bin_sql(col: str, bins: int) -> str:
+    lo, hi = f"{col}_lo", f"{col}_hi"
+    return (
+        f"CASE WHEN {hi} = {lo} THEN 1 ELSE least(greatest(CAST(floor(({col} - {lo}) / (({hi} - {lo}) / {float(bins)})) AS INT) + 1, 1), {bins}) END"
+    )
+
+
+# Reference SQL (DuckDB) for the two-dimensional scatter cells.
+FRUIT_SCATTER_CELLS_SQL = (
+    "WITH m AS (" + _MODELLING_ROWS_SQL + "), b AS (SELECT "
+    + ", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in FEATURES)
+    + " FROM m), c AS (SELECT fruit_label, "
+    + ", ".join(f"{_bin_sql(c, 20)} AS b_{c}" for c in FEATURES)
+    + " FROM m, b) "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS x_feature, '{c}' AS y_feature, b_{a} AS x_bin, b_{c} AS y_bin, fruit_label, count(*) AS n FROM c GROUP BY ALL"
+        for i, a in enumerate(FEATURES)
+        for c in FEATURES[i + 1 :]
+    )
+)

@@ -122,3 +122,30 @@ GDP_QUARTER_CHANGES_SQL = (
             THEN (gdp_chained - lag(gdp_chained) OVER w) / lag(gdp_chained) OVER w END AS growth
 FROM q WINDOW w AS (PARTITION BY sheet_id ORDER BY year, quarter_of_year)"""
 )
+
+
+def downturn_sql(series: str, key: str) -> str:
+    """Reference SQL (DuckDB) of the first-downturn rules over ``series``, a query giving
+    (key, label, o1, o2, v) with the series ordered by (o1, o2)."""
+    return f"""
+WITH q AS ({series}), w AS (
+  SELECT *, row_number() OVER o AS rn, lead(v, 1) OVER o AS n1, lead(v, 2) OVER o AS n2,
+         lag(v, 1) OVER o AS p1, lag(v, 2) OVER o AS p2, lead(label, 1) OVER o AS nq
+  FROM q WINDOW o AS (PARTITION BY {key} ORDER BY o1, o2)
+), s AS (SELECT {key}, min(rn) FILTER (WHERE v > n1 AND n1 > n2) AS srn FROM w GROUP BY {key}),
+e AS (
+  SELECT w.{key}, min(w.rn) FILTER (WHERE w.v > w.p1 AND w.p1 > w.p2 AND w.rn > s.srn) AS ern
+  FROM w JOIN s USING ({key}) GROUP BY w.{key}
+), b AS (
+  SELECT w.{key},
+         (array_agg(w.label ORDER BY w.v, w.rn) FILTER (WHERE w.v IS NOT NULL AND w.rn BETWEEN s.srn AND e.ern))[1] AS bq
+  FROM w JOIN s USING ({key}) JOIN e USING ({key}) GROUP BY w.{key}
+)
+SELECT w.{key},
+       max(CASE WHEN w.rn = s.srn THEN w.label END) AS start_quarter,
+       max(CASE WHEN w.rn = s.srn THEN w.nq END) AS first_decline_quarter,
+       max(CASE WHEN e.ern IS NOT NULL THEN b.bq END) AS bottom_quarter,
+       max(CASE WHEN w.rn = e.ern THEN w.label END) AS end_quarter
+FROM w JOIN s USING ({key}) JOIN e USING ({key}) JOIN b USING ({key})
+GROUP BY w.{key}
+"""

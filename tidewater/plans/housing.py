@@ -254,3 +254,30 @@ SELECT h.region_id, s.state_name AS state, h.region_name, p.state IS NOT NULL AS
 FROM h LEFT JOIN state_codes s ON h.state = s.state_code
 LEFT JOIN pairs p ON p.state = s.state_name AND p.region_name = h.region_name"""
 )
+
+
+def _quarterly_means_sql(key: str) -> str:
+    grid_keys = "region_id" if key == "region_id" else "state"
+    return f"""
+WITH h AS (SELECT DISTINCT * FROM home_values),
+u AS (UNPIVOT h ON COLUMNS('^m[0-9]{{4}}_[0-9]{{2}}$') INTO NAME month VALUE v),
+m AS (SELECT region_id, state, CAST(substr(month, 2, 4) AS INT) AS y, CAST(substr(month, 7, 2) AS INT) AS mo, v FROM u),
+rq AS (SELECT region_id, state, y, (mo - 1) // 3 + 1 AS q, avg(v) AS v FROM m WHERE v IS NOT NULL GROUP BY ALL),
+kq AS (SELECT {key}, y, q, avg(v) AS v FROM rq GROUP BY ALL),
+quarters AS (
+  SELECT y, q FROM range(2000, 2017) t(y), range(1, 5) s(q) WHERE y * 10 + q <= 20163
+), grid AS (SELECT DISTINCT {grid_keys} AS {key} FROM h)
+SELECT grid.{key}, quarters.y || 'q' || quarters.q AS label, quarters.y AS o1, quarters.q AS o2, kq.v
+FROM grid CROSS JOIN quarters LEFT JOIN kq ON kq.{key} = grid.{key} AND kq.y = quarters.y AND kq.q = quarters.q
+"""
+
+
+def _downturns_sql(key: str) -> str:
+    from tidewater.plans.gdp import downturn_sql
+
+    return downturn_sql(_quarterly_means_sql(key), key)
+
+
+# Reference SQL (DuckDB) for the regional and state home-value downturns.
+REGIONAL_PRICE_DOWNTURNS_SQL = _downturns_sql("region_id")
+STATE_PRICE_DOWNTURNS_SQL = _downturns_sql("state")
