@@ -21,6 +21,8 @@ CASES = [
     (feeds.district_gdp_downturns, feeds.DISTRICT_GDP_DOWNTURNS_SQL, ["feed_docs"]),
     (housing.regional_price_downturns, housing.REGIONAL_PRICE_DOWNTURNS_SQL, ["home_values"]),
     (housing.state_price_downturns, housing.STATE_PRICE_DOWNTURNS_SQL, ["home_values"]),
+    (housing.downturn_price_ratio, housing.DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
+    (housing.state_downturn_price_ratio, housing.STATE_DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
     (feeds.accounts_feed_records, feeds.ACCOUNTS_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.population_feed_records, feeds.POPULATION_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.accounts_annual_distinct, feeds.ACCOUNTS_ANNUAL_DISTINCT_SQL, ["feed_docs"]),

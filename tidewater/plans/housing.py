@@ -281,3 +281,41 @@ def _downturns_sql(key: str) -> str:
 # Reference SQL (DuckDB) for the regional and state home-value downturns.
 REGIONAL_PRICE_DOWNTURNS_SQL = _downturns_sql("region_id")
 STATE_PRICE_DOWNTURNS_SQL = _downturns_sql("state")
+
+
+def _region_quarter_means_sql() -> str:
+    return """
+h AS (SELECT DISTINCT * FROM home_values),
+u AS (UNPIVOT h ON COLUMNS('^m[0-9]{4}_[0-9]{2}$') INTO NAME month VALUE v),
+rq AS (
+  SELECT region_id, CAST(substr(month, 2, 4) AS INT) || 'q' || ((CAST(substr(month, 7, 2) AS INT) - 1) // 3 + 1) AS label, avg(v) AS v
+  FROM u WHERE v IS NOT NULL GROUP BY ALL
+)"""
+
+
+def _price_ratio_sql(national: bool) -> str:
+    from tidewater.plans.gdp import GDP_DOWNTURN_SUMMARY_SQL
+
+    sheets = "sheets AS (" + GDP_DOWNTURN_SUMMARY_SQL + "),"
+    if national:
+        pick = "nat AS (SELECT start_quarter AS s, bottom_quarter AS b FROM sheets WHERE area_code = 'ALL' ORDER BY sheet_id LIMIT 1),"
+        join = "LEFT JOIN nat ON true"
+        cols = "hv.region_id, sc.state_name AS state, hv.region_name"
+    else:
+        pick = "nat AS (SELECT area_code, start_quarter AS s0, bottom_quarter AS b0 FROM sheets),"
+        join = "LEFT JOIN (SELECT area_code, CASE WHEN s0 IS NOT NULL AND b0 IS NOT NULL THEN s0 END AS s, CASE WHEN s0 IS NOT NULL AND b0 IS NOT NULL THEN b0 END AS b FROM nat) nat ON nat.area_code = hv.state"
+        cols = "hv.region_id, hv.state AS state_code, sc.state_name AS state, hv.region_name"
+    return f"""
+WITH {sheets} {pick} {_region_quarter_means_sql()}
+SELECT {cols}, nat.s AS start_quarter, nat.b AS bottom_quarter, ps.v AS price_start, pb.v AS price_bottom,
+       CASE WHEN pb.v <> 0 THEN ps.v / pb.v END AS price_ratio
+FROM home_values hv {join}
+LEFT JOIN state_codes sc ON hv.state = sc.state_code
+LEFT JOIN rq ps ON ps.region_id = hv.region_id AND ps.label = nat.s
+LEFT JOIN rq pb ON pb.region_id = hv.region_id AND pb.label = nat.b
+"""
+
+
+# Reference SQL (DuckDB) for the national and the per-state downturn price ratios.
+DOWNTURN_PRICE_RATIO_SQL = _price_ratio_sql(True)
+STATE_DOWNTURN_PRICE_RATIO_SQL = _price_ratio_sql(False)
