@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from conftest import duck_views
-from tidewater.plans import crosstab, feeds, fruit, gdp, housing, towns
+from tidewater.plans import crosstab, feeds, fruit, gdp, housing, panel, towns
 
 CASES = [
     (gdp.gdp_downturn_summary, gdp.GDP_DOWNTURN_SUMMARY_SQL, ["gdp_sheet_lines"]),
@@ -23,6 +23,11 @@ CASES = [
     (housing.state_price_downturns, housing.STATE_PRICE_DOWNTURNS_SQL, ["home_values"]),
     (housing.downturn_price_ratio, housing.DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
     (housing.state_downturn_price_ratio, housing.STATE_DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
+    (panel.build_indicator_panel, panel.INDICATOR_PANEL_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.per_capita_panel, panel.PER_CAPITA_PANEL_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.pension_gni_normalized, panel.PENSION_GNI_NORMALIZED_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.panel_value_ranges, panel.PANEL_VALUE_RANGES_SQL, ["feed_docs", "crosstab_lines"]),
+    (feeds.population_age_shares, feeds.POPULATION_AGE_SHARES_SQL, ["feed_docs"]),
     (feeds.accounts_feed_records, feeds.ACCOUNTS_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.population_feed_records, feeds.POPULATION_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.accounts_annual_distinct, feeds.ACCOUNTS_ANNUAL_DISTINCT_SQL, ["feed_docs"]),

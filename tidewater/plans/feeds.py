@@ -145,3 +145,25 @@ def _district_downturn_sql() -> str:
 
 # Reference SQL (DuckDB) for the district GDP downturns.
 DISTRICT_GDP_DOWNTURNS_SQL = _district_downturn_sql()
+
+
+def _age_shares_sql() -> str:
+    bands = {"under_20": "JongerDan20Jaar_10", "age_20_65": "k_20Tot40Jaar_11 + k_40Tot65Jaar_12", "seniors_65_plus": "k_65Tot80Jaar_13 + k_80JaarOfOuder_14"}
+    long = " UNION ALL ".join(f"SELECT area_code, year, '{b}' AS band, {e} AS n, t FROM bands" for b, e in bands.items())
+    return (
+        "WITH r AS (" + POPULATION_FEED_RECORDS_SQL + """),
+latest AS (
+  SELECT area_code, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id
+  FROM (SELECT DISTINCT doc_id, area_code, fetched_at FROM feed_docs WHERE feed = 'population') GROUP BY area_code
+), bands AS (
+  SELECT r.*, JongerDan20Jaar_10 + (k_20Tot40Jaar_11 + k_40Tot65Jaar_12) + (k_65Tot80Jaar_13 + k_80JaarOfOuder_14) AS t
+  FROM r WHERE doc_id IN (SELECT doc_id FROM latest) AND quarter IS NULL AND contains(period, 'JJ')
+    AND JongerDan20Jaar_10 IS NOT NULL AND k_20Tot40Jaar_11 + k_40Tot65Jaar_12 IS NOT NULL
+    AND k_65Tot80Jaar_13 + k_80JaarOfOuder_14 IS NOT NULL
+), long AS (""" + long + """)
+SELECT area_code, year, band, CASE WHEN t <> 0 THEN round_even(n::DOUBLE / t * 100 * 10, 0) / 10 END AS share_pct FROM long"""
+    )
+
+
+# Reference SQL (DuckDB) for the age-band shares.
+POPULATION_AGE_SHARES_SQL = _age_shares_sql()

@@ -198,3 +198,89 @@ def panel_kernel_density(spark: SparkSession, root: str, points: int = 100) -> D
         (F.col("lo") + F.col("p") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("x"),
         F.when(ok, density).alias("density"),
     )
+
+
+def _panel_ctes() -> str:
+    """The CTEs shared by the panel reference queries: tidy exports, final annual figures, labour,
+    pension and health measures, latest documents, accounts and population."""
+    from tidewater.plans.crosstab import CROSSTAB_TIDY_LONG_SQL
+    from tidewater.plans.feeds import ACCOUNTS_FEED_RECORDS_SQL, POPULATION_FEED_RECORDS_SQL
+
+    def pivot(measures: dict[str, str]) -> str:
+        return ",\n         ".join(f"max(CASE WHEN measure = '{k}' THEN value END) AS {v}" for k, v in measures.items())
+
+    def names(measures: dict[str, str]) -> str:
+        return ", ".join(f"'{k}'" for k in measures)
+
+    return f"""
+WITH tidy AS ({CROSSTAB_TIDY_LONG_SQL}),
+fin AS (
+  SELECT area_code, topic, year, labels[len(labels)] AS measure,
+         arg_min_null(value, (CASE WHEN revision = 'after' THEN 0 WHEN revision IS NULL THEN 1 ELSE 2 END, line_no)) AS value
+  FROM tidy WHERE quarter IS NULL AND NOT provisional AND year IS NOT NULL AND len(labels) > 0
+  GROUP BY ALL
+), lab AS (
+  SELECT area_code, year,
+         {pivot(LABOUR_MEASURES)}
+  FROM fin WHERE topic = 'labour_force' AND measure IN ({names(LABOUR_MEASURES)}) GROUP BY ALL
+), hea AS (
+  SELECT area_code, year,
+         {pivot(HEALTH_MEASURES)}
+  FROM fin WHERE topic = 'health_costs' AND measure IN ({names(HEALTH_MEASURES)}) GROUP BY ALL
+), pen AS (SELECT area_code, year, max(value) AS pension_costs FROM fin WHERE topic = 'pension_costs' GROUP BY ALL),
+latest AS (
+  SELECT feed, area_code, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id
+  FROM (SELECT DISTINCT doc_id, feed, area_code, fetched_at FROM feed_docs) GROUP BY ALL
+), acc_r AS ({ACCOUNTS_FEED_RECORDS_SQL}), pop_r AS ({POPULATION_FEED_RECORDS_SQL}),
+acc AS (
+  SELECT DISTINCT area_code, year, BrutoBinnenlandsProduct_2 AS gdp, BrutoNationaalInkomen_77 AS gross_national_income,
+         BrutoBeschikbaarNationaalInkomen_81 AS gross_available_income
+  FROM acc_r WHERE doc_id IN (SELECT doc_id FROM latest) AND quarter IS NULL AND contains(period, 'JJ')
+    AND BrutoBinnenlandsProduct_2 IS NOT NULL AND BrutoNationaalInkomen_77 IS NOT NULL AND BrutoBeschikbaarNationaalInkomen_81 IS NOT NULL
+), pop AS (
+  SELECT area_code, year, TotaleBevolking_1 AS total_population, JongerDan20Jaar_10 AS under_20,
+         k_20Tot40Jaar_11 + k_40Tot65Jaar_12 AS age_20_65, k_65Tot80Jaar_13 + k_80JaarOfOuder_14 AS seniors_65_plus
+  FROM pop_r WHERE doc_id IN (SELECT doc_id FROM latest) AND quarter IS NULL AND contains(period, 'JJ')
+), panel AS (
+  SELECT area_code, year, gdp, gross_national_income, gross_available_income, total_population, under_20, age_20_65,
+         seniors_65_plus, labour_force, employed, unemployed, pension_costs,
+         labour_force / 1000 AS labor_force_mio, employed / 1000 AS employed_mio, seniors_65_plus / 1e6 AS seniors_mio,
+         pension_costs / 1000 AS pension_costs_bill,
+         CASE WHEN gross_national_income <> 0 THEN pension_costs / gross_national_income * 100 END AS pension_pct_gni
+  FROM acc JOIN pop USING (area_code, year) JOIN lab USING (area_code, year) JOIN pen USING (area_code, year)
+)"""
+
+
+# Reference SQL (DuckDB) for the district indicator panel.
+INDICATOR_PANEL_SQL = _panel_ctes() + "\nSELECT * FROM panel"
+
+# Reference SQL (DuckDB) for the five-way per-capita panel.
+PER_CAPITA_PANEL_SQL = _panel_ctes() + """
+, five AS (
+  SELECT area_code, year, gdp, gross_national_income, gross_available_income, total_population, seniors_65_plus,
+         CAST(trunc(labour_force * 1000) AS BIGINT) AS labour_force, CAST(trunc(employed * 1000) AS BIGINT) AS employed,
+         CAST(trunc(unemployed * 1000) AS BIGINT) AS unemployed, pension_costs, total_health, long_term_care
+  FROM acc JOIN pop USING (area_code, year) JOIN lab USING (area_code, year) JOIN pen USING (area_code, year)
+       JOIN hea USING (area_code, year)
+  WHERE year > 2002 AND year < 2014
+)
+SELECT *, CASE WHEN total_population <> 0 THEN seniors_65_plus::DOUBLE / total_population END AS senior_share,
+       CASE WHEN total_population <> 0 THEN employed::DOUBLE / total_population END AS employed_share,
+       CASE WHEN seniors_65_plus <> 0 THEN pension_costs * 1e6 / seniors_65_plus END AS euro_per_pensioner
+FROM five"""
+
+# Reference SQL (DuckDB) for the bar heights of the pension share.
+PENSION_GNI_NORMALIZED_SQL = _panel_ctes() + """
+, v AS (SELECT area_code, year, round_even(pension_pct_gni * 100, 0) / 100 AS v FROM panel),
+b AS (SELECT area_code, min(v) AS lo, max(v) AS hi FROM v GROUP BY area_code)
+SELECT area_code, year, v AS pension_pct_gni_rounded,
+       CASE WHEN hi <> lo THEN ((v - lo) / (hi - lo) + 0.09) * 575000 END AS bar_height
+FROM v JOIN b USING (area_code)"""
+
+# Reference SQL (DuckDB) for the per-district value ranges of the panel measures.
+PANEL_VALUE_RANGES_SQL = _panel_ctes() + """
+, long AS (""" + " UNION ALL ".join(
+    f"SELECT area_code, '{m}' AS measure, CAST({m} AS DOUBLE) AS x FROM panel" for m in PANEL_MEASURES
+) + """)
+SELECT area_code, measure, min(x) AS min_value, max(x) AS max_value, max(x) - min(x) AS value_range
+FROM long GROUP BY ALL"""
