@@ -69,8 +69,20 @@ def fruit_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fruit_sample_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first five distinct fruit samples by id (a top-k, not a full sort)."""
-    return fruit_samples(spark, root).dropDuplicates([ID]).orderBy(ID).limit(n)
+    """The first five distinct fruit samples by id.
+
+    A per-partition top-k of the smallest ids is taken instead of de-duplicating the whole table;
+    when copies crowd the first rows, the top-k is widened until it holds n distinct ids (or the
+    whole table), so the answer stays exact.
+    """
+    rows = fruit_samples(spark, root)
+    width = n
+    while True:
+        head = rows.orderBy(ID).limit(width)
+        ids = [r[0] for r in head.select(ID).collect()]  # at most `width` ids
+        if len(set(ids)) >= n or len(ids) < width:
+            return head.dropDuplicates([ID]).orderBy(ID).limit(n)
+        width *= 2
 
 
 def fruit_feature_histograms(spark: SparkSession, root: str, bins: int = 15) -> DataFrame:
