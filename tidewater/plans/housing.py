@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ratio
 from tidewater.operators.reshape import (
-    quarter_index,
     quarter_labels,
     quarter_mean,
     quarterly_mean_array,
