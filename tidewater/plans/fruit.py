@@ -7,6 +7,7 @@ split on any cluster layout.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -23,6 +24,8 @@ from tidewater.operators.ordering import stratified_folds
 from tidewater.session import fresh_path
 from tidewater.sources.tables import read_table
 
+LOG = logging.getLogger("tidewater")
+
 ID, LABEL, NAME = "sample_id", "fruit_label", "fruit_name"
 FEATURES = ["height", "width", "mass", "color_score"]
 KNN_FEATURES = ["mass", "width", "height"]
@@ -134,13 +137,15 @@ def fruit_knn_holdout(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     pred = knn_classify(train, test, KNN_FEATURES, k, ID, ID, LABEL, query_label=LABEL)
     named = _named(pred, label_names(spark, root))
-    return named.select(
+    out = named.select(
         F.col("_qid").alias(ID),
         F.col("_qlab").alias(LABEL),
         F.col("prediction").cast("int").alias("predicted_label"),
         "predicted_name",
         (F.col("prediction") == F.col("_qlab")).alias("correct"),
-    )
+    ).persist()
+    LOG.info("fruit 5-NN holdout: test accuracy %.4f", holdout_accuracy(out))
+    return out
 
 
 def holdout_accuracy(predictions: DataFrame) -> float:
