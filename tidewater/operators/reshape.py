@@ -87,3 +87,12 @@ def quarter_mean_at(months: Column, first: tuple[int, int], label: Column) -> Co
     start = (y - F.lit(first[0])) * 12 + (q * 3 - 2) - F.lit(first[1])
     cells = [F.when(start + i >= 0, F.get(months, start + i)) for i in range(3)]
     return F.when(label.isNotNull(), mean_of(cells))
+
+
+def transpose_table(df: DataFrame, label_col: str, labels: list[str], period_cols: list[str], keys: list[str] = ()) -> DataFrame:
+    """Turn measure rows into columns and period columns into rows: one row per (keys, period)
+    with a column per label.  The label list is given, so the pivot needs no distinct pass."""
+    keys = list(keys)
+    pairs = F.array(*[F.struct(F.lit(p).alias("period"), F.col(f"`{p}`").cast("string").alias("_v")) for p in period_cols])
+    long = df.select(*keys, label_col, F.inline(pairs))
+    return long.groupBy(*keys, "period").pivot(label_col, labels).agg(F.first("_v"))
