@@ -417,7 +417,7 @@ WHERE fruit_label IS NOT NULL AND height IS NOT NULL AND width IS NOT NULL
 
 # Reference SQL (DuckDB) for the degree-2 polynomial features.
 POLYNOMIAL_FEATURE_EXPANSION_SQL = (
-    "SELECT sample_id, 1.0 AS bias, height, width, height * height AS height_sq, height * width AS height_width, "
+    "SELECT sample_id, 1.0::DOUBLE AS bias, height, width, height * height AS height_sq, height * width AS height_width, "
     "width * width AS width_sq FROM (" + _MODELLING_ROWS_SQL + ")"
 )
 
