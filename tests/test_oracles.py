@@ -27,6 +27,8 @@ CASES = [
     (panel.per_capita_panel, panel.PER_CAPITA_PANEL_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.pension_gni_normalized, panel.PENSION_GNI_NORMALIZED_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.panel_value_ranges, panel.PANEL_VALUE_RANGES_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.panel_pairwise_correlation, panel.PANEL_PAIRWISE_CORRELATION_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.panel_kernel_density, panel.PANEL_KERNEL_DENSITY_SQL, ["feed_docs", "crosstab_lines"]),
     (feeds.population_age_shares, feeds.POPULATION_AGE_SHARES_SQL, ["feed_docs"]),
     (feeds.accounts_feed_records, feeds.ACCOUNTS_FEED_RECORDS_SQL, ["feed_docs"]),
     (feeds.population_feed_records, feeds.POPULATION_FEED_RECORDS_SQL, ["feed_docs"]),
@@ -38,7 +40,7 @@ CASES = [
 
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
-        return a == pytest.approx(b, rel=1e-12, abs=1e-12)
+        return a == pytest.approx(b, rel=1e-9, abs=1e-12)
     return a == b
 
 

@@ -284,3 +284,25 @@ PANEL_VALUE_RANGES_SQL = _panel_ctes() + """
 ) + """)
 SELECT area_code, measure, min(x) AS min_value, max(x) AS max_value, max(x) - min(x) AS value_range
 FROM long GROUP BY ALL"""
+
+_PAIRS = [(a, b) for i, a in enumerate(sorted(PANEL_MEASURES)) for b in sorted(PANEL_MEASURES)[i + 1 :]]
+
+# Reference SQL (DuckDB) for the pairwise Pearson correlations of the panel measures.
+PANEL_PAIRWISE_CORRELATION_SQL = _panel_ctes() + "\n" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 AND NOT isnan(corr({a}::DOUBLE, {b}::DOUBLE))
+            THEN corr({a}::DOUBLE, {b}::DOUBLE) END AS r FROM panel"""
+    for a, b in _PAIRS
+)
+
+# Reference SQL (DuckDB) for the kernel density curves of the panel measures.
+PANEL_KERNEL_DENSITY_SQL = _panel_ctes() + """
+, long AS (""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS x FROM panel WHERE {m} IS NOT NULL" for m in PANEL_MEASURES
+) + """),
+p AS (SELECT measure, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM long GROUP BY measure),
+g AS (SELECT measure, n, h, lo, hi, point, lo + point * (hi - lo) / 99.0 AS gx FROM p, range(0, 100) t(point)),
+s AS (SELECT g.measure, g.point, sum(exp(-pow((g.gx - l.x) / g.h, 2) / 2)) AS k FROM g JOIN long l USING (measure) GROUP BY ALL)
+SELECT g.measure, CAST(g.point AS INT) AS point, g.gx AS x,
+       CASE WHEN g.n >= 2 AND g.h > 0 THEN s.k / (g.n * g.h * sqrt(2 * pi())) END AS density
+FROM g LEFT JOIN s USING (measure, point)"""
