@@ -17,6 +17,9 @@ CASES = [
     (fruit.fruit_feature_histograms, fruit.FRUIT_FEATURE_HISTOGRAMS_SQL, ["fruit_samples"]),
     (housing.home_value_histogram, housing.HOME_VALUE_HISTOGRAM_SQL, ["home_values"]),
     (fruit.fruit_minmax_scaled, fruit.FRUIT_MINMAX_SCALED_SQL, ["fruit_samples"]),
+    (fruit.fruit_knn_holdout, fruit.FRUIT_KNN_HOLDOUT_SQL, ["fruit_samples"]),
+    (fruit.fruit_knn_k_sweep, fruit.FRUIT_KNN_K_SWEEP_SQL, ["fruit_samples"]),
+    (fruit.fruit_knn_cross_validation, fruit.FRUIT_KNN_CROSS_VALIDATION_SQL, ["fruit_samples"]),
     (fruit.fruit_scatter_cells, fruit.FRUIT_SCATTER_CELLS_SQL, ["fruit_samples"]),
     (feeds.district_gdp_downturns, feeds.DISTRICT_GDP_DOWNTURNS_SQL, ["feed_docs"]),
     (housing.regional_price_downturns, housing.REGIONAL_PRICE_DOWNTURNS_SQL, ["home_values"]),

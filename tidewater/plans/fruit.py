@@ -485,3 +485,44 @@ FRUIT_SCATTER_CELLS_SQL = (
         for c in FEATURES[i + 1 :]
     )
 )
+
+
+def _knn_votes_sql(features: list[str], max_k: int) -> str:
+    d2 = " + ".join(f"(te.{f} - tr.{f}) * (te.{f} - tr.{f})" for f in features)
+    return (
+        "WITH s AS (" + _SPLIT_ROWS_SQL + f"""),
+tr AS (SELECT * FROM s WHERE NOT is_test), te AS (SELECT * FROM s WHERE is_test),
+d AS (
+  SELECT te.sample_id AS q, te.fruit_label AS ql, tr.sample_id AS t, tr.fruit_label AS tl, round({d2}, 9) AS d2
+  FROM te, tr
+), r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY q ORDER BY d2, t) AS rk FROM d) WHERE rk <= {max_k}),
+ks AS (SELECT range AS k FROM range(1, {max_k + 1})),
+v AS (SELECT k, q, ql, tl, count(*) AS c FROM r JOIN ks ON r.rk <= ks.k GROUP BY ALL),
+p AS (SELECT k, q, ql, arg_max(tl, (c, -tl)) AS pred FROM v GROUP BY ALL)"""
+    )
+
+
+# Reference SQL (DuckDB) for the 5-NN holdout predictions with names.
+FRUIT_KNN_HOLDOUT_SQL = _knn_votes_sql(KNN_FEATURES, 5) + """,
+names AS (SELECT fruit_label, min(fruit_name) AS nm FROM fruit_samples WHERE fruit_label IS NOT NULL AND fruit_name IS NOT NULL GROUP BY 1)
+SELECT q AS sample_id, ql AS fruit_label, pred AS predicted_label, nm AS predicted_name, pred = ql AS correct
+FROM p LEFT JOIN names ON names.fruit_label = p.pred WHERE k = 5"""
+
+# Reference SQL (DuckDB) for the test accuracy of k = 1..19.
+FRUIT_KNN_K_SWEEP_SQL = _knn_votes_sql(KNN_FEATURES, 19) + """
+SELECT CAST(k AS INT) AS k, avg(CASE WHEN pred = ql THEN 1.0 ELSE 0.0 END)::DOUBLE AS test_accuracy FROM p GROUP BY k"""
+
+# Reference SQL (DuckDB) for the three-fold stratified cross-validated 5-NN accuracy.
+FRUIT_KNN_CROSS_VALIDATION_SQL = (
+    "WITH m AS (" + _MODELLING_ROWS_SQL + """),
+f AS (SELECT *, ntile(3) OVER (PARTITION BY fruit_label ORDER BY sample_id) AS fold FROM m),
+d AS (
+  SELECT te.fold, te.sample_id AS q, te.fruit_label AS ql, tr.sample_id AS t, tr.fruit_label AS tl,
+         round((te.height - tr.height) * (te.height - tr.height) + (te.width - tr.width) * (te.width - tr.width), 9) AS d2
+  FROM f te JOIN f tr ON tr.fold <> te.fold
+), r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, q ORDER BY d2, t) AS rk FROM d) WHERE rk <= 5),
+v AS (SELECT fold, q, ql, tl, count(*) AS c FROM r GROUP BY ALL),
+p AS (SELECT fold, q, ql, arg_max(tl, (c, -tl)) AS pred FROM v GROUP BY ALL)
+SELECT CAST(fold AS INT) AS fold, count(*) AS n_test, avg(CASE WHEN pred = ql THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM p GROUP BY fold"""
+)
