@@ -20,6 +20,8 @@ CASES = [
     (fruit.fruit_knn_holdout, fruit.FRUIT_KNN_HOLDOUT_SQL, ["fruit_samples"]),
     (fruit.fruit_knn_k_sweep, fruit.FRUIT_KNN_K_SWEEP_SQL, ["fruit_samples"]),
     (fruit.fruit_knn_cross_validation, fruit.FRUIT_KNN_CROSS_VALIDATION_SQL, ["fruit_samples"]),
+    (fruit.fruit_knn_scaled, fruit.FRUIT_KNN_SCALED_SQL, ["fruit_samples"]),
+    (fruit.fruit_unlabelled_scoring, fruit.FRUIT_UNLABELLED_SCORING_SQL, ["fruit_samples"]),
     (fruit.fruit_scatter_cells, fruit.FRUIT_SCATTER_CELLS_SQL, ["fruit_samples"]),
     (feeds.district_gdp_downturns, feeds.DISTRICT_GDP_DOWNTURNS_SQL, ["feed_docs"]),
     (housing.regional_price_downturns, housing.REGIONAL_PRICE_DOWNTURNS_SQL, ["home_values"]),

@@ -526,3 +526,44 @@ p AS (SELECT fold, q, ql, arg_max(tl, (c, -tl)) AS pred FROM v GROUP BY ALL)
 SELECT CAST(fold AS INT) AS fold, count(*) AS n_test, avg(CASE WHEN pred = ql THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
 FROM p GROUP BY fold"""
 )
+
+
+def _scaled_knn_sql(train_sql: str, query_sql: str, bounds_sql: str) -> str:
+    def sc(side: str, f: str) -> str:
+        return f"(CASE WHEN b.{f}_hi = b.{f}_lo THEN {side}.{f} - b.{f}_lo ELSE ({side}.{f} - b.{f}_lo) / (b.{f}_hi - b.{f}_lo) END)"
+
+    d2 = " + ".join(f"({sc('q', f)} - {sc('t', f)}) * ({sc('q', f)} - {sc('t', f)})" for f in FEATURES)
+    return f"""tr AS ({train_sql}), qs AS ({query_sql}), b AS ({bounds_sql}),
+d AS (SELECT q.sample_id AS qid, q.ql, t.sample_id AS tid, t.fruit_label AS tl, round({d2}, 9) AS d2 FROM qs q, tr t, b),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d2, tid) AS rk FROM d) WHERE rk <= 5),
+v AS (SELECT qid, ql, tl, count(*) AS c FROM r GROUP BY ALL),
+p AS (SELECT qid, ql, arg_max(tl, (c, -tl)) AS pred FROM v GROUP BY ALL)"""
+
+
+_BOUNDS = ", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in FEATURES)
+
+# Reference SQL (DuckDB) for train and test accuracy of 5-NN on scaled features.
+FRUIT_KNN_SCALED_SQL = (
+    "WITH s AS (" + _SPLIT_ROWS_SQL + "), "
+    + _scaled_knn_sql(
+        "SELECT * FROM s WHERE NOT is_test",
+        "SELECT *, fruit_label AS ql FROM s",
+        f"SELECT {_BOUNDS} FROM s WHERE NOT is_test",
+    )
+    + """, split AS (SELECT sample_id, CASE WHEN is_test THEN 'test' ELSE 'train' END AS split FROM s)
+SELECT split, count(*) AS n_rows, avg(CASE WHEN pred = ql THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM p JOIN split ON split.sample_id = p.qid GROUP BY split"""
+)
+
+# Reference SQL (DuckDB) for the predictions of the unlabelled samples.
+FRUIT_UNLABELLED_SCORING_SQL = (
+    "WITH m AS (" + _MODELLING_ROWS_SQL + "), "
+    + _scaled_knn_sql(
+        "SELECT * FROM m",
+        "SELECT DISTINCT *, NULL::INT AS ql FROM fruit_samples WHERE fruit_label IS NULL AND height IS NOT NULL AND width IS NOT NULL "
+        "AND mass IS NOT NULL AND color_score IS NOT NULL",
+        f"SELECT {_BOUNDS} FROM m",
+    )
+    + """, names AS (SELECT fruit_label, min(fruit_name) AS nm FROM fruit_samples WHERE fruit_label IS NOT NULL AND fruit_name IS NOT NULL GROUP BY 1)
+SELECT qid AS sample_id, pred AS predicted_label, nm AS predicted_name FROM p LEFT JOIN names ON names.fruit_label = p.pred"""
+)
