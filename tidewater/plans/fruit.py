@@ -267,7 +267,9 @@ def _holdout_block(k: int, fractions: tuple[float, ...], scan: int = 64):
         def full_order(i: int) -> np.ndarray:
             return np.lexsort((ida, d2[i]))
 
-        onehot = (la[head][:, :, None] == classes[None, None, :]).astype(np.int32)
+        head_class = np.searchsorted(classes, la[head])  # class index of every candidate
+        n_classes = len(classes)
+        rows_q = head.shape[0]
         out = []
         for r in range(ua.shape[1]):
             for f in fractions:
@@ -281,10 +283,10 @@ def _holdout_block(k: int, fractions: tuple[float, ...], scan: int = 64):
                     out.append((f, first_repeat + r, n_test, 0, n_train_all, n_test_all))
                     continue
                 mk = train_all[head]
-                cs = np.cumsum(mk, axis=1)
-                sel = (mk & (cs <= k)).astype(np.int32)
-                counts = np.einsum("im,imc->ic", sel, onehot)
-                pred = classes[np.argmax(counts, axis=1)]
+                cs = np.cumsum(mk, axis=1, dtype=np.int16)
+                qi, ci = np.nonzero(mk & (cs <= k))  # the first k training candidates of every query
+                counts = np.bincount(qi * n_classes + head_class[qi, ci], minlength=rows_q * n_classes)
+                pred = classes[np.argmax(counts.reshape(rows_q, n_classes), axis=1)]
                 short = is_test & (cs[:, -1] < min(k, n_train_all))
                 for i in np.nonzero(short)[0]:
                     # Fewer than k training rows among the first candidates: walk the whole order.
