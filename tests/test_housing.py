@@ -80,3 +80,16 @@ def test_state_ratio_prices_equal_quarterly_means(spark, data_dir, scale):
     for r in check:
         for a, b in ((r.price_start, r.want_start), (r.price_bottom, r.want_bottom)):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12)
+
+
+def test_housing_quarterly_means_match_unpivoted_means(spark, data_dir):
+    root = f"{data_dir}/odd"
+    wide = housing.housing_quarterly_means(spark, root)
+    assert wide.count() == housing.home_values(spark, root).count()
+    assert wide.columns[:3] == ["region_id", "state", "region_name"] and wide.columns[3:] == LABELS
+    long = _long_means(spark, root)
+    want = {(r.region_id, r.quarter): r.v for r in long.collect()}
+    for r in wide.dropDuplicates(["region_id"]).collect():
+        for q in ("2000q1", "2008q4", "2016q3"):
+            a, b = r[q], want[(r.region_id, q)]
+            assert (a is None and b is None) or a == pytest.approx(b)

@@ -26,6 +26,7 @@ CASES = [
     (feeds.district_gdp_downturns, feeds.DISTRICT_GDP_DOWNTURNS_SQL, ["feed_docs"]),
     (housing.regional_price_downturns, housing.REGIONAL_PRICE_DOWNTURNS_SQL, ["home_values"]),
     (housing.state_price_downturns, housing.STATE_PRICE_DOWNTURNS_SQL, ["home_values"]),
+    (housing.housing_quarterly_means, housing.HOUSING_QUARTERLY_MEANS_SQL, ["home_values", "state_codes"]),
     (housing.downturn_price_ratio, housing.DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
     (housing.state_downturn_price_ratio, housing.STATE_DOWNTURN_PRICE_RATIO_SQL, ["home_values", "state_codes", "gdp_sheet_lines"]),
     (panel.build_indicator_panel, panel.INDICATOR_PANEL_SQL, ["feed_docs", "crosstab_lines"]),

@@ -17,6 +17,7 @@ from tidewater.operators.reshape import (
     month_array,
     month_columns,
     quarter_mean_at,
+    quarterly_means,
 )
 from tidewater.operators.sequence import with_downturn_labels
 from tidewater.operators.stats import two_sample_t_test
@@ -88,6 +89,19 @@ def state_price_downturns(spark: SparkSession, root: str) -> DataFrame:
     return with_downturn_labels(series, "_q", labels, keep=["state"])
 
 
+def housing_quarterly_means(spark: SparkSession, root: str) -> DataFrame:
+    """One row per home_values row (copies kept) with the full state name and the quarterly mean
+    home values 2000q1 .. 2016q3 as one column per quarter: the roll-up the price ratios use.
+
+    A single projection: each quarter is the mean of its non-null monthly cells.
+    """
+    rows = home_values(spark, root)
+    named = with_state_name(rows, state_lookup(spark, root))
+    return named.select(
+        "region_id", F.col("state_name").alias("state"), "region_name", *quarterly_means(rows, FIRST_QUARTER, LAST_QUARTER)
+    )
+
+
 def national_downturn(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
     """(start, bottom) of the all-states GDP sheet.  A single model-sized row reaches the driver."""
     lines = read_table(spark, root, "gdp_sheet_lines").where(F.col("area_code") == NATIONAL_AREA)
@@ -318,3 +332,22 @@ LEFT JOIN rq pb ON pb.region_id = hv.region_id AND pb.label = nat.b
 # Reference SQL (DuckDB) for the national and the per-state downturn price ratios.
 DOWNTURN_PRICE_RATIO_SQL = _price_ratio_sql(True)
 STATE_DOWNTURN_PRICE_RATIO_SQL = _price_ratio_sql(False)
+
+
+def _quarterly_means_wide_sql() -> str:
+    exprs = []
+    for label in quarter_labels(FIRST_QUARTER, LAST_QUARTER):
+        y, q = int(label[:4]), int(label[-1])
+        cells = [f"m{y:04d}_{m:02d}" for m in range(3 * q - 2, 3 * q + 1) if (y, m) <= (2016, 8)]
+        total = " + ".join(f"coalesce(h.{c}, 0)" for c in cells)
+        count = " + ".join(f"CAST(h.{c} IS NOT NULL AS INT)" for c in cells)
+        exprs.append(f'({total}) / nullif({count}, 0) AS "{label}"')
+    return (
+        "SELECT h.region_id, s.state_name AS state, h.region_name, "
+        + ", ".join(exprs)
+        + " FROM home_values h LEFT JOIN state_codes s ON h.state = s.state_code"
+    )
+
+
+# Reference SQL (DuckDB) for the wide quarterly means.
+HOUSING_QUARTERLY_MEANS_SQL = _quarterly_means_wide_sql()
