@@ -265,3 +265,20 @@ def test_keyed_knn_equals_separate_searches(spark):
         sub = knn_neighbors(train.where(f"g = {g}"), queries.where(f"g = {g}"), ["a", "b"], 3, "id", "id", "label")
         want.update({(g, r["_qid"], r["rank"]): r["_tid"] for r in sub.collect()})
     assert got == want
+
+
+def test_polynomial_kernel_map_is_exact(spark):
+    from tidewater.operators.kernels import polynomial_kernel_columns
+
+    df = spark.createDataFrame([(1.0, 2.0), (-0.5, 3.0), (2.0, -1.0)], "a double, b double")
+    mapped = np.array([list(r) for r in df.select(*polynomial_kernel_columns(["a", "b"], 3, 0.7)).collect()])
+    raw = np.array([[1.0, 2.0], [-0.5, 3.0], [2.0, -1.0]])
+    assert np.allclose(mapped @ mapped.T, (0.7 * raw @ raw.T) ** 3)
+
+
+def test_hinge_svm_fixture(spark):
+    from tidewater.operators.linear import hinge_linear_svm
+
+    df = spark.createDataFrame([(-2.0, 0), (-1.0, 0), (1.0, 1), (2.0, 1)], "x double, label int")
+    w, b = hinge_linear_svm(df, ["x"], "label", 1, 0.05)
+    assert w[0] == pytest.approx(0.3, abs=1e-3) and b == pytest.approx(0.0, abs=1e-3)

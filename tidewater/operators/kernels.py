@@ -138,3 +138,21 @@ def rbf_accuracy(model: RbfClassifier, rows: DataFrame, label: str, split: str)
     mapped = model.nmap.transform(rows, [label, split])
     out = mapped.groupBy(split).agg(F.avg((model.prediction() == F.col(label)).cast("double")).alias("acc")).collect()
     return {r[split]: r["acc"] for r in out}
+
+
+def polynomial_kernel_columns(features: list[str], degree: int = 3, gamma: float = 1.0) -> list[Column]:
+    """Exact feature map of the kernel (gamma x.z)^degree: one column per multiset of ``degree``
+    features, sqrt(gamma^degree * multinomial coefficient) * product of the features, so that the
+    inner product of two mapped rows equals the kernel value."""
+    from itertools import combinations_with_replacement
+    from math import factorial, prod, sqrt
+
+    out = []
+    for combo in combinations_with_replacement(range(len(features)), degree):
+        counts = [combo.count(j) for j in range(len(features))]
+        coef = factorial(degree) / prod(factorial(c) for c in counts)
+        term = F.lit(sqrt(gamma**degree * coef))
+        for j in combo:
+            term = term * F.col(features[j]).cast("double")
+        out.append(term.alias("p_" + "_".join(features[j] for j in combo)))
+    return out
