@@ -60,3 +60,17 @@ def test_job_matches_reference_sql(spark, data_dir, scale, job, sql, tables):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (housing.university_town_price_test, housing.PRICE_RATIO_POOLED_T_SQL),
+    (housing.price_ratio_welch_test, housing.PRICE_RATIO_WELCH_T_SQL),
+], ids=["pooled", "welch"])
+def test_t_statistics_match_reference_sql(spark, data_dir, job, sql):
+    root = f"{data_dir}/sf0.01"
+    con = duck_views(duckdb.connect(), root, ["home_values", "state_codes", "town_lines", "gdp_sheet_lines"])
+    want = con.sql(sql).fetchall()[0]
+    got = job(spark, root).collect()[0]
+    for a, b in zip(tuple(got)[:6], want):
+        assert _close(a, b) if isinstance(a, float) else a == b
+    assert 0.0 <= got.p_value <= 1.0
