@@ -74,3 +74,14 @@ def test_t_statistics_match_reference_sql(spark, data_dir, job, sql):
     for a, b in zip(tuple(got)[:6], want):
         assert _close(a, b) if isinstance(a, float) else a == b
     assert 0.0 <= got.p_value <= 1.0
+
+
+def test_state_t_statistics_match_reference_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    con = duck_views(duckdb.connect(), root, ["home_values", "state_codes", "town_lines", "gdp_sheet_lines"])
+    want = {r[0]: r for r in con.sql(housing.PRICE_RATIO_STATE_T_SQL).fetchall()}
+    got = {r.state: r for r in housing.price_ratio_state_tests(spark, root).collect()}
+    assert set(got) == set(want)
+    for state, r in got.items():
+        for a, b in zip(tuple(r)[:7], want[state]):
+            assert (a is None and b is None) or (_close(a, b) if isinstance(a, float) else a == b), (state, a, b)

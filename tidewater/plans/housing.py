@@ -353,7 +353,7 @@ def _quarterly_means_wide_sql() -> str:
 HOUSING_QUARTERLY_MEANS_SQL = _quarterly_means_wide_sql()
 
 
-def _t_statistics_sql(pooled: bool) -> str:
+def _t_statistics_sql(pooled: bool, per_state: bool = False) -> str:
     if pooled:
         se = "sqrt(((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2) * (1.0 / n1 + 1.0 / n2))"
         dof = "CAST(n1 + n2 - 2 AS DOUBLE)"
@@ -363,16 +363,16 @@ def _t_statistics_sql(pooled: bool) -> str:
     return (
         "WITH r AS (" + DOWNTURN_PRICE_RATIO_SQL + "), pairs AS (" + _town_pairs_sql() + """),
 f AS (
-  SELECT r.price_ratio AS x, p.state IS NOT NULL AS town
+  SELECT r.state, r.price_ratio AS x, p.state IS NOT NULL AS town
   FROM r LEFT JOIN pairs p ON p.state = r.state AND p.region_name = r.region_name
-  WHERE r.price_ratio IS NOT NULL
+  WHERE r.price_ratio IS NOT NULL""" + (" AND r.state IS NOT NULL" if per_state else "") + """
 ), g AS (
-  SELECT count(*) FILTER (WHERE town) AS n1, count(*) FILTER (WHERE NOT town) AS n2,
+  SELECT """ + ("state, " if per_state else "") + """count(*) FILTER (WHERE town) AS n1, count(*) FILTER (WHERE NOT town) AS n2,
          avg(x) FILTER (WHERE town) AS m1, avg(x) FILTER (WHERE NOT town) AS m2,
          var_samp(x) FILTER (WHERE town) AS v1, var_samp(x) FILTER (WHERE NOT town) AS v2
-  FROM f
+  FROM f""" + (" GROUP BY state" if per_state else "") + """
 )
-SELECT n1 AS n_towns, n2 AS n_others, m1 AS mean_towns, m2 AS mean_others,
+SELECT """ + ("state, " if per_state else "") + """n1 AS n_towns, n2 AS n_others, m1 AS mean_towns, m2 AS mean_others,
        CASE WHEN n1 >= 2 AND n2 >= 2 THEN (m1 - m2) / """ + se + """ END AS t_stat,
        CASE WHEN n1 >= 2 AND n2 >= 2 THEN """ + dof + """ END AS dof
 FROM g"""
@@ -382,3 +382,4 @@ FROM g"""
 # Reference SQL (DuckDB) for the test statistics (not the p-value, which needs the t distribution).
 PRICE_RATIO_POOLED_T_SQL = _t_statistics_sql(True)
 PRICE_RATIO_WELCH_T_SQL = _t_statistics_sql(False)
+PRICE_RATIO_STATE_T_SQL = _t_statistics_sql(True, per_state=True)
