@@ -30,9 +30,3 @@ def sf0001(data_dir):
 @pytest.fixture(scope="session")
 def odd_dir(data_dir):
     return os.path.join(data_dir, "odd")
-
-
-def duck_views(con, root, names):
-    for n in names:
-        con.sql(f"CREATE OR REPLACE VIEW {n} AS SELECT * FROM read_parquet('{root}/{n}.parquet')")
-    return con

@@ -1,7 +1,7 @@
 import duckdb
 import pytest
 
-from conftest import duck_views
+from duck_tables import duck_views
 from tidewater.plans import crosstab, feeds, fruit, gdp, housing, panel, towns
 
 CASES = [

@@ -1,7 +1,7 @@
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import duck_views
+from duck_tables import duck_views
 from tidewater.operators.sequence import downturn_summary, forward_fill, with_downturn_labels
 from tidewater.plans import gdp
 
