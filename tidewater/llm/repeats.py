@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import Block, blocks, mix, prefix_hash, range_hash, window_starts
@@ -160,7 +160,7 @@ def repeated_spans(
 ) -> DataFrame:
     """Spans of items covered by repeated windows, one row per text that has any.
 
-    ``docs`` has doc_id, text_key and text.  ``pack`` turns the windows starting at items [a, b) into
+    ``docs`` has doc_id and text.  ``pack`` turns the windows starting at items [a, b) into
     the bytes that travel (given the block, its window hashes, a and b); ``unpack`` turns a buffer of
     joined bodies back into one hash per window.  ``exchange`` brings rows with equal anchors together
     and sorts them.  Returns doc_id, text_key and ``spans``, an array of (start, stop) counted in items
@@ -222,7 +222,8 @@ def repeated_spans(
                 spans = spans.append_column("start", pa.array(where[a], pa.int32())).append_column("stop", pa.array(where[b - 1] + windows.length, pa.int32()))
                 yield from spans.to_batches()
 
-    runs = docs.select("doc_id", "text_key", "text").mapInArrow(candidates, "doc_id long, text_key long, anchor long, start int, stop int, body binary")
+    keyed = docs.select(F.col("doc_id").cast("long"), text_key(docs["text"]).alias("text_key"), "text")
+    runs = keyed.mapInArrow(candidates, "doc_id long, text_key long, anchor long, start int, stop int, body binary")
     spans = exchange(runs).mapInArrow(compare, "doc_id long, text_key long, start int, stop int")
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
@@ -247,4 +248,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 10_000
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Put each text's spans beside it; the spans are the built side, so texts need no sort."""
     spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans").hint("shuffle_hash")
-    return docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (docs["text_key"] == F.col("_key")), "left").drop("_id", "_key")
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key"))
+    return docs.drop("spans").join(spans, same, "left").drop("_id", "_key")
+
+
+def text_key(text: Column) -> Column:
+    """A fingerprint that tells texts apart whose ids are equal or missing; null is an empty text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))

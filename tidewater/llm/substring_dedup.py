@@ -32,9 +32,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     n_words, n_removed and ``kept_text``, the kept words joined by one space.  A null or empty text has
     no words.  Copies of a row count as separate places, so each loses all windows.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     spans = repeated_spans(
-        keyed,
+        texts,
         Windows(window, min(ANCHOR_WORDS, window), _word_items),
         pack=lambda block, hashes, a, b: hashes.tobytes(),
         unpack=lambda bodies: np.frombuffer(b"".join(x.as_buffer() for x in bodies), np.uint64),
@@ -64,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                     ["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    return with_spans(keyed, spans).select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return with_spans(texts, spans).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:

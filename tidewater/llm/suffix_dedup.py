@@ -26,12 +26,12 @@ ANCHOR_BYTES = 64
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
     """Each document without the bytes covered by a ``length``-byte string that also starts elsewhere.
 
-    Takes ``doc_id`` and ``text`` (judged as UTF-8; null is empty) and ignores other columns.  Returns
-    one row per input row: doc_id, text_key, text, ``removed`` (sorted, separate byte ranges; null if
-    none) and ``kept``, the remaining bytes.  Cuts can fall inside a multi-byte character, so
-    ``kept`` is binary.  Copies of a row count as separate places.
+    Needs ``doc_id`` and ``text`` (judged as UTF-8; null is empty).  Returns every input row with
+    ``removed`` (sorted, separate byte ranges; null if none) and ``kept``, the remaining bytes.  Cuts can
+    fall inside a multi-byte character, so ``kept`` is binary.  Copies of a row count as separate places.
+    Columns that are already called removed, kept or spans are replaced or left out.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    docs = docs.drop("removed", "kept", "spans")
 
     def unpack(bodies):
         sizes = np.array([len(x.as_buffer()) for x in bodies])
@@ -46,7 +46,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> Data
         return range_hash(prefix_hash(byte_values(data)), at, at + length)
 
     spans = repeated_spans(
-        keyed,
+        docs,
         Windows(length, min(ANCHOR_BYTES, length), lambda block: (byte_values(block.data), block.offsets)),
         pack=lambda block, hashes, a, b: block.data[a : b - 1 + length].tobytes(),
         unpack=unpack,
@@ -70,22 +70,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> Data
                     kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
                     removed.append([{"start": a, "stop": b} for a, b in merged] or None)
                 rows = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["text_key"], rows["text"], pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), pa.array(kept, pa.binary())],
-                    ["doc_id", "text_key", "text", "removed", "kept"],
-                )
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in columns), pa.array(removed, ranges), pa.array(kept, pa.binary())], [*columns, "removed", "kept"])
 
-    cut_schema = "doc_id long, text_key long, text string, removed array<struct<start:int,stop:int>>, kept binary"
-    return with_spans(keyed, spans).select("doc_id", "text_key", "text", "spans").mapInArrow(cut, cut_schema)
+    columns, ranges = docs.columns, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    schema = docs.select("*", F.lit(None).cast("array<struct<start:int,stop:int>>").alias("removed"), F.lit(None).cast("binary").alias("kept")).schema
+    return with_spans(docs, spans).mapInArrow(cut, schema)
+
+
+def cut_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
+    """``docs`` with repeated strings cut from their texts; characters that a cut splits go as a whole."""
+    def decode(batches):
+        for batch in batches:
+            texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in zip(batch["text"].is_valid().to_pylist(), batch["kept"].to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    cut = remove_repeated_strings(docs, length)
+    return cut.mapInArrow(decode, cut.schema).select(*docs.columns)
 
 
 def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
     """What removing repeated byte strings does to every document, with the SHA-256 of what is left."""
-    cut = remove_repeated_strings(read_table(spark, root, "documents"))
+    cut = remove_repeated_strings(read_table(spark, root, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
     return cut.select(
         "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        size.cast("long").alias("n_bytes"),
+        (size - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
