@@ -125,48 +125,40 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     texts = docs.select("doc_id", "text")
 
     def keys_of(batch):
-        found, held = [], 0
         for hashes in shingle_sets(batch["text"], length):
-            found.append(segment_keys(hashes, percent, edges))
-            held += len(found[-1])
-            if held > 500_000:
-                yield np.concatenate(found)
-                found, held = [], 0
-        if found:
-            yield np.concatenate(found)
+            yield segment_keys(hashes, percent, edges)
 
     sketch = build_sketch(texts.select("text"), keys_of)
 
     def describe(batches):
         for batch in batches:
             for part in (batch.slice(a, 1_000) for a in range(0, len(batch), 1_000)):
-                size, low, high, keys, sets = [], [], [], [], []
+                size, low, high, keys = [], [], [], []
                 for hashes in shingle_sets(part["text"], length):
                     size.append(len(hashes))
                     spread = mix(hashes)
                     low.append(int(spread.sum().view(np.int64)) if len(hashes) else 0)
                     high.append(int(mix(spread ^ _SEGMENT).sum().view(np.int64)) if len(hashes) else 0)
                     own = segment_keys(hashes, percent, edges)
-                    own = own[maybe_repeated(sketch.value, own)]
-                    keys.append(own.view(np.int64))
-                    sets.append(hashes.tobytes() if len(own) else None)
+                    keys.append(own[maybe_repeated(sketch.value, own)].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(np.searchsorted(edges, size, "right"), pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                    ["row", "doc_id", "text_key", "n_shingles", "band", "low", "high", "keys", "shingles"],
+                    [part["row"], part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(np.searchsorted(edges, size, "right"), pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["row", "doc_id", "text_key", "n_shingles", "band", "low", "high", "keys"],
                 )
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_key(texts["text"]).alias("text_key"), "text")
-    sets = numbered.mapInArrow(describe, "row long, doc_id long, text_key long, n_shingles long, band int, low long, high long, keys array<long>, shingles binary").checkpoint()
+    sets = numbered.mapInArrow(describe, "row long, doc_id long, text_key long, n_shingles long, band int, low long, high long, keys array<long>").checkpoint()
 
     same = sets.where("n_shingles > 0").groupBy("low", "high").agg(F.min("row").alias("root"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = sets.where("n_shingles > 0").select("row", "low", "high").join(same, ["low", "high"]).where("row <> root").select(F.col("row").alias("a"), F.col("root").alias("b"))
     copies = copies.checkpoint()
-    single = sets.where("shingles is not null").join(copies.select(F.col("a").alias("row")), "row", "left_anti")
+    single = sets.where("size(keys) > 0").join(copies.select(F.col("a").alias("row")), "row", "left_anti")
 
     keyed = single.select("row", F.explode("keys").alias("key"))
     centre = keyed.groupBy("key").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("last > b").drop("last")
     clusters = connected_components(keyed.join(centre, "key").select(F.col("row").alias("a"), "b"))
-    links = _compare(single.select("row", "band", "shingles").join(clusters.withColumnRenamed("node", "row"), "row"), percent)
+    members = single.select("row", "doc_id", "text_key", "band").join(clusters.withColumnRenamed("node", "row"), "row")
+    links = _compare(texts, _tiles(members), length, percent)
 
     groups = connected_components(links.union(copies))
     placed = sets.select("row", "doc_id", "text_key", "n_shingles").join(groups.withColumnRenamed("node", "row"), "row", "left")
@@ -177,8 +169,8 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     return placed.select("row", "doc_id", "text_key", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"), first)
 
 
-def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Links within clusters (rows with equal ``root``), tile against tile."""
+def _tiles(members: DataFrame) -> DataFrame:
+    """For each document of a cluster (rows with equal ``root``), the tiles or pairs of tiles that it is compared in."""
     sizes = members.groupBy("root", "band").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / TILE).cast("int")
     per_root = sizes.groupBy("root").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("band", parts.alias("parts")))).alias("parts"))
@@ -190,7 +182,25 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
             transform(sequence(0, parts[band] - 1), x -> {pair('band', 'least(x, part)', 'band', 'greatest(x, part)')}),
             if(parts[band + 1] is null, array(), transform(sequence(0, parts[band + 1] - 1), x -> {pair('band', 'part', 'band + 1', 'x')})),
             if(parts[band - 1] is null, array(), transform(sequence(0, parts[band - 1] - 1), x -> {pair('band - 1', 'x', 'band', 'part')}))))""")
-    tiled = members.select("row", "shingles", "root", F.explode(tiles).alias("tile")).withColumn("tile", F.xxhash64("root", "tile")).drop("root")
+    tiled = members.select("row", "doc_id", "text_key", "root", F.explode(tiles).alias("tile"))
+    return tiled.select("row", "doc_id", "text_key", F.xxhash64("root", "tile").alias("tile")).checkpoint()
+
+
+def _compare(texts: DataFrame, tiled: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links within tiles.  Shingle sets are made anew, for members only, so that they are never kept for all texts."""
+    twice = lambda batch: [np.repeat(batch["text_key"].to_numpy().view(np.uint64), 2)]
+    wanted = build_sketch(tiled.select("text_key").distinct(), twice)  # keys marked twice pass the sketch
+
+    def sets_of(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_repeated(wanted.value, batch["text_key"].to_numpy().view(np.uint64))))
+            for part in (batch.slice(a, 1_000) for a in range(0, len(batch), 1_000)):
+                found = [x.tobytes() for x in shingle_sets(part["text"], length)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(found, pa.binary())], ["_id", "_key", "shingles"])
+
+    keyed = texts.select(F.col("doc_id").cast("long"), text_key(texts["text"]).alias("text_key"), "text")
+    sets = keyed.mapInArrow(sets_of, "_id long, _key long, shingles binary").dropDuplicates(["_id", "_key"])
+    tiled = sets.join(tiled, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))).select("row", "shingles", "tile")
 
     def compare(batches):
         for table in whole_groups(batches, "tile", rows=1_000):

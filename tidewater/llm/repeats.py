@@ -31,7 +31,9 @@ from tidewater.llm.text import Block, blocks, mix, prefix_hash, range_hash, wind
 
 #: Cells of the sketch, in two halves with a hash function each.  One bit a cell, so 16 MB, at any corpus size.
 SKETCH_CELLS = 1 << 27
-SHARD_CELLS = 1 << 20
+SHARD_CELLS = 1 << 16
+#: Keys that a task marks at a time; the more, the fewer and longer the rows it sends.
+KEYS_TOGETHER = 500_000
 
 
 def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,23 +44,31 @@ def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
     """Merge the partitions' sketches of the 64-bit keys that ``keys_of`` yields into bits "counted twice or more"."""
 
+    def marked(keys):
+        cells = np.sort(np.concatenate(_cells(keys)))
+        shards = cells // np.uint64(SHARD_CELLS)
+        cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
+        within = (cells % np.uint64(SHARD_CELLS)).astype(np.uint16)
+        parts = [within[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(cells)))]
+        return pa.RecordBatch.from_arrays([pa.array(shards[cuts].astype(np.int32)), pa.array(parts, pa.binary())], ["shard", "cells"])
+
     def mark(batches):
+        waiting, held = [], 0
         for batch in batches:
             for keys in keys_of(batch):
-                cells = np.sort(np.concatenate(_cells(keys)))
-                shards = cells >> np.uint64(20)
-                cuts = np.flatnonzero(np.diff(shards, prepend=np.uint64(1 << 40), append=np.uint64(1 << 40)))
-                within = (cells & np.uint64(SHARD_CELLS - 1)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shards[cuts[:-1]].astype(np.int32)), pa.array([within[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["shard", "cells"],
-                )
+                waiting.append(keys)
+                held += len(keys)
+                if held >= KEYS_TOGETHER:
+                    yield marked(np.concatenate(waiting))
+                    waiting, held = [], 0
+        if held:
+            yield marked(np.concatenate(waiting))
 
     def merge(batches):
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             for shard, cells in zip(batch["shard"].to_pylist(), batch["cells"]):
-                cells = np.frombuffer(cells.as_buffer(), np.uint32)
+                cells = np.frombuffer(cells.as_buffer(), np.uint16)
                 once_twice = counts.setdefault(shard, np.zeros((2, SHARD_CELLS), bool))
                 again = cells[1:][cells[1:] == cells[:-1]]
                 once_twice[1, cells[once_twice[0, cells]]] = True
@@ -67,8 +77,7 @@ def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
         for shard, once_twice in counts.items():
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(once_twice[1]).tobytes()], pa.binary())], ["shard", "cells"])
 
-    marked = frame.mapInArrow(mark, "shard int, cells binary")
-    merged = marked.repartition(SKETCH_CELLS // SHARD_CELLS // 4, "shard").mapInArrow(merge, "shard int, cells binary")
+    merged = frame.mapInArrow(mark, "shard int, cells binary").repartition(32, "shard").mapInArrow(merge, "shard int, cells binary")
     bits = np.zeros((SKETCH_CELLS // SHARD_CELLS, SHARD_CELLS // 8), np.uint8)
     for shard, cells in merged.toLocalIterator():
         bits[shard] = np.frombuffer(cells, np.uint8)
