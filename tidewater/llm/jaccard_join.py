@@ -5,7 +5,7 @@ sizes, each set is therefore cut into more segments (by hash) than there can be
 linked share a whole segment.  That finds every link without comparing all documents:
 
 1. Documents with equal sets become one.
-2. Documents that share a segment are put in the same cluster; a sketch drops segments that occur once.
+2. Documents that share a segment are put in the same cluster.
 3. Clusters are compared in tiles of a size band.  Bitmap signatures bound the overlap of two sets from
    above; only pairs that may reach the threshold have their sorted arrays intersected.  Pairs that are
    already connected need no comparison, so a tile returns fewer links than it has documents.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -124,12 +124,6 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     edges = band_edges(percent)
     texts = docs.select("doc_id", "text")
 
-    def keys_of(batch):
-        for hashes in shingle_sets(batch["text"], length):
-            yield segment_keys(hashes, percent, edges)
-
-    sketch = build_sketch(texts.select("text"), keys_of)
-
     def describe(batches):
         for batch in batches:
             for part in (batch.slice(a, 1_000) for a in range(0, len(batch), 1_000)):
@@ -139,8 +133,7 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
                     spread = mix(hashes)
                     low.append(int(spread.sum().view(np.int64)) if len(hashes) else 0)
                     high.append(int(mix(spread ^ _SEGMENT).sum().view(np.int64)) if len(hashes) else 0)
-                    own = segment_keys(hashes, percent, edges)
-                    keys.append(own[maybe_repeated(sketch.value, own)].view(np.int64))
+                    keys.append(segment_keys(hashes, percent, edges).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(np.searchsorted(edges, size, "right"), pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                     ["row", "doc_id", "text_key", "n_shingles", "band", "low", "high", "keys"],
@@ -155,8 +148,10 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     single = sets.where("size(keys) > 0").join(copies.select(F.col("a").alias("row")), "row", "left_anti")
 
     keyed = single.select("row", F.explode("keys").alias("key"))
-    centre = keyed.groupBy("key").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("last > b").drop("last")
-    clusters = connected_components(keyed.join(centre, "key").select(F.col("row").alias("a"), "b"))
+    # The first row of those with equal keys; reading along the order, no group is ever held.
+    centre = F.first("row").over(Window.partitionBy("key").orderBy("row"))
+    shared = keyed.select(F.col("row").alias("a"), centre.alias("b")).where("a <> b")
+    clusters = connected_components(shared)
     members = single.select("row", "doc_id", "text_key", "band").join(clusters.withColumnRenamed("node", "row"), "row")
     links = _compare(texts, _tiles(members), length, percent)
 
