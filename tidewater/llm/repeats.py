@@ -18,6 +18,7 @@ repeated or null ids cannot mix up two texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -41,6 +42,19 @@ def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys & half, ((keys >> np.uint64(34)) & half) + half + np.uint64(1)
 
 
+class Sketch:
+    """The merged bits; they travel compressed, since few are set in a small corpus."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits.tobytes(), 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
     """Merge the partitions' sketches of the 64-bit keys that ``keys_of`` yields into bits "counted twice or more"."""
 
@@ -81,14 +95,14 @@ def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
     bits = np.zeros((SKETCH_CELLS // SHARD_CELLS, SHARD_CELLS // 8), np.uint8)
     for shard, cells in merged.toLocalIterator():
         bits[shard] = np.frombuffer(cells, np.uint8)
-    return frame.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    return frame.sparkSession.sparkContext.broadcast(Sketch(bits.reshape(-1)))
 
 
-def maybe_repeated(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def maybe_repeated(sketch: Sketch, keys: np.ndarray) -> np.ndarray:
     """Which keys the sketch counts at least twice."""
     found = np.ones(len(keys), bool)
     for cells in _cells(keys):
-        found &= (bits[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        found &= (sketch.bits[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
     return found
 
 

@@ -84,7 +84,14 @@ def find_words(block: Block, separators: np.ndarray = WHITESPACE) -> Words:
     return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, block.offsets))
 
 
-_powers: dict[int, np.ndarray] = {}
+class _PowerTables(dict):
+    """Tables by base; each process makes its own, so they never travel with a function that Spark sends."""
+
+    def __reduce__(self):
+        return _PowerTables, ()
+
+
+_powers = _PowerTables()
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
