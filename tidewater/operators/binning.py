@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """1-based bin of x in [lo, hi] cut into ``bins`` equal parts; the maximum goes to the last bin
-    and a constant range puts everything in bin 1."""
+    and a constant range puts everything in bin 1.  The division can round to the wrong side of an
+    edge, so the bin is compared with its edges as they are reported."""
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((x - lo) / width).cast("int") + 1
+    near = F.floor(F.try_divide(x - lo, width)).cast("int") + 1
+    raw = near + F.when(x >= lo + near * width, 1).when(x < lo + (near - 1) * width, -1).otherwise(0)
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
 
 

@@ -51,7 +51,7 @@ def two_sample_t_test(
         se = F.sqrt(qa + qb)
         dof = F.try_divide((qa + qb) * (qa + qb), qa * qa / (na - 1) + qb * qb / (nb - 1))
     t = F.when(enough, F.try_divide(ma - mb, se))
-    out = stats.withColumn("t_stat", t).withColumn("dof", F.when(F.col("t_stat").isNotNull(), dof.cast("double")))
+    out = stats.withColumn("t_stat", t).withColumn("dof", F.when(enough, dof.cast("double")))
     out = out.withColumn("p_value", t_test_p_value(F.col("t_stat"), F.col("dof")))
     lower = F.when(ma < mb, F.lit(lower_labels[0])).when(ma > mb, F.lit(lower_labels[1]))
     return out.withColumn("lower_group", lower).drop("_va", "_vb")

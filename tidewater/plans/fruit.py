@@ -436,7 +436,7 @@ v AS (
 c AS (
   SELECT v.feature,
          CASE WHEN b.hi = b.lo THEN 1
-              ELSE least(greatest(CAST(floor((v.value - b.lo) / ((b.hi - b.lo) / 15.0)) AS INT) + 1, 1), 15) END AS bin,
+              ELSE 1 + len(list_filter(range(1, 15), lambda k: v.value >= b.lo + k * ((b.hi - b.lo) / 15.0))) END AS bin,
          count(*) AS n
   FROM v JOIN b USING (feature) GROUP BY 1, 2
 )
@@ -470,7 +470,7 @@ FRUIT_MINMAX_SCALED_SQL = (
 def _bin_sql(col: str, bins: int) -> str:
     lo, hi = f"{col}_lo", f"{col}_hi"
     return (
-        f"CASE WHEN {hi} = {lo} THEN 1 ELSE least(greatest(CAST(floor(({col} - {lo}) / (({hi} - {lo}) / {float(bins)})) AS INT) + 1, 1), {bins}) END"
+        f"CASE WHEN {hi} = {lo} THEN 1 ELSE 1 + len(list_filter(range(1, {bins}), lambda k: {col} >= {lo} + k * (({hi} - {lo}) / {float(bins)}))) END"
     )
 
 

@@ -242,7 +242,7 @@ b AS (SELECT state, min(value) AS lo, max(value) AS hi FROM v GROUP BY state),
 c AS (
   SELECT v.state,
          CASE WHEN b.hi = b.lo THEN 1
-              ELSE least(greatest(CAST(floor((v.value - b.lo) / ((b.hi - b.lo) / 10.0)) AS INT) + 1, 1), 10) END AS bin,
+              ELSE 1 + len(list_filter(range(1, 10), lambda k: v.value >= b.lo + k * ((b.hi - b.lo) / 10.0))) END AS bin,
          count(*) AS n
   FROM v JOIN b USING (state) GROUP BY 1, 2
 )
