@@ -58,8 +58,12 @@ def latest_records(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def district_gdp_downturns(spark: SparkSession, root: str) -> DataFrame:
-    """Each district's first downturn in quarterly GDP from its latest national-accounts document."""
-    recs = latest_records(spark, root, ACCOUNTS_FEED).where(F.col("quarter").isNotNull())
+    """Each district's first downturn in quarterly GDP from its latest national-accounts document.
+
+    A district whose latest document has no quarterly records has a row without a downturn.
+    """
+    latest = latest_documents(feed_docs(spark, root).where(F.col("feed") == ACCOUNTS_FEED))
+    recs = feed_records(latest, ACCOUNTS_FEED).where(F.col("quarter").isNotNull())
     series = recs.select(
         "area_code",
         "year",
@@ -67,7 +71,8 @@ def district_gdp_downturns(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.col("year").cast("string"), F.lit("q"), F.col("quarter").cast("string")).alias("label"),
         F.col("BrutoBinnenlandsProduct_2").alias("v"),
     )
-    return downturn_summary(series, "v", ["year", "quarter"], "label", keys=["area_code"]).select(
+    found = downturn_summary(series, "v", ["year", "quarter"], "label", keys=["area_code"])
+    return latest.select("area_code").distinct().join(found, "area_code", "left").select(
         "area_code", "start_quarter", "first_decline_quarter", "bottom_quarter", "end_quarter"
     )
 
@@ -140,7 +145,8 @@ FROM r JOIN latest ON r.doc_id = latest.doc_id WHERE r.quarter IS NOT NULL"""
 def _district_downturn_sql() -> str:
     from tidewater.plans.gdp import downturn_sql
 
-    return downturn_sql(_district_series_sql(), "area_code")
+    districts = "(SELECT DISTINCT area_code FROM feed_docs WHERE feed = 'national_accounts')"
+    return f"SELECT * FROM {districts} LEFT JOIN ({downturn_sql(_district_series_sql(), 'area_code')}) USING (area_code)"
 
 
 # Reference SQL (DuckDB) for the district GDP downturns.

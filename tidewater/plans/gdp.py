@@ -52,8 +52,13 @@ def sheet_downturns(quarters: DataFrame) -> DataFrame:
 
 
 def gdp_downturn_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Each sheet's first downturn start, first decline, bottom and end from 2000q1 on (the flagship)."""
-    return sheet_downturns(gdp_quarters(spark, root))
+    """Each sheet's first downturn start, first decline, bottom and end from 2000q1 on (the flagship).
+
+    A sheet without quarters from then on has a row without a downturn.
+    """
+    sheets = read_table(spark, root, "gdp_sheet_lines").groupBy("sheet_id").agg(F.min("area_code").alias("area_code"))
+    found = sheet_downturns(gdp_quarters(spark, root))
+    return sheets.join(found.drop("area_code"), "sheet_id", "left").select(*found.columns)
 
 
 # Reference SQL (DuckDB) for the flagship; tables are registered as views under their names.
@@ -85,13 +90,17 @@ WITH cells AS (
          (array_agg(w.quarter ORDER BY w.v, w.rn) FILTER (WHERE w.v IS NOT NULL AND w.rn BETWEEN s.srn AND e.ern))[1] AS bq
   FROM w JOIN s USING (sheet_id) JOIN e USING (sheet_id) GROUP BY w.sheet_id
 )
-SELECT w.sheet_id, any_value(w.area_code) AS area_code,
+, found AS (
+SELECT w.sheet_id,
        max(CASE WHEN w.rn = s.srn THEN w.quarter END) AS start_quarter,
        max(CASE WHEN w.rn = s.srn THEN w.nq END) AS first_decline_quarter,
        max(CASE WHEN e.ern IS NOT NULL THEN b.bq END) AS bottom_quarter,
        max(CASE WHEN w.rn = e.ern THEN w.quarter END) AS end_quarter
 FROM w JOIN s USING (sheet_id) JOIN e USING (sheet_id) JOIN b USING (sheet_id)
 GROUP BY w.sheet_id
+)
+SELECT sheet_id, area_code, start_quarter, first_decline_quarter, bottom_quarter, end_quarter
+FROM (SELECT sheet_id, min(area_code) AS area_code FROM gdp_sheet_lines GROUP BY sheet_id) LEFT JOIN found USING (sheet_id)
 """
 
 

@@ -153,8 +153,9 @@ def panel_pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.count(F.when(both, F.lit(1))).alias(f"n{i}"))
-        aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}"))
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+        aggs.append(F.count(x).alias(f"n{i}"))
+        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"r{i}"))
     wide = panel.agg(*aggs)
     rows = F.array(
         *[
@@ -186,11 +187,11 @@ def panel_kernel_density(spark: SparkSession, root: str, points: int = 100) -> D
     grid_x = F.col("lo") + F.col("p") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
     contrib = joined.select(
         "measure", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"), "x", "lo", "hi", "h"
-    ).select("measure", "p", F.exp(-F.pow((grid_x - F.col("x")) / F.col("h"), 2) / 2).alias("k"))
+    ).select("measure", "p", F.exp(-F.pow(F.try_divide(grid_x - F.col("x"), F.col("h")), 2) / 2).alias("k"))
     sums = contrib.groupBy("measure", "p").agg(F.sum("k").alias("s"))
     grid = params.select("measure", "n", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
     out = grid.join(sums, ["measure", "p"], "left")
-    density = F.col("s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    density = F.try_divide(F.col("s"), F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     ok = (F.col("n") >= 2) & (F.col("h") > 0)
     return out.select(
         "measure",

@@ -1,19 +1,21 @@
 """Reusable record snapshots of the latest feed documents.
 
-One snapshot table per feed holds the records of the latest document of every district.  A
-snapshot is reused on a later run unless a refresh is asked for.  Each build is written to a new
-version folder and only then published by writing a small pointer file, so a run stopped midway
-leaves the previous snapshot (or none) in place and never a partial one.
+One snapshot per feed holds the records of the latest document of every district, and a list of those
+documents.  A snapshot is reused on a later run unless a refresh is asked for.  Each build is written to
+a new version folder and only then published by a line in the feed's list of versions, so a run stopped
+midway leaves the previous snapshot (or none) in place and never a partial one.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import work_dir
+from tidewater.session import source_path
 from tidewater.sources.feeds import ACCOUNTS_FEED, POPULATION_FEED, feed_records, latest_documents
 from tidewater.sources.tables import read_table
 
@@ -21,50 +23,41 @@ FEEDS = (ACCOUNTS_FEED, POPULATION_FEED)
 
 
 def _pointer(spark: SparkSession, base: str, feed: str) -> str | None:
-    """The published version folder of a feed's snapshot, if any."""
+    """The version folder of a feed's snapshot that was published last, if any."""
     try:
-        rows = spark.read.json(f"{base}/{feed}/_current").collect()
-    except Exception:  # no pointer yet: nothing published
+        published = spark.read.schema("version string, at long").json(f"{base}/{feed}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0]["version"] if rows else None
-
-
-def snapshot(spark: SparkSession, base: str, feed: str, build, refresh: bool = False) -> DataFrame:
-    """Read the published snapshot of ``feed`` or build, write and publish it."""
-    current = _pointer(spark, base, feed)
-    if current and not refresh:
-        return spark.read.parquet(current)
-    version = f"{base}/{feed}/v-{uuid.uuid4().hex[:12]}"
-    build().write.mode("errorifexists").parquet(version)
-    # Publishing is the last step: a one-line pointer replaces the old one.
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{base}/{feed}/_current")
-    return spark.read.parquet(version)
+    return published.agg(F.max_by("version", "at")).first()[0]
+
+
+def _versions(spark: SparkSession, root: str, base: str | None, refresh: bool) -> dict[str, str]:
+    """The version folder of each feed's snapshot, built where there is none or a refresh is asked for."""
+    base = base or source_path(spark, "feed_snapshots", root)
+    latest = latest_documents(read_table(spark, root, "feed_docs").select("doc_id", "feed", "area_code", "fetched_at", "body"))
+    size = F.size(F.from_json("body", "struct<value: array<string>>").getField("value"))
+    documents = latest.select("feed", "area_code", "doc_id", "fetched_at", F.greatest(size, F.lit(0)).cast("bigint").alias("n_records"))
+    versions = {}
+    for feed in FEEDS:
+        version = None if refresh else _pointer(spark, base, feed)
+        if not version:
+            version = f"{base}/{feed}/v-{uuid.uuid4().hex[:12]}"
+            feed_records(latest, feed).write.parquet(f"{version}/records")
+            documents.where(F.col("feed") == feed).write.parquet(f"{version}/documents")
+            # Publishing is the last step.
+            line = spark.createDataFrame([(version, time.time_ns())], "version string, at long")
+            line.coalesce(1).write.mode("append").json(f"{base}/{feed}/published")
+        versions[feed] = version
+    return versions
 
 
 def feed_snapshots(spark: SparkSession, root: str, base: str | None = None, refresh: bool = False) -> dict[str, DataFrame]:
     """The record snapshot of each feed (built on first use, reused afterwards)."""
-    base = base or f"{work_dir(spark)}/feed_snapshots"
-    docs = read_table(spark, root, "feed_docs").select("doc_id", "feed", "area_code", "fetched_at", "body")
-    latest = latest_documents(docs)
-    return {feed: snapshot(spark, base, feed, lambda f=feed: feed_records(latest, f), refresh) for feed in FEEDS}
+    return {feed: spark.read.parquet(f"{v}/records") for feed, v in _versions(spark, root, base, refresh).items()}
 
 
-def feed_snapshot_refresh(spark: SparkSession, root: str, refresh: bool = True, base: str | None = None) -> DataFrame:
+def feed_snapshot_refresh(spark: SparkSession, root: str, refresh: bool = False, base: str | None = None) -> DataFrame:
     """Land the latest feed documents as record snapshots; report which document each snapshot holds."""
-    snaps = feed_snapshots(spark, root, base, refresh)
-    docs = read_table(spark, root, "feed_docs").select("doc_id", "feed", "area_code", "fetched_at", "body")
-    latest = latest_documents(docs).select(
-        "feed",
-        "area_code",
-        "doc_id",
-        "fetched_at",
-        F.coalesce(F.size(F.from_json("body", "struct<value: array<string>>").getField("value")), F.lit(0)).cast("bigint").alias("n_records"),
-    )
-    held = None
-    for feed, snap in snaps.items():
-        ids = snap.select("doc_id").distinct().withColumn("feed", F.lit(feed))
-        held = ids if held is None else held.unionByName(ids)
-    # Report the documents the snapshots hold (an empty document has no records but is still latest).
-    return latest.join(held, on=["feed", "doc_id"], how="left_semi").unionByName(
-        latest.where(F.col("n_records") == 0)
-    ).select("feed", "area_code", "doc_id", "fetched_at", "n_records")
+    return spark.read.parquet(*(f"{v}/documents" for v in _versions(spark, root, base, refresh).values()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,6 +57,11 @@ def work_dir(spark: SparkSession) -> str:
     return base
 
 
+def source_path(spark: SparkSession, name: str, root: str) -> str:
+    """The path under the shared work folder that every run over the tables below ``root`` uses for ``name``."""
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

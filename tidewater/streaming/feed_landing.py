@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tidewater.session import fresh_path
+from tidewater.session import source_path
 
 # Only the size of the record array is needed: records are kept as raw JSON strings.
 ENVELOPE = StructType([StructField("value", ArrayType(StringType()))])
@@ -37,20 +37,14 @@ def land_feed_stream(
     source: str,
     target: str,
     checkpoint: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ):
     """Run the landing query over everything available in ``source`` and stop (restartable).
 
-    ``source`` is a folder of feed document Parquet files (``file_pattern`` keeps matching file
-    names only); ``target`` receives the landed rows as Parquet through the exactly-once file
+    ``source`` is a folder of feed document Parquet files or a pattern of paths; ``target`` receives the landed rows as Parquet through the exactly-once file
     sink; ``checkpoint`` holds offsets, the sink log and the de-duplication state.
     """
-    reader = spark.readStream
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    schema = (spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read).parquet(source).schema
-    reader = reader.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
@@ -68,8 +62,12 @@ def land_feed_stream(
 
 
 def feed_docs_stream_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land the feed documents of ``root`` as a stream, once each, and return the landed table."""
-    base = fresh_path(spark, "feed_landing")
+    """Land the feed documents of ``root`` as a stream, once each, and return the landed table.
+
+    Every call for the same ``root`` goes on from where the last one stopped.
+    """
+    base = source_path(spark, "feed_landing", root)
     target, checkpoint = f"{base}/documents", f"{base}/checkpoint"
-    land_feed_stream(spark, root, target, checkpoint, file_pattern="feed_docs.parquet")
+    # As a pattern, the path may be one file or a folder of part files.
+    land_feed_stream(spark, f"{root}/feed_docs.parque[t]", target, checkpoint)
     return spark.read.parquet(target)
