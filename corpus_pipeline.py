@@ -17,6 +17,9 @@ from tidewater.llm.suffix_dedup import cut_repeated_strings
 from tidewater.session import fresh_path
 from tidewater.sources.tables import read_table
 
+#: A repeated passage of more than 50 words is cut; in ordinary text 51 words have more bytes than this.
+PASSAGE_BYTES = 200
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the line classifier takes for good."""
@@ -29,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the long strings that the corpus repeats; n_chars is the new length."""
-    return cut_repeated_strings(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, without the passages of over 50 words that the corpus repeats; n_chars is the new length."""
+    return cut_repeated_strings(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import repeated_strings
 from tidewater.llm.substring_dedup import remove_repeated_passages, repeated_passage_report
 from tidewater.llm.suffix_dedup import remove_repeated_strings, repeated_string_report
 
@@ -75,3 +76,15 @@ def test_reports_on_landed_documents(spark, sf0001):
     assert set(map(tuple, repeated_passage_report(spark, sf0001).collect())) == want
     got = {(r.doc_id, r.n_spans, r.kept_sha256) for r in repeated_string_report(spark, sf0001).collect()}
     assert got == {(d, n, sha(kept)) for d, n, kept in strings(texts, 400)}
+
+
+def test_pipeline_cuts_a_repeated_passage_of_51_words(spark):
+    rng = np.random.default_rng(8)
+    say = lambda n: " ".join(rng.choice(["harbour", "the", "of", "gulls", "at", "slack", "water"], n))
+    passage = say(51)
+    assert len(passage) < 400
+    own = [say(70), say(70)]
+    docs = spark.createDataFrame([(i, f"{x} | {passage} | {x[::-1]}", 0) for i, x in enumerate(own)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r for r in repeated_strings(spark, docs, "").collect()}
+    assert all(passage[:60] not in r.text and r.n_chars == len(r.text) for r in got.values())
+    assert all(got[i].text.startswith(x) and got[i].text.endswith(x[::-1]) for i, x in enumerate(own))
