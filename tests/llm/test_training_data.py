@@ -96,6 +96,13 @@ def test_model_beats_frequencies_on_held_out_texts(spark):
     assert unseen.base_score == pytest.approx(np.log10((counts[None] + 1) / (n + len(counts) + 1)) - np.log10(n + len(counts) + 1))
 
 
+def test_model_learns_from_every_short_text(spark):
+    turns, noise = "ebb flood " * 25, lambda: " ".join(RNG.choice(["ebb", "flood"], 50))
+    frame = spark.createDataFrame([(i, turns if i % 16 else noise()) for i in range(4000)], "doc_id long, text string").coalesce(1)
+    row = score_texts(frame.where("doc_id = 1"), frame).first()
+    assert row.score > 0.6 * row.base_score
+
+
 def test_quality_is_learned_from_other_documents(spark):
     good = lambda: "\n".join(SAY(12).capitalize() + "." for _ in range(4))
     bad = lambda: "\n".join(SAY(6).upper().replace(" ", "!! ") for _ in range(4))

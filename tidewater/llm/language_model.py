@@ -23,17 +23,14 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import Block, blocks, find_words, mix, word_hashes
 from tidewater.sources.tables import read_table
 
-#: Tokens that the network tells apart; it puts all others in one class.
+#: Tokens that the network tells apart at least; in a large corpus it is the square root of all its tokens.
 VOCABULARY = 1024
-#: Tokens whose counts every task has at hand, some 4 MB; rarer ones are looked up by a join.
+#: Tokens whose counts every task has at hand at least, some 4 MB; rarer ones are looked up by a join.
 LISTED = 1 << 18
-CLASSES = 32
 STATE = 8
 #: Steps between which training cuts the gradient; scoring has no such cut.
 WINDOW = 16
 LANES = 1024
-#: Training reads every ``STRIDE``-th stretch of ``STRETCH`` tokens, dealt over all texts; counts and scores use all.
-STRETCH, STRIDE = 64, 16
 #: Tokens that a task runs through the network at a time.
 TOGETHER = 2_000_000
 ROUNDS = 2
@@ -75,15 +72,6 @@ def token_groups(texts: pa.Array, ids: Callable[[np.ndarray], tuple]) -> Iterato
         yield start, np.concatenate(bounds), *(np.concatenate(x) for x in zip(*parts))
 
 
-def stretches(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches of texts that training reads, as texts of their own."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    number = (np.arange(len(ids)) - first[text]) // STRETCH
-    at = np.flatnonzero((number + text) % STRIDE == 0)
-    new = np.append(True, (np.diff(at) != 1) | (np.diff(text[at]) != 0))[: len(at)]
-    return ids[at], np.append(np.flatnonzero(new), len(at))
-
-
 class Network:
     """A gated recurrent unit with a class-factored softmax, as NumPy arrays in ``weights``."""
 
@@ -138,15 +126,15 @@ class Network:
                 back[rows] -= inner @ w["word"][:, a:b].T
         return out, back
 
-    def back(self, d: np.ndarray, seen: tuple, gradient: dict) -> np.ndarray:
-        """Carry the gradient ``d`` of a step's result back to the state before it."""
+    def back(self, d: np.ndarray, seen: tuple, gradient: dict, inputs: list) -> np.ndarray:
+        """Carry the gradient ``d`` of a step's result back to the state before it; that of the tokens read goes to ``inputs``."""
         w, (token, h, keep, reset, new) = self.weights, seen
         d_new = d * (1 - keep) * (1 - new * new)
         d_reset = (d_new @ w["new"].T)
         d_gates = np.concatenate([d * (h - new) * keep * (1 - keep), d_reset * h * reset * (1 - reset)], axis=1)
         gradient["new"] += (reset * h).T @ d_new
         gradient["gates"] += h.T @ d_gates
-        np.add.at(gradient["in"], token, np.concatenate([d_gates, d_new], axis=1))
+        inputs.append((token, np.concatenate([d_gates, d_new], axis=1)))
         return d * keep + d_reset * reset + d_gates @ w["gates"].T
 
 
@@ -191,7 +179,11 @@ def log_likelihood(net: Network, ids: np.ndarray, first: np.ndarray) -> np.ndarr
 
 
 def train_on(net: Network, ids: np.ndarray, first: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> None:
-    """One pass of truncated backpropagation over some texts; ``squares`` keeps each weight's step size."""
+    """One pass of truncated backpropagation over some texts; ``squares`` keeps each weight's step size.
+
+    Every token is read and predicted once, from the state that all earlier tokens of its text left.  Steps
+    shrink with the number of lanes still running, so the ends of long texts weigh no more than other text.
+    """
     place, lane = _lanes(ids, first)
     begins = np.zeros(len(ids), bool)
     begins[first[:-1]] = True
@@ -210,15 +202,22 @@ def train_on(net: Network, ids: np.ndarray, first: np.ndarray, rate: float, squa
             total += n
         _, back = net.predict(np.concatenate([x[0] for x in losses]), np.concatenate([x[1] for x in losses]), gradient)
         cuts = np.append(0, np.cumsum([len(x[0]) for x in losses]))
-        d = np.zeros((0, net.state), np.float32)
+        d, inputs = np.zeros((0, net.state), np.float32), []
         for i in range(len(seen) - 1, -1, -1):
             step, fresh = seen[i]
             d = np.concatenate([d, np.zeros((len(fresh) - len(d), net.state), np.float32)])
-            d = (net.back(d, step, gradient) + back[cuts[i] : cuts[i + 1]]) * ~fresh[:, None]
+            d = (net.back(d, step, gradient, inputs) + back[cuts[i] : cuts[i + 1]]) * ~fresh[:, None]
+        read = np.concatenate([x[0] for x in inputs])
+        order = np.argsort(read)
+        read = read[order]
+        cuts = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
+        gradient["in"][read[cuts]] = np.add.reduceat(np.concatenate([x[1] for x in inputs])[order], cuts)
+        pace = rate * total / (len(sizes) * WINDOW)
         for k, g in gradient.items():
             g /= total
-            squares[k] = 0.95 * squares[k] + 0.05 * g * g
-            net.weights[k] += rate * g / (np.sqrt(squares[k]) + 1e-5)
+            squares[k] *= 0.95
+            squares[k] += 0.05 * g * g
+            net.weights[k] += pace * g / (np.sqrt(squares[k]) + 1e-5)
 
 
 def _packed(weights: dict[str, np.ndarray]) -> bytes:
@@ -230,7 +229,8 @@ def _packed(weights: dict[str, np.ndarray]) -> bytes:
 class Vocabulary:
     """The model's tokens, most frequent first, in classes of about equal weight; everything else is rare."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, rare: int, classes: int = CLASSES):
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, rare: int):
+        classes = max(32, int(len(tokens) ** 0.5))
         share = np.cumsum(counts) / max(1, counts.sum())
         group = np.minimum((share - counts / max(1, counts.sum()) / 2) * classes, classes - 1).astype(int)
         self.sizes = np.append(np.unique(group, return_counts=True)[1], 1)
@@ -265,7 +265,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Netw
             squares, tokens = {k: np.zeros_like(v) for k, v in own.weights.items()}, 0
             for batch in batches:
                 for _, first, ids in token_groups(batch["text"], lambda found: (words.ids(found),)):
-                    train_on(own, *stretches(ids, first), rate, squares)
+                    train_on(own, ids, first, rate, squares)
                     tokens += len(ids)
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([_packed(own.weights)], pa.binary())], ["tokens", "weights"])
@@ -288,7 +288,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Netw
     return net
 
 
-def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = VOCABULARY, listed: int = LISTED) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int | None = None, listed: int = LISTED) -> DataFrame:
     """Log10 probabilities of every text, by the trained model and by plain token frequencies.
 
     ``docs`` has doc_id and text, ``training`` text; other columns are ignored.  Words are runs of
@@ -299,7 +299,8 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = VOC
     """
     counts = count_tokens(training).checkpoint()
     n, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "token").limit(listed).toArrow()
+    vocabulary_size = vocabulary_size or max(VOCABULARY, int(n**0.5))
+    top = counts.orderBy(F.desc("count"), "token").limit(max(listed, vocabulary_size)).toArrow()
     tokens, frequent = top["token"].to_numpy().view(np.uint64), top["count"].to_numpy()
     modelled = min(vocabulary_size, len(top))
     rare = n - int(frequent[:modelled].sum())
