@@ -144,6 +144,22 @@ def test_licences(spark):
     assert sorted(((r.doc_id, r.licence, round(r.dice, 2)) for r in got), key=repr) == [(1, "MIT", 1.0), (None, "CC-BY-4.0", 1.0)]
 
 
+def test_licences_within_lines_and_by_version(spark):
+    shared = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clause = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from this\nsoftware without specific prior written permission."
+    # The copyright line is made up for this test.
+    rows = [
+        (1, "Copyright 2020 Example Inc. Released under the MIT License."),
+        (2, f"{shared}\n\n{clause}"),
+        (3, shared),
+        (4, "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+        (5, "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991"),
+        (6, "The code is released under the MIT License. The text is licensed under CC BY 4.0."),
+    ]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == {(1, "MIT"), (2, "BSD-3-Clause"), (3, "BSD-2-Clause"), (4, "LGPL-2.1"), (5, "GPL-2.0"), (6, "MIT"), (6, "CC-BY-4.0")}
+
+
 def test_mixture_keeps_all_and_meets_weights(docs):
     mixed = mix_sources(docs, repeat_limit=3).toPandas()
     assert set(mixed.text.fillna("")) == {r.text or "" for r in docs.collect()}
