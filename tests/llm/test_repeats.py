@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import repeated_strings
-from tidewater.llm.substring_dedup import remove_repeated_passages, repeated_passage_report
+from tidewater.llm import repeats
+from tidewater.llm.substring_dedup import _word_items, remove_repeated_passages, repeated_passage_report
 from tidewater.llm.suffix_dedup import remove_repeated_strings, repeated_string_report
 
 
@@ -61,6 +63,27 @@ def test_strings_match_direct_counting(frame):
     assert sorted(((r.doc_id, len(r.removed or ()), bytes(r.kept)) for r in got), key=repr) == sorted(strings(corpus(), 90), key=repr)
 
 
+def test_common_anchors_match_direct_counting(frame, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY_PLACES", 20)
+    test_passages_match_direct_counting(frame)
+    test_strings_match_direct_counting(frame)
+
+
+def test_common_anchors_are_dealt_to_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY_PLACES", 20, raising=False)
+    footer, largest = " ".join(f"footer{i}" for i in range(20)), []
+    docs = spark.createDataFrame([(i, " ".join(f"{i}w{j}" for j in range(20)) + f" {footer} end{i}" * 2) for i in range(400)], "doc_id long, text string")
+
+    def exchange(runs):
+        sizes = runs.groupBy("anchor").agg(F.sum(F.octet_length("body")).alias("n")).agg(F.max("n"), F.sum("n")).first()
+        largest.append(sizes[0] / sizes[1])
+        return runs.repartition("anchor").sortWithinPartitions("anchor")
+
+    unpack = lambda bodies: np.frombuffer(b"".join(x.as_buffer() for x in bodies), np.uint64)
+    repeats.repeated_spans(docs, repeats.Windows(30, 12, _word_items), lambda block, hashes, a, b: hashes.tobytes(), unpack, exchange)
+    assert 0 < largest[0] < 0.1
+
+
 def test_empty_table(frame):
     assert remove_repeated_passages(frame.limit(0)).count() == 0
     assert remove_repeated_strings(frame.limit(0)).count() == 0

@@ -10,7 +10,9 @@ neighbouring windows mostly share theirs, so there are far fewer anchors than wi
    texts are settled there, and one of the copies travels on, so a group of copies that holds a large
    share of all rows reaches a later task as one row per block.
 3. Runs with the same anchor meet in one task, which compares their windows exactly by 64-bit
-   fingerprints within the anchor's group.
+   fingerprints within the anchor's group.  The sketch also counts the places of very common anchors, such
+   as those in a footer of many texts.  Their windows are dealt to the more groups by fingerprint the more
+   places there are, so equal windows still meet and no group grows with the corpus.
 
 The result are spans of repeated items per text.  Texts are known by their id and fingerprint, so
 repeated or null ids cannot mix up two texts.
@@ -24,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,8 @@ SKETCH_CELLS = 1 << 27
 SHARD_CELLS = 1 << 16
 #: Keys that a task marks at a time; the more, the fewer and longer the rows it sends.
 KEYS_TOGETHER = 500_000
+#: Places from which on an anchor's windows are dealt to several tasks by their fingerprints.
+MANY_PLACES = 10_000
 
 
 def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,16 +48,27 @@ def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Sketch:
-    """The merged bits; they travel compressed, since few are set in a small corpus."""
+    """The merged bits, and the counts of the fullest cells; the bits travel compressed, since few are set in a small corpus."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, bits: np.ndarray, full: np.ndarray, counts: np.ndarray):
+        self.bits, self.full, self.counts = bits, full, counts
 
-    def __getstate__(self) -> bytes:
-        return zlib.compress(self.bits.tobytes(), 1)
+    def __getstate__(self) -> tuple:
+        return zlib.compress(self.bits.tobytes(), 1), self.full, self.counts
 
-    def __setstate__(self, packed: bytes) -> None:
-        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+    def __setstate__(self, packed: tuple) -> None:
+        bits, self.full, self.counts = packed
+        self.bits = np.frombuffer(zlib.decompress(bits), np.uint8)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """How often each key occurs at most, if that is very often; 0 for all others."""
+        if not len(self.full):
+            return np.zeros(len(keys), np.int64)
+        found = []
+        for cells in _cells(keys):
+            at = np.minimum(np.searchsorted(self.full, cells), len(self.full) - 1)
+            found.append(np.where(self.full[at] == cells, self.counts[at], 0))
+        return np.minimum(*found)
 
 
 def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
@@ -82,20 +98,21 @@ def build_sketch(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             for shard, cells in zip(batch["shard"].to_pylist(), batch["cells"]):
-                cells = np.frombuffer(cells.as_buffer(), np.uint16)
-                once_twice = counts.setdefault(shard, np.zeros((2, SHARD_CELLS), bool))
-                again = cells[1:][cells[1:] == cells[:-1]]
-                once_twice[1, cells[once_twice[0, cells]]] = True
-                once_twice[1, again] = True
-                once_twice[0, cells] = True
-        for shard, once_twice in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(once_twice[1]).tobytes()], pa.binary())], ["shard", "cells"])
-
-    merged = frame.mapInArrow(mark, "shard int, cells binary").repartition(32, "shard").mapInArrow(merge, "shard int, cells binary")
+                np.add.at(counts.setdefault(shard, np.zeros(SHARD_CELLS, np.int64)), np.frombuffer(cells.as_buffer(), np.uint16), 1)
+        for shard, n in counts.items():
+            full = np.flatnonzero(n >= MANY_PLACES)
+            parts = np.packbits(n > 1), full + shard * SHARD_CELLS, n[full]
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["shard", "cells", "full", "counts"])
+
+    merged = frame.mapInArrow(mark, "shard int, cells binary").repartition(32, "shard").mapInArrow(merge, "shard int, cells binary, full binary, counts binary")
     bits = np.zeros((SKETCH_CELLS // SHARD_CELLS, SHARD_CELLS // 8), np.uint8)
-    for shard, cells in merged.toLocalIterator():
+    common = [np.zeros((2, 0), np.int64)]
+    for shard, cells, full, counts in merged.toLocalIterator():
         bits[shard] = np.frombuffer(cells, np.uint8)
-    return frame.sparkSession.sparkContext.broadcast(Sketch(bits.reshape(-1)))
+        common.append(np.stack([np.frombuffer(full, np.int64), np.frombuffer(counts, np.int64)]))
+    full, counts = np.concatenate(common, axis=1)
+    order = np.argsort(full)
+    return frame.sparkSession.sparkContext.broadcast(Sketch(bits.reshape(-1), full[order].astype(np.uint64), counts[order]))
 
 
 def maybe_repeated(sketch: Sketch, keys: np.ndarray) -> np.ndarray:
@@ -167,11 +184,12 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, np.append(a[1:], len(breaks))
 
 
-_RUN = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("anchor", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("body", pa.binary())])
+_RUN = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("anchor", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("body", pa.binary()), ("places", pa.binary())])
 
 
-def _rows(ids, keys, anchors, starts, stops, bodies) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip((ids, keys, anchors, starts, stops, bodies), _RUN)], schema=_RUN)
+def _rows(ids, keys, anchors, starts, stops, bodies, places=None) -> pa.RecordBatch:
+    places = [None] * len(bodies) if places is None else places
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip((ids, keys, anchors, starts, stops, bodies, places), _RUN)], schema=_RUN)
 
 
 def repeated_spans(
@@ -220,6 +238,23 @@ def repeated_spans(
                 a, b = _runs(new)
                 ask = np.add.reduceat(original, a, dtype=np.int64) > 0
                 a, b = a[ask], b[ask]
+                places = sketch.value.places(anchor[a])
+                if places.any():
+                    # Of windows that are equal within the block, one asks for all.
+                    run = np.repeat(np.flatnonzero(places), (b - a)[places > 0])
+                    window = np.concatenate([np.arange(i, j) for i, j in zip(a[places > 0].tolist(), b[places > 0].tolist())])
+                    run, window = run[original[window]], window[original[window]]
+                    part = hashes[window] % (places[run] // (MANY_PLACES // 10) + 1).astype(np.uint64)
+                    order = np.lexsort((window, part, run))
+                    run, window, part = run[order], window[order], part[order]
+                    i, j = _runs(np.append(True, (np.diff(run) != 0) | (part[1:] != part[:-1])))
+                    d, start = doc[window[i]], at[a[run[i]]]
+                    offsets = (at[window] - at[a[run]]).astype(np.int32)
+                    yield _rows(
+                        rows.take(pa.array(d)), text_keys[block.first + d], mix(anchor[window[i]] + mix(part[i] + np.uint64(1))).view(np.int64), start - first[d], start - first[d],
+                        [hashes[window[x:y]].tobytes() for x, y in zip(i.tolist(), j.tolist())], [offsets[x:y].tobytes() for x, y in zip(i.tolist(), j.tolist())],
+                    )
+                    a, b = a[places == 0], b[places == 0]
                 if len(a):
                     d = doc[a]
                     bodies = [pack(block, hashes[i:j], s, s + j - i) for i, j, s in zip(a.tolist(), b.tolist(), at[a].tolist())]
@@ -233,20 +268,29 @@ def repeated_spans(
             table = table.filter(pa.array(asked))
             if not len(table):
                 continue
-            start, stop = table["start"].to_numpy(), table["stop"].to_numpy()
-            row = np.repeat(np.arange(len(table)), stop - start)
-            hashes = unpack(table["body"])
+            # Runs come first, then the windows of common anchors, which bring their fingerprints and places.
+            dealt = table["places"].is_valid()
+            runs, parts = table.filter(pc.invert(dealt)), table.filter(dealt)
+            table = pa.concat_tables([runs, parts])
+            start, n = table["start"].to_numpy(), (runs["stop"].to_numpy() - runs["start"].to_numpy()).astype(np.int64)
+            offsets = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            hashes = unpack(runs["body"]) if len(runs) else np.zeros(0, np.uint64)
+            if len(parts):
+                hashes = np.append(hashes, np.frombuffer(b"".join(x.as_buffer() for x in parts["body"]), np.uint64))
+                offsets = np.append(offsets, np.frombuffer(b"".join(x.as_buffer() for x in parts["places"]), np.int32))
+                n = np.append(n, pc.binary_length(parts["places"]).to_numpy() // 4)
+            row = np.repeat(np.arange(len(table)), n)
             repeated, _ = _repeated(hashes, table["anchor"].to_numpy().view(np.uint64)[row])
             found = np.flatnonzero(repeated)
             if len(found):
-                where = (start - np.append(0, np.cumsum(stop - start)[:-1]))[row[found]] + found
-                a, b = _runs(np.append(True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)))
-                spans = table.select(["doc_id", "text_key"]).take(pa.array(row[found[a]]))
+                row, where = row[found], (start[row] + offsets)[found]
+                a, b = _runs(np.append(True, (np.diff(where) != 1) | (np.diff(row) != 0)))
+                spans = table.select(["doc_id", "text_key"]).take(pa.array(row[a]))
                 spans = spans.append_column("start", pa.array(where[a], pa.int32())).append_column("stop", pa.array(where[b - 1] + windows.length, pa.int32()))
                 yield from spans.to_batches()
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_key(docs["text"]).alias("text_key"), "text")
-    runs = keyed.mapInArrow(candidates, "doc_id long, text_key long, anchor long, start int, stop int, body binary")
+    runs = keyed.mapInArrow(candidates, "doc_id long, text_key long, anchor long, start int, stop int, body binary, places binary")
     spans = exchange(runs).mapInArrow(compare, "doc_id long, text_key long, start int, stop int")
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
