@@ -33,16 +33,25 @@ _TERMS = bytes(c if c >= 0x80 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Every text of a language once, with the copies in each source: lang, text, sources (source, copies)."""
+    """Every text of a language once, with the copies in each source: lang, text, sources (source, copies).
+
+    Copies within a batch are counted where they are read, so that a common text does not travel as often as it occurs.
+    """
+
+    def collapse(batches):
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(["lang", "text", "source"]).aggregate([([], "count_all")]).rename_columns(["lang", "text", "source", "copies"]).to_batches()
+
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "text", "source")])
-    copies = named.groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
+    together = named.mapInArrow(collapse, "lang string, text string, source string, copies long").repartition("lang", "text")
+    copies = together.groupBy("lang", "text", "source").agg(F.sum("copies").alias("copies"))
     return copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """Documents that hold a term and its occurrences: lang, source, term, documents, occurrences.
+def term_counts(texts: DataFrame, documents: int = 1) -> DataFrame:
+    """Occurrences of the terms that at least so many documents of a language hold: lang, source, term, documents, occurrences.
 
-    Each source also has a row with the term '', whose documents are all that the source has.
+    ``documents`` are those of the whole language.  Each source also has a row with the term ''.
     """
 
     def count(batches):
@@ -72,7 +81,10 @@ def term_counts(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "documents", "occurrences"])
 
     parts = texts.mapInArrow(count, "lang string, source string, term string, documents long, occurrences long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    # Most terms are rare: one exchange brings a term's sources together, and rare terms go before anything is written.
+    counts = parts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    counts = counts.withColumn("documents", F.sum("documents").over(Window.partitionBy("lang", "term")))
+    return counts.where((F.col("documents") >= documents) | (F.col("term") == ""))
 
 
 def _frequency(occurrences: Column, total: str, terms: str) -> Column:
@@ -101,10 +113,9 @@ def source_divergence(docs: DataFrame, documents: int = LEAST_DOCUMENTS) -> Dive
     row counts as a document, copies too.  A source without kept terms is compared as one that lacks them all; without
     kept terms in the language, all distances are 0.  An empty table gives no rows.
     """
-    counts = term_counts(distinct_texts(docs)).checkpoint()
-    kept = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("all"))
-    kept = kept.where(F.col("documents") >= documents).drop("documents").checkpoint()
-    rows = counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "occurrences", "all")
+    counts = term_counts(distinct_texts(docs), documents).drop("documents").checkpoint()
+    kept = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("occurrences").alias("all"))
+    rows = counts.join(kept, ["lang", "term"])
 
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("total_all"))
     totals = rows.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
