@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.features import MinMaxScaler, polynomial_columns, with_split
+from tidewater.operators.hinge import hinge_classifiers
 from tidewater.operators.linear import lasso, least_squares, moments, newton_classifier, ridge
 from tidewater.operators.neighbors import knn_classify, knn_neighbors
 from tidewater.operators.trees import fit_tree
@@ -277,8 +278,6 @@ def test_polynomial_kernel_map_is_exact(spark):
 
 
 def test_hinge_svm_fixture(spark):
-    from tidewater.operators.linear import hinge_linear_svm
-
     df = spark.createDataFrame([(-2.0, 0), (-1.0, 0), (1.0, 1), (2.0, 1)], "x double, label int")
-    w, b = hinge_linear_svm(df, ["x"], "label", 1, 0.05)
-    assert w[0] == pytest.approx(0.3, abs=1e-3) and b == pytest.approx(0.0, abs=1e-3)
+    fit = hinge_classifiers(df, ["x"], "label", [(1, 0.05)])[0]
+    assert fit.weights[0] == pytest.approx(0.3, abs=1e-3) and fit.intercept == pytest.approx(0.0, abs=1e-3)

@@ -274,19 +274,3 @@ def margin_column(features: list[str], theta: np.ndarray) -> Column:
     for f, w in zip(features, theta[:-1]):
         expr = expr + F.col(f) * F.lit(float(w))
     return expr
-
-
-def hinge_linear_svm(df: DataFrame, features: list[str], label: str, positive, c: float, max_iter: int = 1000) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the hinge-loss linear SVM 0.5|w|^2 + C sum max(0, 1 - y(w.x + b)),
-    with a free intercept, fitted by MLlib's LinearSVC (regParam = 1 / (C n), no standardisation)."""
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.feature import VectorAssembler
-
-    data = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        df.select(*features, (F.col(label) == F.lit(positive)).cast("double").alias("_y"))
-    )
-    n = data.count()
-    model = LinearSVC(
-        featuresCol="_features", labelCol="_y", regParam=1.0 / (c * n), standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10
-    ).fit(data)
-    return np.asarray(model.coefficients.toArray()), float(model.intercept)

@@ -1,4 +1,4 @@
-"""Linear classifiers with a penalised intercept: logistic regression and squared-hinge SVMs.
+"""Linear classifiers: logistic regression and squared-hinge SVMs with a penalised intercept, and a plain hinge-loss SVM.
 
 Fruit: apple against the rest on height and width, and one-versus-rest over the four fruits.
 Biopsy: diagnosis from 30 cell measurements.  Fits are Newton steps over Spark aggregates;
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tidewater.operators.features import modelling_rows, with_split
+from tidewater.operators.features import MinMaxScaler, modelling_rows, with_split
+from tidewater.operators.hinge import hinge_classifiers
 from tidewater.operators.linear import margin_column, newton_classifier
 from tidewater.plans import fruit
 from tidewater.sources.tables import read_table
@@ -142,3 +143,24 @@ def biopsy_logistic_regression(spark: SparkSession, root: str, c: float = 1.0) -
 def biopsy_linear_svc(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
     """Squared-hinge linear support vector classifier (C = 1) of the diagnosis."""
     return biopsy_linear_terms(spark, root, "squared_hinge", c)
+
+
+def hinge_terms(spark: SparkSession, rows: DataFrame, features: list[str], label: str, positive, c: float, names: list[str], intercept: str) -> DataFrame:
+    """A hinge-loss classifier fitted on the training rows as (term, value): weights, intercept, objective and accuracies.
+
+    ``rows`` have ``is_test``; ``names`` call the terms of ``features``.
+    """
+    rows = rows.persist()
+    fit = hinge_classifiers(rows.where(~F.col("is_test")), features, label, [(positive, c)])[0]
+    acc = _binary_accuracy(rows, label, positive, fit.theta, features)
+    rows.unpersist()
+    items = [(name, float(w)) for name, w in zip(names, fit.weights)]
+    items += [(intercept, fit.intercept), ("objective", fit.objective), ("train_accuracy", acc.get(False)), ("test_accuracy", acc.get(True))]
+    return spark.createDataFrame(items, "term string, value double")
+
+
+def biopsy_hinge_svm(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
+    """Plain hinge-loss linear support vector classifier (C = 1) of the diagnosis on min-max scaled measurements."""
+    rows = biopsy_rows(spark, root)
+    scaled = MinMaxScaler.fit(rows.where(~F.col("is_test")), BIOPSY_FEATURES).transform(rows)
+    return hinge_terms(spark, scaled, BIOPSY_FEATURES, DIAGNOSIS, 1, c, BIOPSY_FEATURES, "intercept")

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from tidewater.operators.features import MinMaxScaler, modelling_rows, with_split
 from tidewater.operators.features import polynomial_columns
 from tidewater.operators.linear import LinearFit, lasso, least_squares, moments, moments_wide, r2_scores, ridge
+from tidewater.operators.curves import neighbour_curve
 from tidewater.operators.neighbors import knn_neighbors, knn_regress_sweep
 from tidewater.sources.tables import read_table
 
@@ -41,6 +42,7 @@ FEATURES = [
     "density",
     "pct_public_assist",
 ]
+ASSISTANCE = "pct_public_assist"
 RIDGE_PATH = (0.0, 1.0, 10.0, 20.0, 50.0, 100.0, 1000.0)
 LASSO_PATH = (0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 20.0, 50.0)
 
@@ -168,3 +170,13 @@ def crime_polynomial_regression(spark: SparkSession, root: str, alpha: float = 1
         [StructField("model", StringType()), StructField("n_terms", IntegerType()), StructField("r2_train", DoubleType()), StructField("r2_test", DoubleType())]
     )
     return spark.createDataFrame(out, schema)
+
+
+def crime_knn_prediction_curve(spark: SparkSession, root: str, ks: tuple[int, ...] = KNN_KS, points: int = 500) -> DataFrame:
+    """Mean crime rate of the k communities nearest on one indicator, public assistance, along its range, for several k."""
+    rows = modelling_rows(read_table(spark, root, "community_stats").select(ID, ASSISTANCE, TARGET), ID, [TARGET, ASSISTANCE])
+    train = with_split(rows, ID).where(~F.col("is_test"))
+    places = np.arange(points) / (points - 1)
+    curve = neighbour_curve(train, ASSISTANCE, TARGET, ID, places, ks)
+    out = [(int(k), i, float(x), None if np.isnan(rate) else float(rate)) for k, rates in curve.items() for i, (x, rate) in enumerate(zip(places, rates))]
+    return spark.createDataFrame(out, f"k int, point int, {ASSISTANCE} double, predicted_rate double")
