@@ -32,6 +32,7 @@ CASES = [
     (panel.build_indicator_panel, panel.INDICATOR_PANEL_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.per_capita_panel, panel.PER_CAPITA_PANEL_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.pension_gni_normalized, panel.PENSION_GNI_NORMALIZED_SQL, ["feed_docs", "crosstab_lines"]),
+    (panel.pension_cost_drivers, panel.PENSION_COST_DRIVERS_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.panel_value_ranges, panel.PANEL_VALUE_RANGES_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.panel_pairwise_correlation, panel.PANEL_PAIRWISE_CORRELATION_SQL, ["feed_docs", "crosstab_lines"]),
     (panel.panel_kernel_density, panel.PANEL_KERNEL_DENSITY_SQL, ["feed_docs", "crosstab_lines"]),

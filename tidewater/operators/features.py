@@ -69,3 +69,21 @@ def polynomial_columns(columns: list[str], bias: bool = True) -> list[Column]:
             name = f"{a}_sq" if a == b else f"{a}_{b}"
             out.append((F.col(a) * F.col(b)).cast("double").alias(name))
     return out
+
+
+def fold_views(rows: DataFrame, features: list[str], folds: tuple[int, ...], fold: str = "fold") -> DataFrame:
+    """Every row once for each left-out fold, scaled by the bounds of the other folds, so that no model sees its test rows.
+
+    Adds ``left_out`` and ``is_test`` (the row is in the fold that is left out).  Bounds of all folds come from one pass.
+    """
+    sides = [F.min, F.max]
+    found = rows.groupBy(fold).agg(*[side(c).alias(f"{i}_{j}") for j, side in enumerate(sides) for i, c in enumerate(features)]).collect()
+    views = rows.withColumn("left_out", F.explode(F.array(*[F.lit(f) for f in folds])))
+    scaled = []
+    for i, column in enumerate(features):
+        low = [min((r[f"{i}_0"] for r in found if r[fold] != f), default=0.0) for f in folds]
+        high = [max((r[f"{i}_1"] for r in found if r[fold] != f), default=0.0) for f in folds]
+        own = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in zip(folds, values) for x in pair]), F.col("left_out"))
+        scaled.append(((F.col(column) - own(low)) / own([b - a or 1.0 for a, b in zip(low, high)])).alias(column))
+    others = [c for c in views.columns if c not in features]
+    return views.select(*others, (F.col(fold) == F.col("left_out")).alias("is_test"), *scaled)

@@ -1,152 +1,18 @@
-"""RBF-kernel classifiers through a Nystroem feature map.
-
-The exact kernel machine needs an n x n kernel matrix.  Instead, m landmark rows (the training
-rows with the smallest repeatable hash, so the choice does not depend on partitioning) define
-features phi(x) = K(x, L) K_LL^(-1/2) whose inner products approximate the RBF kernel
-exp(-gamma |x - z|^2); the map becomes exact when every training row is a landmark.  The map is
-applied per Arrow batch in a pandas UDF, and a linear classifier is then fitted on phi with the
-Newton solver (one Spark pass per step).
-"""
+"""Exact feature maps of polynomial kernels."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from math import factorial, prod, sqrt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
-
-from tidewater.functions.columns import hash_uniform
-from tidewater.operators.linear import margin_column, newton_classifier
-
-
-def _sqdist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    diff = a[:, None, :] - b[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
-
-
-@dataclass
-class NystroemMap:
-    features: list[str]
-    landmarks: np.ndarray
-    gamma: float
-    projection: np.ndarray
-
-    @classmethod
-    def fit(cls, train: DataFrame, features: list[str], id_col: str, gamma: float, m: int = 64, seed: int = 1) -> "NystroemMap":
-        picked = (
-            train.select(id_col, *features)
-            .withColumn("_h", hash_uniform(seed, F.col(id_col)))
-            .orderBy("_h", id_col)
-            .limit(m)  # the approximation's rank: m landmark rows
-            .collect()
-        )
-        x = np.array([[float(r[f]) for f in features] for r in picked])
-        k = np.exp(-gamma * _sqdist(x, x))
-        vals, vecs = np.linalg.eigh(k)
-        keep = vals > max(vals.max(), 1e-300) * 1e-10
-        proj = vecs[:, keep] / np.sqrt(vals[keep])
-        return cls(list(features), x, float(gamma), proj)
-
-    @property
-    def width(self) -> int:
-        return self.projection.shape[1]
-
-    def column(self) -> Column:
-        landmarks, gamma, proj = self.landmarks, self.gamma, self.projection
-
-        @F.pandas_udf(ArrayType(DoubleType()))
-        def phi(*cols: pd.Series) -> pd.Series:
-            x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-            z = np.exp(-gamma * _sqdist(x, landmarks)) @ proj
-            return pd.Series(list(z))
-
-        return phi(*[F.col(f).cast("double") for f in self.features])
-
-    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """``keep`` columns plus the mapped features ``k0 .. k{width-1}``."""
-        staged = df.select(*keep, self.column().alias("_phi"))
-        return staged.select(*keep, *[F.col("_phi")[i].alias(f"k{i}") for i in range(self.width)])
-
-
-@dataclass
-class RbfClassifier:
-    nmap: NystroemMap
-    classes: list
-    thetas: np.ndarray
-
-    @property
-    def mapped(self) -> list[str]:
-        return [f"k{i}" for i in range(self.nmap.width)]
-
-    def prediction(self) -> Column:
-        """Predicted label over mapped rows: the largest margin (ties to the lowest label); binary
-        problems predict the positive class when the margin is positive."""
-        if len(self.classes) == 2 and self.thetas.shape[0] == 1:
-            return F.when(margin_column(self.mapped, self.thetas[0]) > 0, F.lit(self.classes[1])).otherwise(F.lit(self.classes[0]))
-        best = F.greatest(
-            *[F.struct(margin_column(self.mapped, t).alias("m"), F.lit(-int(c)).alias("neg")) for t, c in zip(self.thetas, self.classes)]
-        )
-        return -best.getField("neg")
-
-
-def fit_rbf_classifiers(
-    train: DataFrame,
-    features: list[str],
-    label: str,
-    id_col: str,
-    gamma: float,
-    cs: list[float],
-    classes: list,
-    landmarks: int = 64,
-) -> list[RbfClassifier]:
-    """One classifier per C on a shared Nystroem map, all fitted in the same Newton passes."""
-    nmap = NystroemMap.fit(train, features, id_col, gamma, landmarks)
-    mapped = nmap.transform(train, [label])
-    names = [f"k{i}" for i in range(nmap.width)]
-    targets = [classes[1]] if len(classes) == 2 else list(classes)
-    problems = [t for _ in cs for t in targets]
-    weights = [c for c in cs for _ in targets]
-    thetas = newton_classifier(mapped, names, label, problems, weights, loss="squared_hinge")
-    per = len(targets)
-    return [RbfClassifier(nmap, list(classes), thetas[i * per : (i + 1) * per]) for i in range(len(cs))]
-
-
-def fit_rbf_classifier(
-    train: DataFrame,
-    features: list[str],
-    label: str,
-    id_col: str,
-    gamma: float,
-    c: float,
-    classes: list,
-    landmarks: int = 64,
-) -> RbfClassifier:
-    """Squared-hinge SVM on Nystroem features; one-versus-rest when there are more than two classes."""
-    nmap = NystroemMap.fit(train, features, id_col, gamma, landmarks)
-    mapped = nmap.transform(train, [label])
-    names = [f"k{i}" for i in range(nmap.width)]
-    targets = [classes[1]] if len(classes) == 2 else list(classes)
-    thetas = newton_classifier(mapped, names, label, targets, c, loss="squared_hinge")
-    return RbfClassifier(nmap, list(classes), thetas)
-
-
-def rbf_accuracy(model: RbfClassifier, rows: DataFrame, label: str, split: str) -> dict:
-    """Share of rows predicted right per value of ``split``."""
-    mapped = model.nmap.transform(rows, [label, split])
-    out = mapped.groupBy(split).agg(F.avg((model.prediction() == F.col(label)).cast("double")).alias("acc")).collect()
-    return {r[split]: r["acc"] for r in out}
 
 
 def polynomial_kernel_columns(features: list[str], degree: int = 3, gamma: float = 1.0) -> list[Column]:
     """Exact feature map of the kernel (gamma x.z)^degree: one column per multiset of ``degree``
     features, sqrt(gamma^degree * multinomial coefficient) * product of the features, so that the
     inner product of two mapped rows equals the kernel value."""
-    from itertools import combinations_with_replacement
-    from math import factorial, prod, sqrt
-
     out = []
     for combo in combinations_with_replacement(range(len(features)), degree):
         counts = [combo.count(j) for j in range(len(features))]

@@ -15,7 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+
+from tidewater.operators.parallel import summed_vectors
 
 
 @dataclass
@@ -61,7 +62,6 @@ def _partial_cross_products(features: list[str], target: str, mx: np.ndarray, my
         sxx = np.zeros((d, d))
         sxy = np.zeros(d)
         syy = 0.0
-        n = 0
         for b in batches:
             if b.empty:
                 continue
@@ -70,24 +70,20 @@ def _partial_cross_products(features: list[str], target: str, mx: np.ndarray, my
             sxx += x.T @ x
             sxy += x.T @ y
             syy += float(y @ y)
-            n += len(b)
-        yield pd.DataFrame({"n": [n], "v": [np.concatenate([sxx.ravel(), sxy, [syy]])]})
+        yield pd.DataFrame({"k": [0], "v": [np.concatenate([sxx.ravel(), sxy, [syy]])]})
 
     return run
 
 
 def moments_wide(df: DataFrame, features: list[str], target: str) -> Moments:
     """The same centred moments for many features: per-partition cross-products in NumPy, summed
-    on the driver (one d x d matrix per partition), instead of d^2 aggregate expressions."""
+    on the executors, instead of d^2 aggregate expressions."""
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)], F.avg(target).alias("my")).collect()[0]
     d = len(features)
     mx = np.array([first[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
     my = float(first["my"] or 0.0)
-    schema = StructType([StructField("n", LongType()), StructField("v", ArrayType(DoubleType()))])
     parts = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias(target))
-    total = np.zeros(d * d + d + 1)
-    for r in parts.mapInPandas(_partial_cross_products(features, target, mx, my), schema).collect():
-        total += np.asarray(r["v"])
+    total = summed_vectors(parts.mapInPandas(_partial_cross_products(features, target, mx, my), "k int, v array<double>"), 1, d * d + d + 1)[0]
     return Moments(int(first["n"]), mx, my, total[: d * d].reshape(d, d), total[d * d : d * d + d], float(total[-1]))
 
 
@@ -149,6 +145,8 @@ def lasso(m: Moments, features: list[str], alpha: float, max_iter: int = 100000,
             w[j] = new
         if biggest <= tol * max(1.0, np.sqrt(np.mean(c * c)) if d else 1.0):
             break
+    else:
+        raise RuntimeError(f"the lasso weights have not settled after {max_iter} rounds")
     w = w + 0.0  # no negative zeros
     return LinearFit(features, w, m.mean_y - float(w @ m.mean_x))
 
@@ -169,9 +167,9 @@ def r2_scores(df: DataFrame, target: str, predictions: dict[str, Column], split:
 
 # ---------------------------------------------------------------- Newton-fitted classifiers
 
-def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, cs: list[float], classes: list):
-    """Per-batch sums of loss, gradient and Hessian for every problem k (classes[k] against the rest,
-    penalty weight cs[k])."""
+def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, cs: list[float], classes: list, groups: list | None):
+    """Sums of loss, gradient and Hessian for every problem k (classes[k] against the rest, penalty
+    weight cs[k], rows of groups[k])."""
     k_count, p = thetas.shape
 
     def run(batches):
@@ -179,10 +177,12 @@ def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, cs: list[
         for b in batches:
             if b.empty:
                 continue
-            x = np.column_stack([b[f].to_numpy(dtype=float) for f in features] + [np.ones(len(b))])
-            lab = b["_label"].to_numpy()
+            every = np.column_stack([b[f].to_numpy(dtype=float) for f in features] + [np.ones(len(b))])
+            labels = b["_label"].to_numpy()
             for k in range(k_count):
                 c = cs[k]
+                own = b["_group"].to_numpy() == groups[k] if groups else slice(None)
+                x, lab = every[own], labels[own]
                 y = np.where(lab == classes[k], 1.0, -1.0)
                 z = y * (x @ thetas[k])
                 if loss == "logistic":
@@ -204,15 +204,10 @@ def _partial_stats(features: list[str], thetas: np.ndarray, loss: str, cs: list[
     return run
 
 
-def _evaluate(df: DataFrame, features, thetas, loss, cs, classes):
-    schema = StructType([StructField("k", IntegerType()), StructField("v", ArrayType(DoubleType()))])
-    parts = df.mapInPandas(_partial_stats(features, thetas, loss, cs, classes), schema)
-    # One partial row per partition and problem, each model-sized: the final step of a tree
-    # aggregate, summed on the driver.
+def _evaluate(df: DataFrame, features, thetas, loss, cs, classes, groups):
     k_count, p = thetas.shape
-    out = np.zeros((k_count, 1 + p + p * p))
-    for r in parts.collect():
-        out[r["k"]] += np.asarray(r["v"])
+    parts = df.mapInPandas(_partial_stats(features, thetas, loss, cs, classes, groups), "k int, v array<double>")
+    out = summed_vectors(parts, k_count, 1 + p + p * p)
     f = out[:, 0] + 0.5 * np.einsum("kp,kp->k", thetas, thetas)
     g = out[:, 1 : 1 + p] + thetas
     h = out[:, 1 + p :].reshape(k_count, p, p) + np.eye(p)[None, :, :]
@@ -228,21 +223,25 @@ def newton_classifier(
     loss: str = "logistic",
     max_iter: int = 100,
     tol: float = 1e-10,
+    group: str | None = None,
+    groups: list | None = None,
 ) -> np.ndarray:
     """Weights [w, b] per problem k minimising 0.5(|w|^2 + b^2) + C_k sum loss(y (w.x + b)), y = +1
     for classes[k].
 
     ``loss`` is "logistic" or "squared_hinge".  The intercept is penalised like the weights.
     ``c`` is one penalty weight for all problems or one per problem (so a sweep over C is one
-    set of problems).  All problems are fitted together: one pass over the rows per Newton step.
+    set of problems).  With ``group``, problem k sees only the rows whose ``group`` is ``groups[k]``.
+    All problems are fitted together: one pass over the rows per Newton step.  Raises an error if
+    ``max_iter`` steps do not settle the weights.
     """
     cs = [float(c)] * len(classes) if np.isscalar(c) else [float(v) for v in c]
     if len(cs) != len(classes):
         raise ValueError("one penalty weight per problem is needed")
-    data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).alias("_label")).persist()
+    data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).alias("_label"), *([F.col(group).alias("_group")] if group else [])).persist()
     p = len(features) + 1
     thetas = np.zeros((len(classes), p))
-    f, g, h = _evaluate(data, features, thetas, loss, cs, classes)
+    f, g, h = _evaluate(data, features, thetas, loss, cs, classes, groups)
     done = np.zeros(len(classes), dtype=bool)
     try:
         for _ in range(max_iter):
@@ -253,7 +252,7 @@ def newton_classifier(
             t = np.ones(len(classes))
             for _ in range(60):  # backtracking line search, all classes evaluated in one pass
                 trial = thetas + t[:, None] * steps
-                f2, g2, h2 = _evaluate(data, features, trial, loss, cs, classes)
+                f2, g2, h2 = _evaluate(data, features, trial, loss, cs, classes, groups)
                 ok = done | (f2 <= f + 1e-4 * t * np.einsum("kp,kp->k", g, steps)) | (np.abs(f2 - f) <= 1e-15 * np.abs(f))
                 if ok.all():
                     break
@@ -263,6 +262,8 @@ def newton_classifier(
             done = done | (moved <= tol * np.maximum(1.0, np.max(np.abs(thetas), axis=1))) | (np.max(np.abs(g), axis=1) <= tol)
             if done.all():
                 break
+        else:
+            raise RuntimeError(f"the weights have not settled after {max_iter} Newton steps")
     finally:
         data.unpersist()
     return thetas

@@ -180,3 +180,19 @@ def crime_knn_prediction_curve(spark: SparkSession, root: str, ks: tuple[int, ..
     curve = neighbour_curve(train, ASSISTANCE, TARGET, ID, places, ks)
     out = [(int(k), i, float(x), None if np.isnan(rate) else float(rate)) for k, rates in curve.items() for i, (x, rate) in enumerate(zip(places, rates))]
     return spark.createDataFrame(out, f"k int, point int, {ASSISTANCE} double, predicted_rate double")
+
+
+def crime_rate_estimates(spark: SparkSession, root: str, alpha: float = 20.0) -> DataFrame:
+    """The violent crime rate that a ridge regression expects of every community that reports none.
+
+    The regression learns from all communities that report a rate and have all indicators, with their bounds for the
+    scaling.  The estimate is null where an indicator is missing, or if there is nothing to learn from.
+    """
+    communities = read_table(spark, root, "community_stats").select(ID, "state_code", "community_name", TARGET, *FEATURES)
+    known = modelling_rows(communities, ID, [TARGET] + FEATURES).persist()
+    scaler = MinMaxScaler.fit(known, FEATURES)
+    found = moments(scaler.transform(known), FEATURES, TARGET)
+    known.unpersist()
+    silent = scaler.transform(communities.where(F.col(TARGET).isNull()).dropDuplicates([ID]))
+    estimate = ridge(found, FEATURES, alpha).prediction() if found.n else F.lit(None).cast("double")
+    return silent.select(ID, "state_code", "community_name", estimate.alias("estimated_rate"))

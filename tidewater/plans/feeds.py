@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.tables import composition_shares
@@ -10,9 +10,11 @@ from tidewater.operators.sequence import downturn_summary
 from tidewater.sources.feeds import (
     ACCOUNTS_FEED,
     ACCOUNTS_MEASURES,
+    FEED_MEASURES,
     POPULATION_FEED,
     POPULATION_MEASURES,
     distinct_documents,
+    envelope_schema,
     feed_records,
     latest_documents,
 )
@@ -100,6 +102,39 @@ def population_age_shares(spark: SparkSession, root: str) -> DataFrame:
     return shares.select("area_code", "year", F.col("part").alias("band"), "share_pct")
 
 
+def _changed_figures(docs: DataFrame, feed: str) -> DataFrame:
+    """Figures of one feed that differ between a document and the one fetched before it for the same district."""
+    measures, dtype = FEED_MEASURES[feed]
+    records = F.from_json("body", envelope_schema(measures, dtype))["value"]
+    docs = docs.where(F.col("feed") == feed).select("doc_id", "area_code", "fetched_at", records.alias("records")).where(F.size("records") > 0)
+    # The order of fetches is found on narrow rows; bodies stay where they are.
+    fetches = Window.partitionBy("area_code").orderBy("fetched_at", "doc_id")
+    order = docs.select("doc_id", F.lag("doc_id").over(fetches).alias("before"), F.lead("doc_id").over(fetches).alias("after"))
+    last = docs.select("doc_id", "area_code", F.posexplode("records").alias("at", "r")).groupBy("doc_id", "area_code", F.col("r.Perioden").alias("period"))
+    last = last.agg(F.max_by("r", "at").alias("r"))
+    figures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"r.{m}").cast("double").alias("value")) for m in measures]))
+    # Each figure is the new one of its own document and the old one of the next: both meet under the later document.
+    sides = F.array(
+        F.struct(F.col("doc_id").alias("later"), F.col("before").alias("earlier"), F.lit(True).alias("new")),
+        F.struct(F.col("after").alias("later"), F.col("doc_id").alias("earlier"), F.lit(False).alias("new")),
+    )
+    both = last.join(order, "doc_id").select("area_code", "period", figures.alias("f"), sides.alias("sides")).select("area_code", "period", "f.*", F.explode("sides").alias("s"))
+    both = both.where("s.later is not null and s.earlier is not null").groupBy("area_code", F.col("s.later").alias("doc_id"), F.col("s.earlier").alias("previous_doc_id"), "period", "measure")
+    pairs = both.agg(F.max(F.when(~F.col("s.new"), F.col("value"))).alias("old_value"), F.max(F.when(F.col("s.new"), F.col("value"))).alias("new_value"))
+    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        F.lit(feed).alias("feed"), "area_code", "doc_id", "previous_doc_id", "period", "measure", "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("change")
+    )
+
+
+def feed_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure that a later fetch of a feed changed, added or dropped for a district, with its old and new value.
+
+    Documents without records are passed over.  If a period repeats in a document, its last record counts.
+    """
+    docs = distinct_documents(feed_docs(spark, root))
+    return _changed_figures(docs, ACCOUNTS_FEED).union(_changed_figures(docs, POPULATION_FEED))
+
+
 def _records_sql(feed: str, measures: list[str], dtype: str) -> str:
     fields = ", ".join(['"ID":"BIGINT"', '"Perioden":"VARCHAR"'] + [f'"{m}":"{dtype}"' for m in measures])
     cols = ",\n       ".join(f"rec.{m} AS {m}" for m in measures)

@@ -205,6 +205,27 @@ def price_ratio_state_tests(spark: SparkSession, root: str) -> DataFrame:
     return two_sample_t_test(flagged, "price_ratio", "is_university_town", keys=["state"]).select("state", *TEST_COLUMNS)
 
 
+def university_town_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """How many university towns and other towns regained their home value of the national downturn's start, and how fast.
+
+    A region recovers in the first quarter after the bottom whose mean value is at least that of the start.  Regions without a
+    value at the start are left out.  The search runs within each region's row.
+    """
+    start, bottom = national_downturn(spark, root)
+    rows, labels = home_values(spark, root), quarter_labels(FIRST_QUARTER, LAST_QUARTER)
+    known = start in labels and bottom in labels
+    later = labels[labels.index(bottom) + 1 :] if known else []
+    value = quarter_mean(rows, start) if known else F.lit(None).cast("double")
+    regained = F.array(*[F.coalesce(quarter_mean(rows, q) >= value, F.lit(False)) for q in later]) if later else F.array().cast("array<boolean>")
+    place = F.array_position(regained, True)  # 0 if never
+    quarters = F.when(place > 0, place + (labels.index(bottom) - labels.index(start) if known else 0))
+    towns = with_state_name(rows, state_lookup(spark, root)).select("region_id", F.col("state_name").alias("state"), "region_name", value.alias("value"), quarters.alias("quarters"))
+    towns = flag_university_towns(distinct_by(towns, "region_id").where("value is not null"), town_pairs(spark, root))
+    counts = towns.groupBy("is_university_town").agg(F.count("*").alias("n_regions"), F.count("quarters").alias("n_recovered"), F.avg("quarters").alias("mean_quarters"))
+    groups = spark.createDataFrame([(True,), (False,)], "is_university_town boolean").join(counts, "is_university_town", "left").fillna(0, ["n_regions", "n_recovered"])
+    return groups.select("is_university_town", "n_regions", "n_recovered", ratio("n_recovered", "n_regions").alias("recovered_share"), "mean_quarters")
+
+
 def monthly_prices_forward_filled(spark: SparkSession, root: str) -> DataFrame:
     """Long (region, month) rows with each region's last known value carried forward over gaps.
 

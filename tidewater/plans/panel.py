@@ -4,6 +4,7 @@ joined per district and year, with derived ratios and the chart data drawn from
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +127,30 @@ def per_capita_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def panel_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources have figures for a district's year, and so why the indicator panel lacks it.
+
+    A missing figure in a source that covers the year still counts as covered.
+    """
+    sources = {name: part.select(*KEYS).withColumn("source", F.lit(name)) for name, part in panel_inputs(spark, root).items()}
+    rows = reduce(DataFrame.union, sources.values()).where(F.col("year").isNotNull())
+    flags = rows.groupBy(*KEYS).agg(*[F.bool_or(F.col("source") == name).alias(f"has_{name}") for name in sources])
+    joined = [F.col(f"has_{name}") for name in ("accounts", "population", "labour", "pension")]
+    return flags.withColumn("in_indicator_panel", reduce(lambda a, b: a & b, joined))
+
+
+def pension_cost_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, the least-squares line of pension costs (billions) on its seniors and on its labour force (millions).
+
+    Lines need two years with different values; r2 is null if the costs never change.
+    """
+    drivers = F.array(*[F.struct(F.lit(c).alias("driver"), F.col(c).alias("x")) for c in ("seniors_mio", "labor_force_mio")])
+    rows = build_indicator_panel(spark, root).select("area_code", F.inline(drivers), F.col("pension_costs_bill").alias("y"))
+    both, changes = F.col("x").isNotNull() & F.col("y").isNotNull(), lambda c: F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c)))
+    lines = {"slope": F.regr_slope("y", "x"), "intercept": F.regr_intercept("y", "x"), "r2": F.when(changes("y"), F.regr_r2("y", "x"))}
+    return rows.groupBy("area_code", "driver").agg(F.count(F.when(both, 1)).alias("n"), *[F.when(changes("x"), line).alias(name) for name, line in lines.items()])
+
+
 def pension_gni_normalized(spark: SparkSession, root: str, offset: float = 0.09, scale: float = 575000.0) -> DataFrame:
     """Each district's pension share of national income put on a bar chart's scale."""
     panel = build_indicator_panel(spark, root)
@@ -307,3 +332,17 @@ s AS (SELECT g.measure, g.point, sum(exp(-pow((g.gx - l.x) / g.h, 2) / 2)) AS k
 SELECT g.measure, CAST(g.point AS INT) AS point, g.gx AS x,
        CASE WHEN g.n >= 2 AND g.h > 0 THEN s.k / (g.n * g.h * sqrt(2 * pi())) END AS density
 FROM g LEFT JOIN s USING (measure, point)"""
+
+# Reference SQL (DuckDB) for the pension cost lines.
+PENSION_COST_DRIVERS_SQL = (
+    "WITH p AS (" + INDICATOR_PANEL_SQL + """), d AS (
+  SELECT area_code, 'seniors_mio' AS driver, seniors_mio AS x, pension_costs_bill AS y FROM p
+  UNION ALL SELECT area_code, 'labor_force_mio', labor_force_mio, pension_costs_bill FROM p
+), g AS (
+  SELECT area_code, driver, regr_count(y, x) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
+         min(x) FILTER (y IS NOT NULL) < max(x) FILTER (y IS NOT NULL) AS x_changes, min(y) FILTER (x IS NOT NULL) < max(y) FILTER (x IS NOT NULL) AS y_changes
+  FROM d GROUP BY ALL
+)
+SELECT area_code, driver, n, CASE WHEN x_changes THEN slope END AS slope, CASE WHEN x_changes THEN intercept END AS intercept,
+       CASE WHEN x_changes AND y_changes THEN r2 END AS r2 FROM g"""
+)
