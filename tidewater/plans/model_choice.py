@@ -37,7 +37,7 @@ def biopsy_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
     def kernel(fold: int) -> Column:
         own = train.where(F.col("left_out") == fold)
-        return fit_rbf_classifiers(own, BIOPSY_FEATURES, DIAGNOSIS, BIOPSY_ID, 1 / len(BIOPSY_FEATURES), [10.0], [0, 1])[0].prediction()
+        return fit_rbf_classifiers(own, BIOPSY_FEATURES, DIAGNOSIS, BIOPSY_ID, 1 / len(BIOPSY_FEATURES), [10.0], [0, 1], tolerance=5e-4)[0].prediction()
 
     def trees() -> list[Column]:
         tree = fit_tree(train, BIOPSY_FEATURES, DIAGNOSIS, 4, 8, key="left_out", classes=[0, 1])
