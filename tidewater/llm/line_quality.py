@@ -6,7 +6,7 @@ A document's quality is the mean of its lines' marginal probabilities of being g
 length, and calibrated on the labelled documents.
 
 Only labels of whole documents exist, so each line takes its document's label while fitting.  The model
-is small and is fitted on the driver, on a bounded sample of labelled documents (``SAMPLE_DOCUMENTS``).
+is small and is fitted on the driver, on whole labelled documents of bounded number and size (``SAMPLE_DOCUMENTS``, ``SAMPLE_BYTES``).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import Block, blocks, byte_values, find_words, mix, prefix_hash, range_hash, word_hashes
@@ -23,8 +23,8 @@ from tidewater.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on at most, picked by a hash of their id.
 SAMPLE_DOCUMENTS = 4_000
-#: The first lines of a sampled document that fitting looks at; scoring always takes all lines.
-SAMPLE_LINES = 500
+#: Bytes of whole documents that the model is fitted on at most.  A document of more than a sixteenth of it is not picked.
+SAMPLE_BYTES = 16_000_000
 GOOD_FROM = 0.3
 STEPS = 300
 
@@ -175,13 +175,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, holdout: int = 5, sample:
     """``docs`` with ``quality_score``, the probability that a document is of good quality.
 
     ``labels`` has doc_id and quality (1 good, 0 bad).  Documents whose CRC-32 of the id is a multiple of
-    ``holdout`` never take part in fitting, nor do rows with a null id, label or text.  A null text is
+    ``holdout`` never take part in fitting, nor do rows with a null id, label or text; of rows with one id, one does.  A null text is
     scored as an empty one.  Repeated rows are scored alike.  A column ``quality_score`` is replaced.
     """
     known = labels.select("doc_id", "quality").where(f"quality in (0, 1) and crc32(cast(doc_id as string)) % {holdout} != 0").dropDuplicates(["doc_id"])
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))  # at most ``sample`` rows
-    lines = F.array_join(F.slice(F.split("text", "\n"), 1, SAMPLE_LINES), "\n")
-    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", lines.alias("text"), "quality").collect()
+    size, order = F.octet_length("text"), Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = docs.select("doc_id", "text").where(size <= SAMPLE_BYTES // 16).join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    rows = rows.withColumn("so_far", F.sum(size).over(order)).where(F.col("so_far") <= SAMPLE_BYTES).drop("so_far").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     field = docs.sparkSession.sparkContext.broadcast(fit_field([r.text for r in rows], np.array([r.quality for r in rows])))
     scored = docs.withColumn("quality_score", F.lit(None).cast("double"))
