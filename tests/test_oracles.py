@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from duck_tables import duck_views
-from tidewater.plans import crosstab, feeds, fruit, gdp, housing, panel, towns
+from tidewater.plans import crosstab, feeds, fruit, gdp, housing, panel, town_matches, towns
 
 CASES = [
     (gdp.gdp_downturn_summary, gdp.GDP_DOWNTURN_SUMMARY_SQL, ["gdp_sheet_lines"]),
@@ -42,6 +42,7 @@ CASES = [
     (feeds.accounts_annual_distinct, feeds.ACCOUNTS_ANNUAL_DISTINCT_SQL, ["feed_docs"]),
     (crosstab.crosstab_tidy_long, crosstab.CROSSTAB_TIDY_LONG_SQL, ["crosstab_lines"]),
     (housing.university_town_membership, housing.UNIVERSITY_TOWN_MEMBERSHIP_SQL, ["home_values", "state_codes", "town_lines"]),
+    (town_matches.university_town_twins, town_matches.UNIVERSITY_TOWN_TWINS_SQL, ["home_values", "state_codes", "town_lines", "gdp_sheet_lines"]),
 ]
 
 

@@ -12,12 +12,12 @@ Downturn rules (both forms): ``start`` is the first t with v(t) > v(t+1) > v(t+2
 peak before two falling periods; ``first_decline`` is the period after it; ``end`` is the first
 t after the start with v(t) > v(t-1) > v(t-2); ``bottom`` is the lowest value from start to end
 inclusive, the earliest on ties.  Comparisons are strict, so a flat or null period breaks a run.
-Only the first downturn is reported; without an end there is no bottom.
+Only the first downturn is reported, but for ``all_downturns``; without an end there is no bottom.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOWNTURN_FIELDS = ("start", "first_decline", "bottom", "end")
@@ -111,6 +111,43 @@ def with_downturn_labels(
     return staged.select(*keep, *[F.get(names, F.col("_dt_" + f)).alias(f + suffix) for f in DOWNTURN_FIELDS])
 
 
+def all_downturns(values: Column, labels: Column) -> Column:
+    """Every downturn of an array series, as an array of (start, bottom, end, last, drop); the i-th value has the i-th label.
+
+    The search for the next downturn begins at the end of the one before it, which may be its start.  A downturn without an
+    end lasts to the last label and has no bottom, end or drop.  ``drop`` is the share of the start value lost at the bottom.
+    """
+    at = lambda i: F.get(values, i)
+    falls = lambda i: F.coalesce((at(i) > at(i + 1)) & (at(i + 1) > at(i + 2)), F.lit(False))
+    rises = lambda i: F.coalesce((at(i) > at(i - 1)) & (at(i - 1) > at(i - 2)), F.lit(False))
+    span = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+    nowhere = F.lit(None).cast("int")
+
+    def step(state, i):
+        ends = state["start"].isNotNull() & rises(i)
+        start = F.when(state["start"].isNotNull() & ~ends, state["start"]).when(falls(i), i)
+        found = F.when(ends, F.concat(state["found"], span(state["start"], i))).otherwise(state["found"])
+        return F.struct(start.alias("start"), found.alias("found"))
+
+    def finish(state):
+        return F.when(state["start"].isNotNull(), F.concat(state["found"], span(state["start"], nowhere))).otherwise(state["found"])
+
+    def describe(found):
+        places = F.filter(F.sequence(found["start"], found["end"]), lambda i: at(i).isNotNull())
+        lowest = F.array_min(F.transform(places, lambda i: F.struct(at(i).alias("v"), i.alias("i"))))
+        return F.struct(
+            F.get(labels, found["start"]).alias("start"),
+            F.get(labels, lowest["i"]).alias("bottom"),
+            F.get(labels, found["end"]).alias("end"),
+            F.coalesce(F.get(labels, found["end"]), F.element_at(labels, -1)).alias("last"),
+            (1 - F.try_divide(lowest["v"], at(found["start"]))).alias("drop"),
+        )
+
+    none = F.filter(span(nowhere, nowhere), lambda x: F.lit(False))
+    places = F.slice(F.sequence(F.lit(0), F.size(values)), F.lit(1), F.size(values))
+    return F.transform(F.aggregate(places, F.struct(nowhere.alias("start"), none.alias("found")), step, finish), describe)
+
+
 def forward_fill(
     df: DataFrame,
     col: str,

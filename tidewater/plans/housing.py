@@ -72,21 +72,26 @@ def regional_price_downturns(spark: SparkSession, root: str) -> DataFrame:
     return distinct_by(with_downturn_labels(series, "_q", labels, keep=["region_id"]), "region_id")
 
 
-def state_price_downturns(spark: SparkSession, root: str) -> DataFrame:
-    """First downturn of each state's series of average regional quarterly means.
+def state_price_series(spark: SparkSession, root: str) -> DataFrame:
+    """(state, prices): each state's average regional quarterly means, as one array from FIRST_QUARTER to LAST_QUARTER.
 
     Each row's 67 quarterly means are packed into one array before copies are removed (a cheap
     one-column aggregate), then averaged per state with partial aggregation, so a state holding
     a large share of the rows is not a hot spot.
     """
     rows = home_values(spark, root)
-    labels = quarter_labels(FIRST_QUARTER, LAST_QUARTER)
     packed = distinct_by(
         rows.select("region_id", "state", quarterly_mean_array(rows, FIRST_QUARTER, LAST_QUARTER).alias("_q")), "region_id"
     )
-    per_state = packed.groupBy("state").agg(*[F.avg(F.get(F.col("_q"), F.lit(i))).alias(f"q{i}") for i in range(len(labels))])
-    series = per_state.select("state", F.array(*[F.col(f"q{i}") for i in range(len(labels))]).alias("_q"))
-    return with_downturn_labels(series, "_q", labels, keep=["state"])
+    quarters = range(len(quarter_labels(FIRST_QUARTER, LAST_QUARTER)))
+    per_state = packed.groupBy("state").agg(*[F.avg(F.get(F.col("_q"), F.lit(i))).alias(f"q{i}") for i in quarters])
+    return per_state.select("state", F.array(*[F.col(f"q{i}") for i in quarters]).alias("prices"))
+
+
+def state_price_downturns(spark: SparkSession, root: str) -> DataFrame:
+    """First downturn of each state's series of average regional quarterly means."""
+    labels = quarter_labels(FIRST_QUARTER, LAST_QUARTER)
+    return with_downturn_labels(state_price_series(spark, root), "prices", labels, keep=["state"])
 
 
 def housing_quarterly_means(spark: SparkSession, root: str) -> DataFrame:
