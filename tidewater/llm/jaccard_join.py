@@ -5,7 +5,7 @@ sizes, each set is therefore cut into more segments (by hash) than there can be
 linked share some whole segments.  That finds every link without comparing all documents:
 
 1. Documents with equal sets become one.
-2. Documents that share enough segments are put in the same cluster.  Each document leaves out as many
+2. Sets that share enough segments are put in the same cluster.  Each document leaves out as many
    shared segments as linked documents have to spare, in one order for all, so a common passage joins few.
 3. Clusters are compared in tiles of a size band, first by bitmap signatures alone.  They bound the overlap of
    two sets from above, so documents that cannot reach the threshold leave and large clusters fall apart.
@@ -85,6 +85,31 @@ def segment_keys(hashes: np.ndarray, percent: int, edges: np.ndarray) -> tuple[n
     return (np.concatenate(keys) if keys else np.zeros(0, np.uint64)), leave
 
 
+def fingerprint(hashes: np.ndarray) -> int:
+    """One signed 64-bit number for a set; 0 for the empty set."""
+    return int(mix(hashes).sum(dtype=np.uint64).view(np.int64))
+
+
+def _keys_of_sets(batches, length: int, percent: int):
+    """The segment keys of every set, each with the set's fingerprint; a set that a task meets again is passed over."""
+    edges, seen = band_edges(percent), set()
+    for batch in batches:
+        for part in (batch.slice(a, 1_000) for a in range(0, len(batch), 1_000)):
+            sets, keys, leave = [], [np.zeros(0, np.uint64)], []
+            for hashes in shingle_sets(part["text"], length):
+                low = fingerprint(hashes)
+                if low in seen:
+                    continue
+                seen.add(low)
+                found, spare = segment_keys(hashes, percent, edges)
+                sets.append((low, len(found)))
+                keys.append(found)
+                leave.append(np.array(spare, np.int32)[(found & np.uint64(1)).astype(np.int64)])
+            if sets:
+                low, n = np.array(sets, np.int64).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(low, n)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(leave))], ["low", "key", "leave"])
+
+
 def signature(hashes: np.ndarray) -> np.ndarray:
     """A bitmap with one bit set for each shingle; its length is a power of two that grows with the set."""
     n = max(SIGNATURE_BITS, 1 << (2 * len(hashes)).bit_length())
@@ -147,37 +172,35 @@ def link_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     def describe(batches):
         for batch in batches:
             for part in (batch.slice(a, 1_000) for a in range(0, len(batch), 1_000)):
-                size, low, high, keys, leave, bits = [], [], [], [], [], []
+                size, low, high, bits = [], [], [], []
                 for hashes in shingle_sets(part["text"], length):
                     size.append(len(hashes))
-                    spread = mix(hashes)
-                    low.append(int(spread.sum().view(np.int64)) if len(hashes) else 0)
-                    high.append(int(mix(spread ^ _SEGMENT).sum().view(np.int64)) if len(hashes) else 0)
-                    found, spare = segment_keys(hashes, percent, edges)
-                    keys.append(found.view(np.int64))
-                    leave.append(spare)
+                    low.append(fingerprint(hashes))
+                    high.append(fingerprint(mix(hashes) ^ _SEGMENT))
                     bits.append(signature(hashes).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(np.searchsorted(edges, size, "right"), pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(leave, pa.list_(pa.int32())), pa.array(bits, pa.binary())],
-                    ["row", "doc_id", "text_key", "n_shingles", "band", "low", "high", "keys", "leave", "bits"],
+                    [part["row"], part["doc_id"], part["text_key"], pa.array(size, pa.int64()), pa.array(np.searchsorted(edges, size, "right"), pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(bits, pa.binary())],
+                    ["row", "doc_id", "text_key", "n_shingles", "band", "low", "high", "bits"],
                 )
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_key(texts["text"]).alias("text_key"), "text")
-    sets = numbered.mapInArrow(describe, "row long, doc_id long, text_key long, n_shingles long, band int, low long, high long, keys array<long>, leave array<int>, bits binary").checkpoint()
+    sets = numbered.mapInArrow(describe, "row long, doc_id long, text_key long, n_shingles long, band int, low long, high long, bits binary").checkpoint()
 
     same = sets.where("n_shingles > 0").groupBy("low", "high").agg(F.min("row").alias("root"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = sets.where("n_shingles > 0").select("row", "low", "high").join(same, ["low", "high"]).where("row <> root").select(F.col("row").alias("a"), F.col("root").alias("b"))
     copies = copies.checkpoint()
-    single = sets.where("size(keys) > 0").join(copies.select(F.col("a").alias("row")), "row", "left_anti")
-
-    keyed = single.select("row", F.explode("keys").alias("key"), "leave").withColumn("leave", F.col("leave")[F.expr("int(key & 1)")])
-    # The first row of those with equal keys; reading along the order, no group is ever held.
-    along = Window.partitionBy("key").orderBy("row")
-    shared = keyed.select("*", F.first("row").over(along).alias("centre"), F.lead("row").over(along).alias("next")).where("row <> centre or next is not null")
-    place = F.row_number().over(Window.partitionBy("row", F.expr("key & 1")).orderBy("key"))
-    shared = shared.withColumn("place", place).where("place > leave and row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b"))
-    clusters = connected_components(shared).withColumnRenamed("node", "row")
-    signed = _tiles(single.select("row", "band", "n_shingles", "bits").join(clusters, "row"), SIGNATURE_TILE)
+    single = sets.join(copies.select(F.col("a").alias("row")), "row", "left_anti")
+
+    # Keys are many, so they are made from the texts here and never kept.  Equal sets from several tasks count once.
+    keyed = texts.select("text").mapInArrow(lambda batches: _keys_of_sets(batches, length, percent), "low long, key long, leave int")
+    along = Window.partitionBy("key").orderBy("low")
+    keyed = keyed.withColumn("before", F.lag("low").over(along)).where("before is null or before <> low")
+    # The first set of those with equal keys; reading along the order, no group is ever held.
+    shared = keyed.select("*", F.first("low").over(along).alias("centre"), F.lead("low").over(along).alias("next")).where("low <> centre or next is not null")
+    place = F.row_number().over(Window.partitionBy("low", F.expr("key & 1")).orderBy("key"))
+    shared = shared.withColumn("place", place).where("place > leave and low <> centre").select(F.col("low").alias("a"), F.col("centre").alias("b"))
+    clusters = connected_components(shared).withColumnRenamed("node", "low")
+    signed = _tiles(single.select("row", "low", "band", "n_shingles", "bits").join(clusters, "low").drop("low"), SIGNATURE_TILE)
     clusters = connected_components(_links_in_tiles(signed, percent)).withColumnRenamed("node", "row")
     members = _tiles(single.select("row", "doc_id", "text_key", "band").join(clusters, "row"), TILE)
     links = _links_in_tiles(_with_sets(texts, members.checkpoint(), length), percent)
