@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 def token_groups(texts: pa.Array, ids: Callable[[np.ndarray], tuple]) -> Iterator[tuple]:
     """``ids`` of the tokens of many texts at a time: the first row, each text's first token, and the arrays."""
     start, rows, parts, bounds, held = 0, 0, [], [np.zeros(1, np.int64)], 0
-    for block in blocks(texts):
+    for block in blocks(texts, limit=1_000_000):
         found, first = tokens_of(block)
         parts.append(ids(found))
         bounds.append(first[1:] + held)

@@ -40,6 +40,8 @@ SHARD_CELLS = 1 << 16
 KEYS_TOGETHER = 500_000
 #: Places from which on an anchor's windows are dealt to several tasks by their fingerprints.
 MANY_PLACES = 10_000
+#: Bytes of text within which copies are settled at once; the more, the fewer of them travel.
+COPIES_TOGETHER = 1_000_000
 
 
 def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ class Windows:
 
     def anchor_keys(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """One hash for each place where a gram is the anchor of some window."""
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], limit=COPIES_TOGETHER):
             values, first = self.items(block)
             starts = window_starts(first, self.length)
             if len(starts):
@@ -212,7 +214,7 @@ def repeated_spans(
     def candidates(batches):
         for batch in batches:
             ids, text_keys = batch["doc_id"], batch["text_key"].to_numpy()
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], limit=COPIES_TOGETHER):
                 values, first = windows.items(block)
                 at = window_starts(first, windows.length)
                 if not len(at):

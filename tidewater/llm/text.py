@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1_000_000
+#: Several arrays of 8 bytes a byte are made for each block, so small blocks keep a worker small.
+BLOCK_BYTES = 250_000
 _ODD = 0x9E3779B97F4A7C15  # the golden ratio in 64 bits; odd, so it has an inverse
 _MASK = (1 << 64) - 1
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
@@ -97,7 +98,7 @@ _powers = _PowerTables()
 def _powers_of(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+        steps = np.full(max(n + n // 8, 2 * BLOCK_BYTES), base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.multiply.accumulate(steps)
     return have[:n]
