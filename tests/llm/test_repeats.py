@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import repeated_strings
 from tidewater.llm import repeats
 from tidewater.llm.substring_dedup import _word_items, remove_repeated_passages, repeated_passage_report
-from tidewater.llm.suffix_dedup import remove_repeated_strings, repeated_string_report
+from tidewater.llm.suffix_dedup import cut_repeated_strings, remove_repeated_strings, repeated_string_report
 
 
 def passages(texts, window):
@@ -63,6 +63,13 @@ def test_strings_match_direct_counting(frame):
     assert sorted(((r.doc_id, len(r.removed or ()), bytes(r.kept)) for r in got), key=repr) == sorted(strings(corpus(), 90), key=repr)
 
 
+def test_cut_texts_keep_other_columns(frame):
+    clashing = frame.selectExpr("*", "'a' as removed", "2 as kept", "'r' as repeats_", "doc_id as _id", "'k' as _key")
+    got = sorted(map(tuple, cut_repeated_strings(clashing, length=90).collect()), key=repr)
+    kept = [(i, None if t is None else left.decode("utf-8", "ignore"), "clash", 7, "a", 2, "r", i, "k") for (i, t), (_, _, left) in zip(corpus(), strings(corpus(), 90))]
+    assert got == sorted(kept, key=repr)
+
+
 def test_common_anchors_match_direct_counting(frame, monkeypatch):
     monkeypatch.setattr(repeats, "MANY_PLACES", 20)
     test_passages_match_direct_counting(frame)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def mix_sources(docs: DataFrame, repeat_limit: float = REPEAT_LIMIT, entropy: fl
     tokens = np.array([r.tokens for r in totals], float)
     weights = source_weights(tokens, repeat_limit, entropy) if len(totals) else tokens
     wanted = budget if budget is not None else max(tokens / weights, default=0)
-    passes = [(r.source, float(w), float(w * wanted / t), int(t)) for r, w, t in zip(totals, weights, tokens)]
+    passes = pa.table({"source": [r.source for r in totals], "mix_weight": weights, "_passes": weights * wanted / tokens, "_total": tokens.astype(np.int64)})
     plan = docs.sparkSession.createDataFrame(passes, docs.select("source").schema.add("mix_weight", "double").add("_passes", "double").add("_total", "long"))
 
     every = blocks.join(F.broadcast(plan.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

@@ -314,11 +314,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 10_000
         yield pa.Table.from_batches(waiting)
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Put each text's spans beside it; the spans are the built side, so texts need no sort."""
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans").hint("shuffle_hash")
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key"))
-    return docs.drop("spans").join(spans, same, "left").drop("_id", "_key")
+def with_spans(docs: DataFrame, spans: DataFrame, column: str = "spans") -> DataFrame:
+    """Put each text's spans beside it, as ``column``; the spans are the built side, so texts need no sort."""
+    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias(column)).hint("shuffle_hash")
+    same = docs["doc_id"].cast("long").eqNullSafe(spans["_id"]) & (text_key(docs["text"]) == spans["_key"])
+    return docs.drop(column).join(spans, same, "left").drop(spans["_id"], spans["_key"])
 
 
 def text_key(text: Column) -> Column:

@@ -10,6 +10,8 @@ Each partition is sorted by that first key, and suffixes that share it by the fi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,12 @@ from tidewater.sources.tables import read_table
 
 LENGTH_BYTES = 400
 ANCHOR_BYTES = 64
+#: Texts that are cut and handed on together have about so many bytes.
+CUT_BYTES = 4_000_000
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
-    """Each document without the bytes covered by a ``length``-byte string that also starts elsewhere.
-
-    Needs ``doc_id`` and ``text`` (judged as UTF-8; null is empty).  Returns every input row with
-    ``removed`` (sorted, separate byte ranges; null if none) and ``kept``, the remaining bytes.  Cuts can
-    fall inside a multi-byte character, so ``kept`` is binary.  Copies of a row count as separate places.
-    Columns that are already called removed, kept or spans are replaced or left out.
-    """
-    docs = docs.drop("removed", "kept", "spans")
+def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with a last column of the byte spans that ``length``-byte strings with a copy elsewhere cover; they may overlap."""
 
     def unpack(bodies):
         sizes = np.array([len(x.as_buffer()) for x in bodies])
@@ -52,40 +49,64 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> Data
         unpack=unpack,
         exchange=lambda runs: runs.repartitionByRange("anchor").sortWithinPartitions("anchor"),
     )
+    longer = max(map(len, docs.columns)) + 1  # than any name of docs, so that none clashes
+    return with_spans(docs, spans, "repeats".ljust(longer, "_"))
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[int, list, list]]:
+    """For runs of texts: the first row, each text's merged spans, and its remaining bytes."""
+    for block in blocks(texts, limit=CUT_BYTES):
+        removed, kept = [], []
+        for i in range(block.rows):
+            text = block.data[block.offsets[i] : block.offsets[i + 1]]
+            merged = []
+            for span in sorted((x["start"], x["stop"]) for x in spans[block.first + i].as_py() or ()):
+                if merged and span[0] <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], span[1])
+                else:
+                    merged.append(list(span))
+            edges = [0, *(x for span in merged for x in span), len(text)]
+            kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+            removed.append([{"start": a, "stop": b} for a, b in merged] or None)
+        yield block.first, removed, kept
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
+    """Each document without the bytes covered by a ``length``-byte string that also starts elsewhere.
+
+    Needs ``doc_id`` and ``text`` (judged as UTF-8; null is empty).  Returns every input row with
+    ``removed`` (sorted, separate byte ranges; null if none) and ``kept``, the remaining bytes.  Cuts can
+    fall inside a multi-byte character, so ``kept`` is binary.  Copies of a row count as separate places.
+    Columns that are already called removed or kept are replaced.
+    """
+    docs = docs.drop("removed", "kept")
+    columns, ranges = docs.columns, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
     def cut(batches):
         for batch in batches:
-            spans = batch["spans"]
-            for block in blocks(batch["text"], limit=16_000_000):
-                removed, kept = [], []
-                for i in range(block.rows):
-                    text = block.data[block.offsets[i] : block.offsets[i + 1]]
-                    merged = []
-                    for span in sorted((x["start"], x["stop"]) for x in spans[block.first + i].as_py() or ()):
-                        if merged and span[0] <= merged[-1][1]:
-                            merged[-1][1] = max(merged[-1][1], span[1])
-                        else:
-                            merged.append(list(span))
-                    edges = [0, *(x for span in merged for x in span), len(text)]
-                    kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
-                    removed.append([{"start": a, "stop": b} for a, b in merged] or None)
-                rows = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([*(rows[c] for c in columns), pa.array(removed, ranges), pa.array(kept, pa.binary())], [*columns, "removed", "kept"])
+            for first, removed, kept in _cut(batch["text"], batch.column(len(columns))):
+                rows = batch.slice(first, len(kept))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(removed, ranges), pa.array(kept, pa.binary())], [*columns, "removed", "kept"])
 
-    columns, ranges = docs.columns, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
     schema = docs.select("*", F.lit(None).cast("array<struct<start:int,stop:int>>").alias("removed"), F.lit(None).cast("binary").alias("kept")).schema
-    return with_spans(docs, spans).mapInArrow(cut, schema)
+    return _with_repeats(docs, length).mapInArrow(cut, schema)
 
 
 def cut_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
-    """``docs`` with repeated strings cut from their texts; characters that a cut splits go as a whole."""
-    def decode(batches):
+    """``docs`` with repeated strings cut from their texts; characters that a cut splits go as a whole.
+
+    Null texts stay null, and all other columns stay as they are, whatever their names.
+    """
+    columns, text = docs.columns, docs.columns.index("text")
+
+    def cut(batches):
         for batch in batches:
-            texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in zip(batch["text"].is_valid().to_pylist(), batch["kept"].to_pylist())]
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            for first, _, kept in _cut(batch["text"], batch.column(len(columns))):
+                rows = batch.slice(first, len(kept)).select(columns)
+                texts = [new.decode("utf-8", "ignore") if there else None for new, there in zip(kept, rows["text"].is_valid().to_pylist())]
+                yield rows.set_column(text, "text", pa.array(texts, pa.string()))
 
-    cut = remove_repeated_strings(docs, length)
-    return cut.mapInArrow(decode, cut.schema).select(*docs.columns)
+    return _with_repeats(docs, length).mapInArrow(cut, docs.schema)
 
 
 def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
