@@ -187,11 +187,20 @@ def test_local_subtrees_equal_distributed_growth(spark):
     local = fit_tree(df, ["a", "b", "c"], "label", 5, 3)
 
     def shape(t):
-        return {k: (v.feature, v.threshold, v.counts, round(v.gain, 9)) for k, v in t.nodes.items()}
+        return [(places, v.depth, v.feature, v.threshold, v.counts, round(v.gain, 9)) for v, *places in t.preorder()]
 
     assert shape(spread) == shape(local)
 
 
+@pytest.mark.parametrize("local_rows", [20_000, 96])
+def test_unlimited_tree_passes_sixty_levels(spark, local_rows):
+    df = spark.range(100).select(F.col("id").cast("double").alias("x"), (F.col("id") % 2).cast("int").alias("label"))
+    tree = fit_tree(df, ["x"], "label", local_rows=local_rows)  # alternating labels: each split parts one row from the rest
+    assert max(nd.depth for nd in tree.nodes.values()) == 99
+    assert tree.leaf_count() == 100
+    assert df.where(tree.prediction(F.array("x")) != F.col("label")).count() == 0
+
+
 def test_blocked_running_counts_equal_single_window(spark):
     from tidewater.operators import trees
 

@@ -14,6 +14,7 @@ the lowest.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,20 +23,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-MAX_LEVELS = 60  # node ids are heap positions in a long
 CHECKPOINT_EVERY = 4
 
 
 @dataclass
 class Node:
     key: object
-    heap: int
+    id: int  # 1 for the root; the others are numbered as they arise, so a tree can have any depth
     depth: int
     counts: list[int]
     prediction: object
     feature: int | None = None
     threshold: float | None = None
     gain: float = 0.0
+    left: int | None = None  # the right child has the next id
 
     @property
     def n(self) -> int:
@@ -46,7 +47,14 @@ class Node:
 class Tree:
     features: list[str]
     classes: list
-    nodes: dict = field(default_factory=dict)  # (key, heap) -> Node
+    nodes: dict = field(default_factory=dict)  # (key, id) -> Node
+    last_id: dict = field(default_factory=dict)
+
+    def new_ids(self, key, n: int) -> int:
+        """The first of ``n`` unused ids in a row."""
+        first = self.last_id.get(key, 1) + 1
+        self.last_id[key] = first + n - 1
+        return first
 
     def keys(self):
         return sorted({k for k, _ in self.nodes}, key=lambda v: (v is None, v))
@@ -56,29 +64,27 @@ class Tree:
 
     def prediction(self, x: Column, key=None) -> Column:
         """The tree as a nested Column expression over the feature array ``x``."""
-
-        def build(heap: int) -> Column:
-            nd = self.nodes[(key, heap)]
+        below: dict[int, Column] = {}
+        for nd, node_id, _, left, right in reversed(self.preorder(key)):
             if nd.feature is None:
-                return F.lit(nd.prediction)
-            return F.when(F.get(x, F.lit(nd.feature)) <= F.lit(nd.threshold), build(2 * heap)).otherwise(build(2 * heap + 1))
-
-        return build(1)
+                below[node_id] = F.lit(nd.prediction)
+            else:
+                goes_left = F.get(x, F.lit(nd.feature)) <= F.lit(nd.threshold)
+                below[node_id] = F.when(goes_left, below.pop(left)).otherwise(below.pop(right))
+        return below[0]
 
     def preorder(self, key=None) -> list[tuple[Node, int, int | None, int | None, int | None]]:
         """(node, node_id, parent_id, left_id, right_id) in preorder, left child first, root 0."""
         out = []
-
-        def visit(heap: int, parent: int | None):
-            nd = self.nodes[(key, heap)]
-            my_id = len(out)
-            out.append([nd, my_id, parent, None, None])
+        waiting = [(1, None, None)]
+        while waiting:
+            at, parent, side = waiting.pop()
+            nd = self.nodes[(key, at)]
+            if parent is not None:
+                out[parent][side] = len(out)
             if nd.feature is not None:
-                out[my_id][3] = visit(2 * heap, my_id)
-                out[my_id][4] = visit(2 * heap + 1, my_id)
-            return my_id
-
-        visit(1, None)
+                waiting += [(nd.left + 1, len(out), 4), (nd.left, len(out), 3)]
+            out.append([nd, len(out), parent, None, None])
         return [tuple(r) for r in out]
 
     def importances(self, key=None) -> list[float]:
@@ -93,9 +99,11 @@ class Tree:
 LOCAL_ROWS = 20_000  # a node with at most this many rows is finished inside one task
 
 
-def _grow_local(classes: list, max_depth: int, min_leaf: int, key_names: list[str], n_features: int):
+def _grow_local(classes: list, max_depth: float, min_leaf: int, key_names: list[str], n_features: int):
     """Grow the whole subtree of one small node in NumPy with exactly the distributed rules.
 
+    Nodes are numbered within the subtree: ``_at`` is 0 for its root, ``_left`` the left child's number.
+
     Integer class counts keep the split scores bit-identical to the Spark path: the score
     numerator is an exact integer below 2^53 for nodes of at most LOCAL_ROWS rows.
     """
@@ -105,16 +113,16 @@ def _grow_local(classes: list, max_depth: int, min_leaf: int, key_names: list[st
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x_all = np.stack(pdf["_x"].to_numpy()).astype(np.float64)
         y_all = np.array([index[v] for v in pdf["_y"].to_numpy()], dtype=np.int64)
-        root = int(pdf["_node"].iloc[0])
         depth0 = int(pdf["_depth"].iloc[0])
         out = []
-        stack = [(root, depth0, np.arange(len(y_all)))]
+        used = 1
+        stack = [(0, depth0, np.arange(len(y_all)))]
         while stack:
-            heap, depth, idx = stack.pop()
+            at, depth, idx = stack.pop()
             y = y_all[idx]
             counts = np.bincount(y, minlength=kc)
             m = len(idx)
-            row = {"_node": heap, "_depth": depth, "_feature": -1, "_threshold": 0.0, "_gain": 0.0}
+            row = {"_at": at, "_left": -1, "_depth": depth, "_feature": -1, "_threshold": 0.0, "_gain": 0.0}
             for i in range(kc):
                 row[f"c{i}"] = int(counts[i])
             pure = int(np.count_nonzero(counts)) <= 1
@@ -151,13 +159,14 @@ def _grow_local(classes: list, max_depth: int, min_leaf: int, key_names: list[st
                 out.append(row)
                 continue
             score, j, thr = best
-            row.update(_feature=j, _threshold=thr, _gain=score - float(a_parent) / float(m))
+            row.update(_left=used, _feature=j, _threshold=thr, _gain=score - float(a_parent) / float(m))
             out.append(row)
             go_left = x_all[idx, j] <= thr
-            stack.append((2 * heap + 1, depth + 1, idx[~go_left]))
-            stack.append((2 * heap, depth + 1, idx[go_left]))
+            stack.append((used + 1, depth + 1, idx[~go_left]))
+            stack.append((used, depth + 1, idx[go_left]))
+            used += 2
         frame = pd.DataFrame(out)
-        for name in key_names:
+        for name in [*key_names, "_node"]:
             frame[name] = pdf[name].iloc[0]
         return frame
 
@@ -167,6 +176,8 @@ def _grow_local(classes: list, max_depth: int, min_leaf: int, key_names: list[st
 def _local_schema(level: DataFrame, keys: list[str], kc: int) -> StructType:
     fields = [level.schema[k] for k in keys] + [
         StructField("_node", LongType()),
+        StructField("_at", IntegerType()),
+        StructField("_left", IntegerType()),
         StructField("_depth", IntegerType()),
         StructField("_feature", IntegerType()),
         StructField("_threshold", DoubleType()),
@@ -203,7 +214,7 @@ def fit_tree(
         classes = sorted(r[0] for r in data.select("_y").distinct().collect())
     tree = Tree(list(features), list(classes))
     level = data.withColumn("_node", F.lit(1).cast("long")).persist()
-    limit = MAX_LEVELS if max_depth is None else min(max_depth, MAX_LEVELS)
+    limit = math.inf if max_depth is None else max_depth
     depth = 0
     while True:
         count_cols = [F.count(F.when(F.col("_y") == F.lit(c), 1)).alias(f"c{i}") for i, c in enumerate(classes)]
@@ -215,7 +226,7 @@ def fit_tree(
             k = r[key] if key else None
             counts = [int(r[f"c{i}"]) for i in range(len(classes))]
             nd = Node(k, int(r["_node"]), depth, counts, _majority(counts, classes))
-            tree.nodes[(k, nd.heap)] = nd
+            tree.nodes[(k, nd.id)] = nd
             pure = sum(1 for c in counts if c > 0) <= 1
             if not pure and depth < limit and nd.n >= 2 * min_leaf:
                 (small if nd.n <= local_rows else splittable).append(nd)
@@ -229,20 +240,19 @@ def fit_tree(
             k = r[key] if key else None
             nd = tree.nodes[(k, int(r["_node"]))]
             nd.feature, nd.threshold, nd.gain = int(r["j"]), float(r["thr"]), float(r["gain"])
-            chosen.append((k, nd.heap, nd.feature, nd.threshold))
+            nd.left = tree.new_ids(k, 2)
+            chosen.append((k, nd.id, nd.feature, nd.threshold, nd.left))
         if not chosen:
             break
-        if depth + 1 > MAX_LEVELS:
-            raise RuntimeError("tree deeper than supported")
-        schema = (f"{key} {dict(rows.dtypes)[key]}, " if key else "") + "_node long, _j int, _thr double"
-        table = spark.createDataFrame([(*([k] if key else []), h, j, t) for k, h, j, t in chosen], schema)
+        schema = (f"{key} {dict(rows.dtypes)[key]}, " if key else "") + "_node long, _j int, _thr double, _left long"
+        table = spark.createDataFrame([(*([k] if key else []), *split) for k, *split in chosen], schema)
         # The split table is one row per node being split: the model, broadcast to the rows.
         routed = level.join(F.broadcast(table), on=keys + ["_node"], how="inner").select(
             *keys,
             "_x",
             "_y",
-            F.when(F.get(F.col("_x"), F.col("_j")) <= F.col("_thr"), F.col("_node") * 2)
-            .otherwise(F.col("_node") * 2 + 1)
+            F.when(F.get(F.col("_x"), F.col("_j")) <= F.col("_thr"), F.col("_left"))
+            .otherwise(F.col("_left") + 1)
             .alias("_node"),
         )
         depth += 1
@@ -256,7 +266,7 @@ def fit_tree(
 def _node_keys(spark, level: DataFrame, nodes: list[Node], keys: list[str]) -> DataFrame:
     key = keys[0] if keys else None
     schema = (f"{key} {dict(level.dtypes)[key]}, " if key else "") + "_node long"
-    return spark.createDataFrame([(*([nd.key] if key else []), nd.heap) for nd in nodes], schema)
+    return spark.createDataFrame([(*([nd.key] if key else []), nd.id) for nd in nodes], schema)
 
 
 def _finish_small(spark, tree: Tree, level: DataFrame, nodes: list[Node], keys, classes, limit, min_leaf, n_features):
@@ -267,13 +277,18 @@ def _finish_small(spark, tree: Tree, level: DataFrame, nodes: list[Node], keys,
     grown = rows.groupBy(*keys, "_node").applyInPandas(
         _grow_local(list(classes), limit, min_leaf, list(keys), n_features), _local_schema(level, keys, len(classes))
     )
+    subtrees: dict[tuple, list] = {}
     for r in grown.collect():  # the subtrees' nodes: model-sized
-        k = r[keys[0]] if keys else None
-        counts = [int(r[f"c{i}"]) for i in range(len(classes))]
-        nd = Node(k, int(r["_node"]), int(r["_depth"]), counts, _majority(counts, classes))
-        if r["_feature"] >= 0:
-            nd.feature, nd.threshold, nd.gain = int(r["_feature"]), float(r["_threshold"]), float(r["_gain"])
-        tree.nodes[(k, nd.heap)] = nd
+        subtrees.setdefault((r[keys[0]] if keys else None, int(r["_node"])), []).append(r)
+    for (k, root), below in subtrees.items():
+        first = tree.new_ids(k, len(below) - 1) - 1
+        for r in below:
+            counts = [int(r[f"c{i}"]) for i in range(len(classes))]
+            nd = Node(k, first + r["_at"] if r["_at"] else root, int(r["_depth"]), counts, _majority(counts, classes))
+            if r["_feature"] >= 0:
+                nd.feature, nd.threshold, nd.gain = int(r["_feature"]), float(r["_threshold"]), float(r["_gain"])
+                nd.left = first + r["_left"]
+            tree.nodes[(k, nd.id)] = nd
 
 
 ROWS_PER_VALUE_BLOCK = 200_000
@@ -330,7 +345,7 @@ def _best_splits(spark, level: DataFrame, nodes: list[Node], keys: list[str], cl
     node_schema = (f"{key} {dict(level.dtypes)[key]}, " if key else "") + "_node long, _n long, " + ", ".join(
         f"t{i} long" for i in range(kc)
     )
-    node_rows = [(*([nd.key] if key else []), nd.heap, nd.n, *nd.counts) for nd in nodes]
+    node_rows = [(*([nd.key] if key else []), nd.id, nd.n, *nd.counts) for nd in nodes]
     node_df = F.broadcast(spark.createDataFrame(node_rows, node_schema))
     sub = level.join(node_df.select(*keys, "_node"), on=keys + ["_node"], how="left_semi")
     long = sub.select(*keys, "_node", F.posexplode("_x").alias("j", "v"), "_y")
