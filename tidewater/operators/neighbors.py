@@ -1,101 +1,177 @@
-"""Exact k-nearest-neighbour search as a blocked Spark join.
-
-Training rows are hashed into T blocks and query rows into Q blocks; each (query block, train
-block) pair meets in one cogrouped task that keeps, per query, the k nearest rows of that train
-block (NumPy over Arrow batches).  A window over the query's T*k candidates then keeps the k
-nearest overall.  Every group is bounded by the block size, neither side is collected, and the
-work is spread over Q*T tasks.  Distances are Euclidean; ties go to the lower training id, and
-the vote picks the most common label, ties to the lowest label.
+"""Exact k-nearest-neighbour search over blocks of rows that lie close together.
+
+Training rows are cut into blocks by their place in feature space.  Every query first looks into its own block, which
+bounds how far its neighbours can be, and then into all blocks that are as close as that.  Equal points are searched once,
+and of equal training points only the k lowest ids can be neighbours.  Every task meets one block and a bounded part of the
+queries; neither side is collected.  Distances are Euclidean; ties go to the lower training id, and the vote picks the most
+common label, ties to the lowest label.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-DEFAULT_BLOCK_ROWS = 2048
-QUERY_CHUNK = 128
-# Squared distances are compared after rounding to this many decimals, so that distances equal
-# in decimal terms (e.g. 0.1^2 + 0.3^2 and 0.3^2 + 0.1^2) tie and go to the lower id everywhere.
-DISTANCE_DECIMALS = 9
-
-
-def rounded_sq_distances(xq: np.ndarray, xt: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, rounded for tie-stable ordering."""
-    diff = xq[:, None, :] - xt[None, :, :]
-    return np.round(np.einsum("ijk,ijk->ij", diff, diff), DISTANCE_DECIMALS)
-
-
-def _top_k_block(xq: np.ndarray, xt: np.ndarray, tid: np.ndarray, k: int):
-    """(query index, train index, distance) of the k nearest training rows of every query row."""
-    n = xt.shape[0]
-    kk = min(k, n)
-    q_idx, t_idx, dist = [], [], []
-    for s in range(0, xq.shape[0], QUERY_CHUNK):
-        d2 = rounded_sq_distances(xq[s : s + QUERY_CHUNK], xt)
-        for i in range(d2.shape[0]):
-            d = d2[i]
-            if n > kk:
-                thr = np.partition(d, kk - 1)[kk - 1]
-                cand = np.nonzero(d <= thr)[0]
-            else:
-                cand = np.arange(n)
-            order = np.lexsort((tid[cand], d[cand]))[:kk]
-            sel = cand[order]
-            q_idx.append(np.full(sel.shape[0], s + i))
-            t_idx.append(sel)
-            dist.append(d[sel])
-    return np.concatenate(q_idx), np.concatenate(t_idx), np.concatenate(dist)
-
-
-def _local_top_k(k: int, key_names: list[str], label_type):
-    def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            src = q if not q.empty else t
-            lab = t["_lab"] if not t.empty else q["_qlab"]
-            empty = {name: src[name].iloc[:0].to_numpy() for name in key_names}
-            empty.update(
-                _qid=np.array([], dtype=np.int64),
-                _qlab=lab.iloc[:0].to_numpy(),
-                _tid=np.array([], dtype=np.int64),
-                _lab=lab.iloc[:0].to_numpy(),
-                _dist=np.array([], dtype=np.float64),
-            )
-            return pd.DataFrame(empty)
-        # A group may hold several problem keys (hashed together); rows only meet rows of their key.
-        if key_names:
-            q_groups = q.groupby(key_names, sort=False, dropna=False).indices
-            t_groups = t.groupby(key_names, sort=False, dropna=False).indices
-            pairs = [(qi, t_groups[kv]) for kv, qi in q_groups.items() if kv in t_groups]
-        else:
-            pairs = [(np.arange(len(q)), np.arange(len(t)))]
-        xq_all = np.stack(q["_x"].to_numpy()).astype(np.float64)
-        xt_all = np.stack(t["_x"].to_numpy()).astype(np.float64)
-        tid_all = t["_tid"].to_numpy()
-        parts_q, parts_t, parts_d = [], [], []
-        for qi, ti in pairs:
-            a, b, d = _top_k_block(xq_all[qi], xt_all[ti], tid_all[ti], k)
-            parts_q.append(qi[a])
-            parts_t.append(ti[b])
-            parts_d.append(d)
-        if not parts_q:
-            return run(q.iloc[:0], t)
-        qi = np.concatenate(parts_q)
-        ti = np.concatenate(parts_t)
-        out = {name: q[name].to_numpy()[qi] for name in key_names}
-        out["_qid"] = q["_qid"].to_numpy()[qi]
-        out["_qlab"] = q["_qlab"].to_numpy()[qi]
-        out["_tid"] = tid_all[ti]
-        out["_lab"] = t["_lab"].to_numpy()[ti]
-        out["_dist"] = np.concatenate(parts_d)
-        return pd.DataFrame(out)
-
-    return run
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+
+from tidewater.operators.blocks import DISTANCE_DECIMALS, Cuts, box_gaps, nearest_rows
+from tidewater.session import work_dir
+
+#: Queries that one task compares with a block, and rows of each block that are looked at to place the cuts.
+TASK_QUERIES, ROWS_TO_CUT = 32_768, 32
+#: Partitions that hold all pairs of a block and its queries, at most.
+MOST_TASKS = 1_024
+
+
+def default_block_rows(features: int) -> int:
+    """Rows of a block: with more features neighbours are spread over more blocks, so these are larger and fewer."""
+    return 2048 << min(features, 6)
+
+
+def _points(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    x = table["_x"].combine_chunks() if isinstance(table, pa.Table) else table["_x"]
+    return x.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+
+
+def _same_problem(queries: pa.Table, known: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of both sides for every problem that both have."""
+    sides = []
+    for table in (queries, known):
+        coded = pc.dictionary_encode(table["_key"].combine_chunks())
+        codes = coded.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        sides.append(dict(zip(coded.dictionary.to_pylist(), np.split(order, np.cumsum(np.bincount(codes))[:-1]))))
+    return [(rows, sides[1][key]) for key, rows in sides[0].items() if key in sides[1]]
+
+
+def _with_columns(table: pa.Table, names: list[str], more: dict[str, pa.Array]) -> pa.Table:
+    return pa.table({c: table[c] for c in names} | more)
+
+
+def _search(queries: pa.Table, known: pa.Table, k: int, reach: np.ndarray):
+    """(query row, known row, squared distance), ordered by query and distance within a problem."""
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+    if len(queries) and len(known):
+        xq, xt, ids = _points(queries), _points(known), known["_tid"].to_numpy()
+        for q, t in _same_problem(queries, known):
+            query, row, distance = nearest_rows(xq[q], reach[q], xt[t], ids[t], k)
+            found.append((q[query], t[row], distance))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _meet(wanted: DataFrame, known: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """``run`` over each block's queries and known rows; blocks with very many queries are dealt to several tasks."""
+    parts = wanted.groupBy("_block").agg(F.ceil(F.count("*") / TASK_QUERIES).cast("int").alias("_parts")).checkpoint()
+    groups = parts.agg(F.sum("_parts")).collect()[0][0] or 1
+    wanted = wanted.join(F.broadcast(parts), "_block").withColumn("_part", F.pmod(F.xxhash64("_x"), "_parts").cast("int"))
+    known = known.join(F.broadcast(parts), "_block").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    # The work is in the distances, not in the size of the input: a fixed number of partitions keeps tasks from being merged.
+    tasks = min(groups, MOST_TASKS)
+    wanted, known = (side.drop("_parts").repartition(tasks, "_block", "_part") for side in (wanted, known))
+    return wanted.groupBy("_block", "_part").cogroup(known.groupBy("_block", "_part")).applyInArrow(run, schema)
+
+
+def _nearest(train: DataFrame, queries: DataFrame, k: int, features: int, block_rows: int) -> DataFrame:
+    """(_key, _x, _near) for each distinct point of ``queries`` that has a neighbour.
+
+    _near holds (_dist, _tid, _lab) of the k nearest rows of ``train`` with the same _key, with squared distances.
+    """
+    work_dir(train.sparkSession)  # names the checkpoint folder
+    point = ["_key", "_x"]
+    whole = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
+    lowest = Window.partitionBy(*point).orderBy("_tid")
+    known = train.where(whole).withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= k).drop("_place").checkpoint()
+    wanted = queries.select(*point).where(whole).distinct()
+
+    depth = max(0, math.ceil(math.log2(max(known.count(), 1) / block_rows)))
+    place = F.lit(0).cast("long")
+    if depth:
+        some = known.where(F.pmod(F.xxhash64("_tid"), F.lit(max(1, block_rows // ROWS_TO_CUT))) == 0)
+        cuts = Cuts.fit(_points(some.select("_x").toArrow()), depth)
+
+        @pandas_udf("long")
+        def block(points: pd.Series) -> pd.Series:
+            return pd.Series(cuts.block(np.stack(points)) if len(points) else [], dtype="int64")
+
+        place = block("_x")
+    known, wanted = known.withColumn("_block", place), wanted.withColumn("_block", place).checkpoint()
+
+    def bound(queries: pa.Table, known: pa.Table) -> pa.Table:
+        reach = np.full(len(queries), np.inf)
+        query, _, distance = _search(queries, known, k, reach)
+        last = np.flatnonzero(np.bincount(query, minlength=len(queries))[query] == k)
+        np.maximum.at(farthest := np.zeros(len(queries)), query[last], distance[last])
+        reach[query[last]] = farthest[query[last]]
+        return _with_columns(queries, point, {"_reach": pa.array(reach)})
+
+    def search(queries: pa.Table, known: pa.Table) -> pa.Table:
+        query, row, distance = _search(queries, known, k, queries["_reach"].to_numpy() if len(queries) else np.zeros(0))
+        start = np.flatnonzero(np.diff(query, prepend=-1))
+        ends = pa.array(np.append(start, len(query)), pa.int32())
+        near = {"_dist": pa.array(distance)} | {c: known[c].combine_chunks().take(pa.array(row)) for c in ("_tid", "_lab") if len(known)}
+        return _with_columns(queries.take(pa.array(query[start])), point, {c: pa.ListArray.from_arrays(ends, v) for c, v in near.items()})
+
+    fields = [wanted.schema[c] for c in point]
+    reached = _meet(wanted, known, bound, StructType([*fields, StructField("_reach", DoubleType())])).checkpoint()
+    # Queries look into every block whose box of rows is not farther than the neighbours found so far.
+    side = lambda pick: [pick(F.col("_x")[j]) for j in range(features)]
+    boxes: dict[str, list] = {}
+    for row in known.groupBy("_key", "_block").agg(F.array(*side(F.min)).alias("low"), F.array(*side(F.max)).alias("high")).collect():  # a row for each block
+        boxes.setdefault(row["_key"], []).append((row["_block"], row["low"], row["high"]))
+    boxes = {key: tuple(map(np.array, zip(*found))) for key, found in boxes.items()}
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, reach, keys = _points(batch), batch["_reach"].to_numpy(), pc.dictionary_encode(batch["_key"])
+            for code, key in enumerate(keys.dictionary.to_pylist()):
+                if key in boxes:
+                    blocks, low, high = boxes[key]
+                    rows = np.flatnonzero(keys.indices.to_numpy() == code)
+                    row, box = np.nonzero(box_gaps(x[rows], low, high) <= (reach[rows] * (1 + 1e-12) + 1e-8)[:, None])
+                    yield pa.RecordBatch.from_pydict({c: batch[c].take(pa.array(rows[row])) for c in (*point, "_reach")} | {"_block": pa.array(blocks[box])})
+
+    visits = reached.mapInArrow(visit, StructType([*fields, StructField("_reach", DoubleType()), StructField("_block", LongType())]))
+    lists = [("_dist", DoubleType()), ("_tid", LongType()), ("_lab", train.schema["_lab"].dataType)]
+    schema = StructType([*fields, *[StructField(c, ArrayType(t)) for c, t in lists]])
+    met = _meet(visits, known, search, schema)
+    merged = met.groupBy(*point).agg(*[F.flatten(F.collect_list(c)).alias(c) for c, _ in lists])
+    return merged.select(*point, F.slice(F.array_sort(F.arrays_zip(*[c for c, _ in lists])), 1, k).alias("_near"))
+
+
+def _answers(
+    train: DataFrame,
+    queries: DataFrame,
+    features: list[str],
+    k: int,
+    train_id: str,
+    query_id: str,
+    label: str,
+    query_label: str | None,
+    keys: list[str],
+    answer: Callable[[Column], Column],
+    block_rows: int | None = None,
+) -> DataFrame:
+    """(keys, _qid, _qlab, answer) for every query with a neighbour; ``answer`` is worked out once for equal queries."""
+    point = [(F.to_json(F.struct(*keys)) if keys else F.lit("")).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("_x")]
+    known = train.select(*point, F.col(train_id).cast("long").alias("_tid"), F.col(label).alias("_lab"))
+    qlab = F.col(query_label) if query_label else F.lit(None).cast(train.schema[label].dataType)
+    asked = queries.select(*keys, *point, F.col(query_id).cast("long").alias("_qid"), qlab.alias("_qlab"))
+    near = _nearest(known, asked, k, len(features), block_rows or default_block_rows(len(features)))
+    return asked.join(near.select("_key", "_x", answer(F.col("_near")).alias("answer")), ["_key", "_x"]).select(*keys, "_qid", "_qlab", "answer")
+
+
+def _most_common(near: Column) -> Column:
+    """The most common label among neighbours, ties to the lowest."""
+    labels = F.filter(near["_lab"], lambda v: v.isNotNull())
+    votes = F.transform(F.array_distinct(labels), lambda v: F.struct((-F.size(F.filter(labels, lambda w: w == v))).alias("n"), v.alias("label")))
+    return F.array_min(votes)["label"]
 
 
 def knn_neighbors(
@@ -108,79 +184,16 @@ def knn_neighbors(
     label: str,
     query_label: str | None = None,
     keys: list[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """(keys, _qid, _qlab, rank, _tid, _lab, _dist): the k nearest training rows of every query.
 
     With ``keys``, each key is an independent problem (e.g. one per fold): a query only sees
-    training rows with equal keys.
+    training rows with equal keys.  Rows that lack a feature take no part.
     """
-    keys = list(keys)
-    n_train = train.count()
-    n_query = queries.count()
-    if keys:
-        # Blocks only need to split the largest problem; small problems share hashed buckets.
-        biggest_t = train.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-        biggest_q = queries.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-        t_blocks = max(1, math.ceil(biggest_t / block_rows))
-        q_blocks = max(1, math.ceil(biggest_q / block_rows))
-    else:
-        t_blocks = max(1, math.ceil(n_train / block_rows))
-        q_blocks = max(1, math.ceil(n_query / block_rows))
-    feat = F.array(*[F.col(c).cast("double") for c in features])
-    # Problem keys are hashed into buckets of about block_rows rows; a bucket's rows are split
-    # into the query and training blocks like everything else, so every group stays bounded.
-    k_buckets = max(1, math.ceil(max(n_train, n_query) / block_rows)) if keys else 1
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(k_buckets)).cast("int") if keys else F.lit(0)
-    t = train.select(
-        *keys,
-        F.col(train_id).cast("long").alias("_tid"),
-        feat.alias("_x"),
-        F.col(label).alias("_lab"),
-        bucket.alias("_kb"),
-        F.pmod(F.xxhash64(F.col(train_id)), F.lit(t_blocks)).cast("int").alias("_tb"),
-    ).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
-    qlab = F.col(query_label) if query_label else F.lit(None).cast(train.schema[label].dataType)
-    q = queries.select(
-        *keys,
-        F.col(query_id).cast("long").alias("_qid"),
-        feat.alias("_x"),
-        qlab.alias("_qlab"),
-        bucket.alias("_kb"),
-        F.pmod(F.xxhash64(F.col(query_id)), F.lit(q_blocks)).cast("int").alias("_qb"),
-    ).withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))))
-    label_type = train.schema[label].dataType
-    key_fields = [train.schema[kname] for kname in keys]
-    schema = StructType(
-        key_fields
-        + [
-            StructField("_qid", LongType()),
-            StructField("_qlab", label_type),
-            StructField("_tid", LongType()),
-            StructField("_lab", label_type),
-            StructField("_dist", DoubleType()),
-        ]
-    )
-    group = ["_kb", "_qb", "_tb"]
-    # Distance work is CPU-bound: an explicit partition count keeps adaptive execution from
-    # folding many small-input groups into one task.
-    parts = max(k_buckets * q_blocks * t_blocks, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    q = q.repartition(parts, *group)
-    t = t.repartition(parts, *group)
-    local = q.groupBy(*group).cogroup(t.groupBy(*group)).applyInPandas(_local_top_k(k, keys, label_type), schema)
-    w = Window.partitionBy(*keys, "_qid").orderBy("_dist", "_tid")
-    ranked = local.withColumn("rank", F.row_number().over(w))
-    # _dist is the rounded squared distance while ranking; report the distance itself.
-    return ranked.where(F.col("rank") <= k).withColumn("_dist", F.sqrt("_dist"))
-
-
-def knn_vote(neighbors: DataFrame, k: int | None = None, keys: list[str] = ()) -> DataFrame:
-    """(keys, _qid, _qlab, prediction): majority label of the k nearest (ties to the lowest label)."""
-    keys = list(keys)
-    nb = neighbors if k is None else neighbors.where(F.col("rank") <= k)
-    return nb.groupBy(*keys, "_qid").agg(
-        F.first("_qlab").alias("_qlab"), F.mode(F.col("_lab"), deterministic=True).alias("prediction")
-    )
+    found = _answers(train, queries, features, k, train_id, query_id, label, query_label, list(keys), lambda near: near, block_rows)
+    rows = found.select(*keys, "_qid", "_qlab", F.posexplode("answer").alias("rank", "near"))
+    return rows.select(*keys, "_qid", "_qlab", "near._tid", "near._lab", F.sqrt("near._dist").alias("_dist"), (F.col("rank") + 1).alias("rank"))
 
 
 def knn_classify(
@@ -194,19 +207,26 @@ def knn_classify(
     query_label: str | None = None,
     keys: list[str] = (),
 ) -> DataFrame:
-    """(keys, _qid, _qlab, prediction) for every query row."""
-    nb = knn_neighbors(train, queries, features, k, train_id, query_id, label, query_label, keys)
-    return knn_vote(nb, None, keys)
-
-
-def knn_sweep(neighbors: DataFrame, ks: list[int], keys: list[str] = ()) -> DataFrame:
-    """(keys, k, _qid, _qlab, prediction) for every k in ``ks`` from one neighbour list of max(ks)."""
-    keys = list(keys)
-    per_k = neighbors.withColumn("k", F.explode(F.array(*[F.lit(int(x)) for x in ks])))
-    per_k = per_k.where(F.col("rank") <= F.col("k"))
-    return per_k.groupBy(*keys, "_qid", "k").agg(
-        F.first("_qlab").alias("_qlab"), F.mode(F.col("_lab"), deterministic=True).alias("prediction")
-    )
+    """(keys, _qid, _qlab, prediction) for every query row: the most common label of its k nearest, ties to the lowest."""
+    found = _answers(train, queries, features, k, train_id, query_id, label, query_label, list(keys), _most_common)
+    return found.withColumnRenamed("answer", "prediction")
+
+
+def _for_each(ks: list[int], value: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda near: F.array(*[F.struct(F.lit(int(k)).alias("k"), value(F.slice(near, 1, int(k))).alias("prediction")) for k in ks])
+
+
+def knn_sweep(train: DataFrame, queries: DataFrame, features: list[str], ks: list[int], train_id: str, query_id: str, label: str, query_label: str | None = None) -> DataFrame:
+    """(_qid, _qlab, k, prediction): majority label for every k in ``ks`` from one search at the largest k."""
+    found = _answers(train, queries, features, max(ks), train_id, query_id, label, query_label, [], _for_each(ks, _most_common))
+    return found.select("_qid", "_qlab", F.inline("answer"))
+
+
+def knn_regress_sweep(train: DataFrame, queries: DataFrame, features: list[str], ks: list[int], train_id: str, query_id: str, label: str, query_label: str | None = None) -> DataFrame:
+    """(_qid, _qlab, k, prediction): mean target of the k nearest for every k in ``ks`` from one search at the largest k."""
+    mean = lambda near: F.aggregate(near["_lab"], F.lit(0.0), lambda total, v: total + v) / F.size(near)
+    found = _answers(train, queries, features, max(ks), train_id, query_id, label, query_label, [], _for_each(ks, mean))
+    return found.select("_qid", "_qlab", F.inline("answer"))
 
 
 def approximate_knn_classify(
@@ -270,11 +290,3 @@ def approximate_knn_classify(
         "_qid", "_qlab", "prediction", F.lit(True).alias("exact")
     )
     return full.unionByName(exact)
-
-
-def knn_regress_sweep(neighbors: DataFrame, ks: list[int], keys: list[str] = ()) -> DataFrame:
-    """(keys, k, _qid, _qlab, prediction): mean target of the k nearest, for every k in ``ks``."""
-    keys = list(keys)
-    per_k = neighbors.withColumn("k", F.explode(F.array(*[F.lit(int(x)) for x in ks])))
-    per_k = per_k.where(F.col("rank") <= F.col("k"))
-    return per_k.groupBy(*keys, "_qid", "k").agg(F.first("_qlab").alias("_qlab"), F.avg("_lab").alias("prediction"))

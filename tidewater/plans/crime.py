@@ -15,7 +15,7 @@ from tidewater.operators.features import MinMaxScaler, modelling_rows, with_spli
 from tidewater.operators.features import polynomial_columns
 from tidewater.operators.linear import LinearFit, lasso, least_squares, moments, moments_wide, r2_scores, ridge
 from tidewater.operators.curves import neighbour_curve
-from tidewater.operators.neighbors import knn_neighbors, knn_regress_sweep
+from tidewater.operators.neighbors import knn_regress_sweep
 from tidewater.sources.tables import read_table
 
 ID, TARGET = "community_id", "violent_crimes_per_100k"
@@ -139,8 +139,7 @@ def crime_knn_regression(spark: SparkSession, root: str, ks: tuple[int, ...] = K
     their own nearest neighbour)."""
     rows = crime_rows(spark, root, True)
     train = rows.where(~F.col("is_test"))
-    nb = knn_neighbors(train, rows, FEATURES, max(ks), ID, ID, TARGET, query_label=TARGET)
-    pred = knn_regress_sweep(nb, list(ks))
+    pred = knn_regress_sweep(train, rows, FEATURES, list(ks), ID, ID, TARGET, query_label=TARGET)
     split = rows.select(F.col(ID).alias("_qid"), "is_test")
     scored = pred.join(split, "_qid")
     err = (F.col("_qlab") - F.col("prediction")) * (F.col("_qlab") - F.col("prediction"))
