@@ -58,7 +58,10 @@ def closest_text(wanted: DataFrame, known: DataFrame, key: str, text: str) -> Da
     place = lambda count: F.pmod(F.xxhash64(text), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     rest = rest.join(grid, key).select(key, text, place("_rows").alias("_row"), every("_columns").alias("_column"))
-    known = known.join(grid, key).select(key, F.col(text).alias("closest"), every("_rows").alias("_row"), place("_columns").alias("_column"))
-    pairs = rest.join(known, [key, "_row", "_column"]).select(key, text, F.struct(F.levenshtein(text, "closest").alias("edits"), "closest").alias("_best"))
+    known = known.join(grid, key).select(key, text, every("_rows").alias("_row"), place("_columns").alias("_column"))
+    known = known.groupBy(key, "_row", "_column").agg(F.collect_list(text).alias("_texts"))
+    # A text meets the list of its tile, so pairs are never rows that would have to be sorted.
+    nearest = F.array_min(F.transform("_texts", lambda other: F.struct(F.levenshtein(text, other).alias("edits"), other.alias("closest"))))
+    pairs = rest.join(known, [key, "_row", "_column"]).select(key, text, nearest.alias("_best"))
     best = pairs.groupBy(key, text).agg(F.min("_best").alias("_best"))
     return equal.union(best.select(key, text, "_best.closest", "_best.edits"))
