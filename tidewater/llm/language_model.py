@@ -12,6 +12,7 @@ is carried from window to window, so a document's log-likelihood covers its whol
 
 from __future__ import annotations
 
+import heapq
 import io
 from collections.abc import Callable, Iterator
 
@@ -31,6 +32,8 @@ STATE = 8
 #: Steps between which training cuts the gradient; scoring has no such cut.
 WINDOW = 16
 LANES = 1024
+#: Tokens whose chances of all classes are worked out together, so that they stay in a core's cache.
+TOKENS_AT_HAND = 1024
 #: Tokens that a task runs through the network at a time.
 TOGETHER = 2_000_000
 ROUNDS = 2
@@ -73,7 +76,10 @@ def token_groups(texts: pa.Array, ids: Callable[[np.ndarray], tuple]) -> Iterato
 
 
 class Network:
-    """A gated recurrent unit with a class-factored softmax, as NumPy arrays in ``weights``."""
+    """A gated recurrent unit with a class-factored softmax, as NumPy arrays in ``weights``.
+
+    ``class`` and ``word`` have a bias as last row or column, which states meet with a constant one.
+    """
 
     def __init__(self, sizes: np.ndarray, weights: dict[str, np.ndarray] | None = None, state: int = STATE):
         """``sizes``: how many tokens each class has; the last class is the rare tokens', with one entry."""
@@ -82,142 +88,216 @@ class Network:
         draw = np.random.default_rng(7).normal
         n = int(self.first[-1])
         self.weights = weights or {k: draw(0, 0.1, s).astype(np.float32) for k, s in {
-            "in": (n, 3 * state), "gates": (state, 2 * state), "new": (state, state), "class": (state, len(sizes)), "word": (state, n)}.items()
-        } | {"class_bias": np.zeros(len(sizes), np.float32), "word_bias": np.zeros(n, np.float32)}
+            "in": (n, 3 * state), "gates": (state, 2 * state), "new": (state, state), "class": (state, len(sizes)), "word": (state, n)}.items()}
+        if not weights:
+            self.weights["class"] = np.pad(self.weights["class"], ((0, 1), (0, 0)))
+            self.weights["word"] = np.pad(self.weights["word"].T, ((0, 0), (0, 1)))
+
+    def read(self, tokens: np.ndarray, fresh: np.ndarray, cuts: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Read some steps of all lanes; step i has the tokens from ``cuts[i]`` on, and ``fresh`` is 0 where a text begins.
 
-    def step(self, token: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The states after reading one token in every lane."""
+        Returns the lanes' last states and, for every token, the state before it, both gates and the new content.
+        """
         w, s = self.weights, self.state
-        x = w["in"][token]
-        gates = 1 / (1 + np.exp(-(x[:, : 2 * s] + h @ w["gates"])))
-        keep, reset = gates[:, :s], gates[:, s:]
-        new = np.tanh(x[:, 2 * s :] + (reset * h) @ w["new"])
-        return keep * h + (1 - keep) * new, (token, h, keep, reset, new)
-
-    def predict(self, h: np.ndarray, target: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural-log probabilities of the targets; with ``gradient``, adds to it and returns that of ``h``."""
-        w = self.weights
+        x = w["in"][tokens]
+        before, new = np.empty((len(tokens), s), np.float32), np.empty((len(tokens), s), np.float32)
+        gates = np.empty((len(tokens), 2 * s), np.float32)
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            h = np.multiply(h[: b - a], fresh[a:b], out=before[a:b])
+            gate = x[a:b, : 2 * s] + h @ w["gates"]
+            np.exp(np.negative(gate, out=gate), out=gate)
+            gate += 1
+            gate = np.reciprocal(gate, out=gates[a:b])
+            content = np.tanh(x[a:b, 2 * s :] + (gate[:, s:] * h) @ w["new"], out=new[a:b])
+            h = content + gate[:, :s] * (h - content)
+        return h, before, gates[:, :s], gates[:, s:], new
+
+    def back(self, fresh: np.ndarray, cuts: np.ndarray, seen: tuple[np.ndarray, ...], d_before: np.ndarray) -> np.ndarray:
+        """The gradient of what every token put into the gates and the new content, given that of the states before it.
+
+        It is cut every ``WINDOW`` steps.
+        """
+        w, s = self.weights, self.state
+        _, before, keep, reset, new = seen
+        to_new, to_keep, to_reset = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep), before * reset * (1 - reset)
+        out = np.empty((len(before), 3 * s), np.float32)
+        gates, content = np.ascontiguousarray(w["gates"].T), np.ascontiguousarray(w["new"].T)
+        lanes = np.zeros((int(cuts[1] - cuts[0]), s), np.float32)
+        for i in range(len(cuts) - 2, -1, -1):
+            a, b = cuts[i], cuts[i + 1]
+            if i % WINDOW == WINDOW - 1:
+                lanes[:] = 0
+            d, own = lanes[: b - a], out[a:b]
+            d_reset = np.multiply(d, to_new[a:b], out=own[:, 2 * s :]) @ content
+            np.multiply(d, to_keep[a:b], out=own[:, :s])
+            np.multiply(d_reset, to_reset[a:b], out=own[:, s : 2 * s])
+            d *= keep[a:b]
+            d_reset *= reset[a:b]
+            d += d_reset
+            d += own[:, : 2 * s] @ gates
+            d += d_before[a:b]
+            d *= fresh[a:b]
+        return out
+
+    def predict(self, h: np.ndarray, target: np.ndarray, learn: Callable | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural-log probabilities of the targets, which must ascend, each given the state in its row of ``h``.
+
+        With ``learn``, also returns the gradient of ``h``, and hands over those of the weights: name, rows and gradient.
+        Only words of the targets' classes have one.
+        """
+        by_class, word, s = self.weights["class"], self.weights["word"], self.state
+        own = np.ones((len(h), s + 1), np.float32)
+        own[:, :s] = h
         group = self.class_of[target]
-        scores = h @ w["class"] + w["class_bias"]
-        np.exp(scores - scores.max(), out=scores)  # small weights keep all rows within reach of one maximum
-        sums = scores @ np.ones(scores.shape[1], scores.dtype)
-        out = np.log(scores[np.arange(len(h)), group] / sums)
-        back = None
-        if gradient is not None:
-            scores /= sums[:, None]
-            scores[np.arange(len(h)), group] -= 1
-            gradient["class"] -= h.T @ scores
-            gradient["class_bias"] -= scores.sum(axis=0)
-            back = -scores @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(len(self.sizes) + 1))
-        for g in np.flatnonzero((np.diff(cuts) > 0) & (self.sizes > 1)):
-            rows, a, b = order[cuts[g] : cuts[g + 1]], self.first[g], self.first[g + 1]
-            own, at = h[rows], np.arange(len(rows))
-            inner = own @ w["word"][:, a:b] + w["word_bias"][a:b]
-            np.exp(inner - inner.max(), out=inner)
-            sums = inner @ np.ones(b - a, inner.dtype)
-            out[rows] += np.log(inner[at, target[rows] - a] / sums)
-            if gradient is not None:
-                inner /= sums[:, None]
-                inner[at, target[rows] - a] -= 1
-                gradient["word"][:, a:b] -= own.T @ inner
-                gradient["word_bias"][a:b] -= inner.sum(axis=0)
-                back[rows] -= inner @ w["word"][:, a:b].T
+        right, right_word = by_class.T[group], word[target]
+        out = np.einsum("ij,ij->i", own, right)
+        back = right[:, :s].copy() if learn else None
+        d_class = np.zeros_like(by_class)
+
+        def spread(rows: slice, weights: np.ndarray) -> np.ndarray | None:
+            """Take the sum over all choices off the rows' results; returns the gradient of ``weights`` that comes from it."""
+            scores = own[rows] @ weights
+            top = scores.max()
+            if top > 60:  # far from the largest number that fits
+                scores -= top
+            np.exp(scores, out=scores)
+            sums = scores @ np.ones(scores.shape[1], np.float32)
+            out[rows] -= np.log(sums) + (top if top > 60 else 0)
+            if learn:
+                sums = 1 / sums[:, None]
+                back[rows] -= (scores @ weights[:s].T) * sums
+                return (own[rows] * sums).T @ scores
+
+        for a in range(0, len(h), TOKENS_AT_HAND):
+            found = spread(slice(a, a + TOKENS_AT_HAND), by_class)
+            if learn:
+                d_class -= found
+        cuts = np.searchsorted(group, np.arange(len(self.sizes) + 1))
+        several = self.sizes[group] > 1
+        out += np.where(several, np.einsum("ij,ij->i", own, right_word), 0)
+        if learn:
+            back += right_word[:, :s] * several[:, None]
+        classes = np.flatnonzero((np.diff(cuts) > 0) & (self.sizes > 1))
+        held = np.append(0, np.cumsum(self.sizes[classes]))
+        d_word = np.empty((held[-1], s + 1), np.float32) if learn else None
+        for i, g in enumerate(classes.tolist()):
+            found = spread(slice(cuts[g], cuts[g + 1]), word[self.first[g] : self.first[g + 1]].T)
+            if learn:
+                np.negative(found.T, out=d_word[held[i] : held[i + 1]])
+        if learn:
+            place = np.zeros(len(self.sizes), np.int64)
+            place[classes] = held[:-1] - self.first[classes]
+            start = np.flatnonzero(np.diff(target, prepend=-1))
+            sums = np.add.reduceat(own, start)
+            np.add.at(d_class.T, group[start], sums)
+            start, sums = start[several[start]], sums[several[start]]
+            d_word[target[start] + place[group[start]]] += sums
+            learn("class", slice(None), d_class)
+            learn("word", np.arange(held[-1]) - np.repeat(place[classes], self.sizes[classes]), d_word)
         return out, back
 
-    def back(self, d: np.ndarray, seen: tuple, gradient: dict, inputs: list) -> np.ndarray:
-        """Carry the gradient ``d`` of a step's result back to the state before it; that of the tokens read goes to ``inputs``."""
-        w, (token, h, keep, reset, new) = self.weights, seen
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_reset = (d_new @ w["new"].T)
-        d_gates = np.concatenate([d * (h - new) * keep * (1 - keep), d_reset * h * reset * (1 - reset)], axis=1)
-        gradient["new"] += (reset * h).T @ d_new
-        gradient["gates"] += h.T @ d_gates
-        inputs.append((token, np.concatenate([d_gates, d_new], axis=1)))
-        return d * keep + d_reset * reset + d_gates @ w["gates"].T
+
+class Steps:
+    """Moves weights along their gradients, each by a step that fits the recent size of its gradient.
+
+    Rows without a gradient stay as they are.  Their record fades when they are next moved, by all the moments
+    since, so the cost is that of the rows in use and not of the whole vocabulary.
+    """
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.moment = weights, 0
+        self.squares = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.moved = {k: np.zeros(len(v), np.int64) for k, v in weights.items()}
+
+    def move(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray, pace: float) -> None:
+        fade = (0.95 ** (self.moment - self.moved[name][rows])).astype(np.float32)
+        squares = self.squares[name][rows] * fade[:, None]
+        squares += 0.05 * gradient * gradient
+        self.squares[name][rows], self.moved[name][rows] = squares, self.moment
+        np.sqrt(squares, out=squares)
+        squares += 1e-5
+        self.weights[name][rows] += np.float32(pace) * gradient / squares
 
 
-def _lanes(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Deal texts to lanes, longest first; returns the lanes' tokens one after another, and where each lane starts."""
+def _lanes(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Deal texts to lanes, longest first; returns the tokens step by step, longest lane first, and where each step starts."""
     sizes = np.diff(first)
     lanes = [[] for _ in range(min(LANES, len(sizes)))]
-    length = np.zeros(len(lanes), np.int64)
+    length = [(0, i) for i in range(len(lanes))]
     for text in np.argsort(-sizes, kind="stable").tolist():
-        lane = int(length.argmin())
+        n, lane = length[0]
         lanes[lane].append(text)
-        length[lane] += sizes[text]
-    lanes = [lanes[i] for i in np.argsort(-length, kind="stable")]
-    order = np.array([t for lane in lanes for t in lane], np.int64)
-    place = np.repeat(first[:-1][order] - np.append(0, np.cumsum(sizes[order])[:-1]), sizes[order]) + np.arange(len(tokens))
-    return place, np.append(0, np.cumsum(np.sort(length)[::-1]))
+        heapq.heapreplace(length, (n + int(sizes[text]), lane))
+    length = np.array([n for n, _ in sorted(length, key=lambda x: x[1])], np.int64)
+    longest = np.argsort(-length, kind="stable")
+    length = length[longest]
+    order = np.array([t for i in longest for t in lanes[i]], np.int64)
+    place = np.repeat(first[:-1][order] - np.append(0, np.cumsum(sizes[order])[:-1]), sizes[order]) + np.arange(first[-1])
+    step = np.arange(first[-1]) - np.repeat(np.cumsum(length) - length, length)
+    steps = np.append(0, np.cumsum(np.bincount(step)))
+    out = np.empty_like(place)
+    out[steps[step] + np.repeat(np.arange(len(length)), length)] = place
+    return out, steps
+
+
+def _stretches(steps: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of steps with about as many tokens as a window of all lanes: where few lanes are left, they are longer."""
+    start, size = 0, WINDOW * int(steps[1])
+    while start < len(steps) - 1:
+        stop = max(start + 1, int(np.searchsorted(steps, steps[start] + size, "right")) - 1)
+        yield start, stop
+        start = stop
+
+
+def _in_lanes(net: Network, ids: np.ndarray, first: np.ndarray):
+    """The order in which lanes read the tokens, the tokens so ordered, 0 where a text begins, the steps and the first states."""
+    place, steps = _lanes(first)
+    fresh = np.ones((len(ids), 1), np.float32)
+    fresh[first[:-1]] = 0
+    return place, ids[place], fresh[place], steps, np.zeros((int(steps[1]), net.state), np.float32)
 
 
 def log_likelihood(net: Network, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The natural-log probability of every token given all earlier ones of its text."""
-    place, lane = _lanes(ids, first)
-    begins = np.zeros(len(ids), bool)
-    begins[first[:-1]] = True
-    ids, begins = ids[place], begins[place]
-    out, sizes = np.empty(len(ids)), np.diff(lane)
-    h = np.zeros((len(sizes), net.state), np.float32)
-    for start in range(0, int(sizes[0]) if len(sizes) else 0, WINDOW):
-        states, places = [], []
-        for t in range(start, min(start + WINDOW, int(sizes[0]))):
-            n = int(np.searchsorted(-sizes, -t, "left"))
-            at = lane[:n] + t
-            h = h[:n]
-            h[begins[at]] = 0
-            states.append(h)
-            places.append(at)
-            h, _ = net.step(ids[at], h)
-        at = np.concatenate(places)
-        out[at] = net.predict(np.concatenate(states), ids[at])[0]
-    result = np.empty(len(ids))
-    result[place] = out
-    return result
-
-
-def train_on(net: Network, ids: np.ndarray, first: np.ndarray, rate: float, squares: dict[str, np.ndarray]) -> None:
-    """One pass of truncated backpropagation over some texts; ``squares`` keeps each weight's step size.
-
-    Every token is read and predicted once, from the state that all earlier tokens of its text left.  Steps
-    shrink with the number of lanes still running, so the ends of long texts weigh no more than other text.
+    place, ids, fresh, steps, h = _in_lanes(net, ids, first)
+    out = np.empty(len(ids))
+    for start, stop in _stretches(steps):
+        a, b = steps[start], steps[stop]
+        h, before, *_ = net.read(ids[a:b], fresh[a:b], steps[start : stop + 1] - a, h)
+        order = np.argsort(ids[a:b], kind="stable")
+        out[place[a:b][order]] = net.predict(before[order], ids[a:b][order])[0]
+    return out
+
+
+def train_on(net: Network, ids: np.ndarray, first: np.ndarray, rate: float, steps_of: Steps) -> None:
+    """One pass of truncated backpropagation over some texts; ``steps_of`` keeps each weight's step size.
+
+    Every token is read and predicted once, from the state that all earlier tokens of its text left.  Weights
+    move after about equally many tokens, so the ends of long texts, where few lanes still run, weigh no more than other text.
     """
-    place, lane = _lanes(ids, first)
-    begins = np.zeros(len(ids), bool)
-    begins[first[:-1]] = True
-    ids, begins, sizes = ids[place], begins[place], np.diff(lane)
-    h = np.zeros((len(sizes), net.state), np.float32)
-    for start in range(0, int(sizes[0]) if len(sizes) else 0, WINDOW):
-        gradient = {k: np.zeros_like(v) for k, v in net.weights.items()}
-        seen, losses, total = [], [], 0
-        for t in range(start, min(start + WINDOW, int(sizes[0]))):
-            n = int(np.searchsorted(-sizes, -t, "left"))
-            at = lane[:n] + t
-            h = h[:n] * ~begins[at][:, None]
-            losses.append((h, ids[at]))
-            h, step = net.step(ids[at], h)
-            seen.append((step, begins[at]))
-            total += n
-        _, back = net.predict(np.concatenate([x[0] for x in losses]), np.concatenate([x[1] for x in losses]), gradient)
-        cuts = np.append(0, np.cumsum([len(x[0]) for x in losses]))
-        d, inputs = np.zeros((0, net.state), np.float32), []
-        for i in range(len(seen) - 1, -1, -1):
-            step, fresh = seen[i]
-            d = np.concatenate([d, np.zeros((len(fresh) - len(d), net.state), np.float32)])
-            d = (net.back(d, step, gradient, inputs) + back[cuts[i] : cuts[i + 1]]) * ~fresh[:, None]
-        read = np.concatenate([x[0] for x in inputs])
-        order = np.argsort(read)
-        read = read[order]
-        cuts = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
-        gradient["in"][read[cuts]] = np.add.reduceat(np.concatenate([x[1] for x in inputs])[order], cuts)
-        pace = rate * total / (len(sizes) * WINDOW)
-        for k, g in gradient.items():
-            g /= total
-            squares[k] *= 0.95
-            squares[k] += 0.05 * g * g
-            net.weights[k] += pace * g / (np.sqrt(squares[k]) + 1e-5)
+    _, ids, fresh, steps, h = _in_lanes(net, ids, first)
+    lanes, s = len(h), net.state
+    for start, stop in _stretches(steps):
+        cuts = steps[start : stop + 1]
+        a, b = cuts[0], cuts[-1]
+        token, new_text, cuts, total = ids[a:b], fresh[a:b], cuts - a, b - a
+        seen = net.read(token, new_text, cuts, h)
+        h, before, _, reset, _ = seen
+        order = np.argsort(token, kind="stable")
+        token = token[order]
+        gradients = []
+        back = np.empty_like(before)
+        back[order] = net.predict(before[order], token, lambda *found: gradients.append(found))[1]
+        d = net.back(new_text, cuts, seen, back)
+        read = np.flatnonzero(np.diff(token, prepend=-1))
+        gradients += [
+            ("in", token[read], np.add.reduceat(d[order], read)),
+            ("gates", slice(None), before.T @ d[:, : 2 * s]),
+            ("new", slice(None), (reset * before).T @ d[:, 2 * s :]),
+        ]
+        steps_of.moment += 1
+        for name, rows, gradient in gradients:
+            steps_of.move(name, rows, gradient / np.float32(total), rate * total / (lanes * WINDOW))
 
 
 def _packed(weights: dict[str, np.ndarray]) -> bytes:
@@ -248,8 +328,9 @@ class Vocabulary:
     def network(self) -> Network:
         """An untrained network that starts from the tokens' frequencies."""
         net = Network(self.sizes)
-        net.weights["word_bias"] = np.log(self.counts + 1).astype(np.float32)
-        net.weights["class_bias"] = np.log(np.add.reduceat(self.counts + 1, net.first[:-1])).astype(np.float32)
+        of_class = np.add.reduceat(self.counts + 1, net.first[:-1])
+        net.weights["word"][:, -1] = np.log((self.counts + 1) / of_class[net.class_of])
+        net.weights["class"][-1] = np.log(of_class / of_class.sum())
         return net
 
 
@@ -262,10 +343,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Netw
         def learn(batches, start=start, rate=0.02 / (1 + 3 * turn)):
             words, weights = start.value
             own = Network(words.sizes, {k: v.copy() for k, v in weights.items()})
-            squares, tokens = {k: np.zeros_like(v) for k, v in own.weights.items()}, 0
+            steps, tokens = Steps(own.weights), 0
             for batch in batches:
                 for _, first, ids in token_groups(batch["text"], lambda found: (words.ids(found),)):
-                    train_on(own, ids, first, rate, squares)
+                    train_on(own, ids, first, rate, steps)
                     tokens += len(ids)
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([_packed(own.weights)], pa.binary())], ["tokens", "weights"])
