@@ -57,6 +57,13 @@ def test_holdout_curve_matches_brute_force(spark, odd_dir):
         assert got[f].std_accuracy == pytest.approx(np.std(accs), abs=1e-12)
 
 
+def test_a_row_carries_one_byte_for_each_split_repeat(spark):
+    fractions = (0.8, 0.2, 0.5)
+    rows = spark.range(40).select("id", fruit.split_levels(F.sequence(F.lit(3), F.lit(12)), F.col("id"), fractions).alias("levels"))
+    for i, levels in rows.collect():
+        assert [v - ord("0") for v in levels] == [sum(_u(r, i) >= 1 - f for f in fractions) for r in range(3, 13)]
+
+
 def test_folds_are_contiguous_and_balanced(spark, odd_dir):
     rows = fruit.fruit_modelling(spark, odd_dir).select("sample_id", "fruit_label")
     folds = stratified_folds(rows, "fruit_label", "sample_id", 3).toPandas().sort_values("sample_id")
