@@ -78,3 +78,10 @@ def test_k_sweep_at_five_equals_holdout(spark, odd_dir):
     assert sorted(sweep) == list(range(1, 20))
     holdout = fruit.fruit_knn_holdout(spark, odd_dir)
     assert sweep[5] == pytest.approx(holdout.agg(F.avg(F.col("correct").cast("double"))).collect()[0][0])
+
+
+def test_approximate_search_runs_each_grid_once(spark, odd_dir, capsys):
+    found = fruit.fruit_knn_approximate(spark, odd_dir)
+    found.explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1  # the exact search of the few that are left
+    assert found.count() == fruit.fruit_modelling(spark, odd_dir).where("is_test").count()

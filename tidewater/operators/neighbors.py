@@ -279,7 +279,7 @@ def approximate_knn_classify(
         F.first("_qlab").alias("_qlab"),
         F.mode(F.col("_lab"), deterministic=True).alias("prediction"),
         F.count(F.lit(1)).alias("_found"),
-    )
+    ).checkpoint()  # read three times below
     n_train = train.count()
     full = approx.where(F.col("_found") >= min(k, n_train)).select("_qid", "_qlab", "prediction", F.lit(False).alias("exact"))
     # Queries with too few candidates (none at all, or fewer than k) fall back to the exact search.
