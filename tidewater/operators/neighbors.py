@@ -3,7 +3,10 @@
 Training rows are cut into blocks by their place in feature space.  Every query first looks into its own block, which
 bounds how far its neighbours can be, and then into all blocks that are as close as that.  Equal points are searched once,
 and of equal training points only the k lowest ids can be neighbours.  Every task meets one block and a bounded part of the
-queries; neither side is collected.  Distances are Euclidean; ties go to the lower training id, and the vote picks the most
+queries; neither side is collected.
+
+With many features hardly any block is out of reach.  Then a task takes a bounded part of the queries, reads the training
+rows past them pack by pack, and keeps only the k nearest so far, so no pairs are written anywhere.  Distances are Euclidean; ties go to the lower training id, and the vote picks the most
 common label, ties to the lowest label.
 """
 
@@ -21,13 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tidewater.operators.blocks import DISTANCE_DECIMALS, Cuts, box_gaps, nearest_rows
+from tidewater.operators.blocks import DISTANCE_DECIMALS, Cuts, NearestSoFar, box_gaps, nearest_rows
 from tidewater.session import work_dir
 
 #: Queries that one task compares with a block, and rows of each block that are looked at to place the cuts.
 TASK_QUERIES, ROWS_TO_CUT = 32_768, 32
 #: Partitions that hold all pairs of a block and its queries, at most.
 MOST_TASKS = 1_024
+#: With more features than this, queries are compared with all training rows.
+MOST_CUT_FEATURES = 8
+#: Rows that are packed into one, and packs of training rows that one task reads past its queries.
+PACK_ROWS, TASK_PACKS = 8_192, 128
 
 
 def default_block_rows(features: int) -> int:
@@ -78,6 +85,60 @@ def _meet(wanted: DataFrame, known: DataFrame, run: Callable, schema: StructType
     return wanted.groupBy("_block", "_part").cogroup(known.groupBy("_block", "_part")).applyInArrow(run, schema)
 
 
+def _distinct_points(train: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Training rows that can be neighbours, and the distinct points of ``queries``; neither lacks a feature."""
+    point = ["_key", "_x"]
+    whole = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
+    lowest = Window.partitionBy(*point).orderBy("_tid")
+    known = train.where(whole).withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= k).drop("_place")
+    return known, queries.select(*point).where(whole).distinct()
+
+
+def _merged(met: DataFrame, lists: list[str], k: int) -> DataFrame:
+    """The k nearest of all that the tasks found for a point."""
+    merged = met.groupBy("_key", "_x").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in lists])
+    return merged.select("_key", "_x", F.slice(F.array_sort(F.arrays_zip(*lists)), 1, k).alias("_near"))
+
+
+def _nearest_of_all(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """What ``_nearest`` returns, for a single problem: every query is compared with every training row."""
+    work_dir(train.sparkSession)  # names the checkpoint folder
+    known, wanted = _distinct_points(train, queries, k)
+    packs, parts = (max(1, math.ceil(side.count() / PACK_ROWS)) for side in (train, queries))
+    known = known.groupBy(F.pmod(F.xxhash64("_tid"), F.lit(packs)).alias("_pack")).agg(
+        F.flatten(F.collect_list("_x")).alias("_points"), F.collect_list("_tid").alias("_tids"), F.collect_list(F.struct("_lab")).alias("_labs")
+    ).drop("_pack").checkpoint()
+    wanted = wanted.groupBy(F.pmod(F.xxhash64("_x"), F.lit(parts)).alias("_part")).agg(
+        F.first("_key").alias("_key"), F.size(F.first("_x")).alias("_width"), F.flatten(F.collect_list("_x")).alias("_asked")
+    ).repartitionByRange(parts, "_part").checkpoint()
+    pieces = math.ceil(packs / TASK_PACKS)
+    lists = [("_dist", DoubleType()), ("_tid", LongType()), ("_lab", train.schema["_lab"].dataType)]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, tuple[str, NearestSoFar]] = {}
+        for batch in batches:
+            for i in range(len(batch)):
+                part, width = batch["_part"][i].as_py(), batch["_width"][i].as_py()
+                if part not in parts:
+                    asked = batch["_asked"][i].values.to_numpy().reshape(-1, width).copy()
+                    parts[part] = batch["_key"][i].as_py(), NearestSoFar(asked, k)
+                parts[part][1].show(batch["_points"][i].values.to_numpy().reshape(-1, width), batch["_tids"][i].values.to_numpy(), batch["_labs"][i].values.field(0))
+        for key, near in parts.values():
+            near.settle()
+            start = np.flatnonzero(np.diff(near.query, prepend=-1))
+            ends = pa.array(np.append(start, len(near.query)), pa.int32())
+            points = near.queries[near.query[start]]
+            x = pa.ListArray.from_arrays(pa.array(np.arange(len(points) + 1) * points.shape[1], pa.int32()), pa.array(points.ravel()))
+            found = {"_dist": pa.array(near.distance), "_tid": pa.array(near.ids), "_lab": near.labels}
+            yield pa.RecordBatch.from_pydict({"_key": pa.array([key] * len(points)), "_x": x} | {c: pa.ListArray.from_arrays(ends, v) for c, v in found.items()})
+
+    schema = StructType([*[queries.schema[c] for c in ("_key", "_x")], *[StructField(c, ArrayType(t)) for c, t in lists]])
+    # The side on the left is read row by row; a task holds its part of the queries.
+    met = known.coalesce(pieces).hint("shuffle_replicate_nl").crossJoin(wanted).mapInArrow(search, schema)
+    names = [c for c, _ in lists]
+    return met.select("_key", "_x", F.arrays_zip(*names).alias("_near")) if pieces == 1 else _merged(met, names, k)
+
+
 def _nearest(train: DataFrame, queries: DataFrame, k: int, features: int, block_rows: int) -> DataFrame:
     """(_key, _x, _near) for each distinct point of ``queries`` that has a neighbour.
 
@@ -85,10 +146,8 @@ def _nearest(train: DataFrame, queries: DataFrame, k: int, features: int, block_
     """
     work_dir(train.sparkSession)  # names the checkpoint folder
     point = ["_key", "_x"]
-    whole = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
-    lowest = Window.partitionBy(*point).orderBy("_tid")
-    known = train.where(whole).withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= k).drop("_place").checkpoint()
-    wanted = queries.select(*point).where(whole).distinct()
+    known, wanted = _distinct_points(train, queries, k)
+    known = known.checkpoint()
 
     depth = max(0, math.ceil(math.log2(max(known.count(), 1) / block_rows)))
     place = F.lit(0).cast("long")
@@ -140,9 +199,7 @@ def _nearest(train: DataFrame, queries: DataFrame, k: int, features: int, block_
     visits = reached.mapInArrow(visit, StructType([*fields, StructField("_reach", DoubleType()), StructField("_block", LongType())]))
     lists = [("_dist", DoubleType()), ("_tid", LongType()), ("_lab", train.schema["_lab"].dataType)]
     schema = StructType([*fields, *[StructField(c, ArrayType(t)) for c, t in lists]])
-    met = _meet(visits, known, search, schema)
-    merged = met.groupBy(*point).agg(*[F.flatten(F.collect_list(c)).alias(c) for c, _ in lists])
-    return merged.select(*point, F.slice(F.array_sort(F.arrays_zip(*[c for c, _ in lists])), 1, k).alias("_near"))
+    return _merged(_meet(visits, known, search, schema), [c for c, _ in lists], k)
 
 
 def _answers(
@@ -163,7 +220,10 @@ def _answers(
     known = train.select(*point, F.col(train_id).cast("long").alias("_tid"), F.col(label).alias("_lab"))
     qlab = F.col(query_label) if query_label else F.lit(None).cast(train.schema[label].dataType)
     asked = queries.select(*keys, *point, F.col(query_id).cast("long").alias("_qid"), qlab.alias("_qlab"))
-    near = _nearest(known, asked, k, len(features), block_rows or default_block_rows(len(features)))
+    if len(features) > MOST_CUT_FEATURES and not keys and not block_rows:
+        near = _nearest_of_all(known, asked, k)
+    else:
+        near = _nearest(known, asked, k, len(features), block_rows or default_block_rows(len(features)))
     return asked.join(near.select("_key", "_x", answer(F.col("_near")).alias("answer")), ["_key", "_x"]).select(*keys, "_qid", "_qlab", "answer")
 
 
