@@ -6,7 +6,7 @@ from tidewater.operators.features import MinMaxScaler, polynomial_columns, with_
 from tidewater.operators.hinge import hinge_classifiers
 from tidewater.operators.linear import lasso, least_squares, moments, newton_classifier, ridge
 from tidewater.operators.neighbors import knn_classify, knn_neighbors
-from tidewater.operators.trees import fit_tree
+from tidewater.operators.trees import fit_tree, tree_accuracy, tree_scores
 
 
 def _line(spark):
@@ -201,6 +201,18 @@ def test_unlimited_tree_passes_sixty_levels(spark, local_rows):
     assert df.where(tree.prediction(F.array("x")) != F.col("label")).count() == 0
 
 
+@pytest.mark.parametrize("max_depth, min_leaf, local_rows", [(None, 1, 20_000), (None, 2, 60), (3, 1, 60), (2, 1, 0)])
+def test_scores_equal_those_of_the_whole_tree(spark, max_depth, min_leaf, local_rows):
+    rng = np.random.default_rng(12)
+    x = np.round(rng.normal(size=(300, 2)), 1)
+    y = np.digitize(x[:, 0] + rng.normal(scale=0.5, size=300), [-0.5, 0.5]) + 1
+    df = spark.createDataFrame([(float(a), float(b), int(t), i % 4 == 0) for i, ((a, b), t) in enumerate(zip(x, y))], "a double, b double, label int, is_test boolean")
+    tree = fit_tree(df.where("not is_test"), ["a", "b"], "label", max_depth, min_leaf)
+    leaves, accuracy = tree_scores(df, ["a", "b"], "label", "is_test", max_depth, min_leaf, local_rows)
+    assert leaves == tree.leaf_count()
+    assert accuracy == pytest.approx(tree_accuracy(df, tree, ["a", "b"], "label", "is_test"))
+
+
 def test_blocked_running_counts_equal_single_window(spark):
     from tidewater.operators import trees
 

@@ -49,6 +49,7 @@ class Tree:
     classes: list
     nodes: dict = field(default_factory=dict)  # (key, id) -> Node
     last_id: dict = field(default_factory=dict)
+    unfinished: list = field(default_factory=list)  # small nodes that were left to be grown elsewhere
 
     def new_ids(self, key, n: int) -> int:
         """The first of ``n`` unused ids in a row."""
@@ -200,10 +201,12 @@ def fit_tree(
     key: str | None = None,
     classes: list | None = None,
     local_rows: int = LOCAL_ROWS,
+    finish: bool = True,
 ) -> Tree:
     """Grow one exact Gini tree per value of ``key`` (or a single tree) on ``rows``.
 
-    ``rows`` carries the feature columns (named in ``features``) and the label.
+    ``rows`` carries the feature columns (named in ``features``) and the label.  Without ``finish``, nodes of at most
+    ``local_rows`` rows that could be split are only listed in ``unfinished``.
     """
     spark = rows.sparkSession
     keys = [key] if key else []
@@ -230,7 +233,9 @@ def fit_tree(
             pure = sum(1 for c in counts if c > 0) <= 1
             if not pure and depth < limit and nd.n >= 2 * min_leaf:
                 (small if nd.n <= local_rows else splittable).append(nd)
-        if small:
+        if not finish:
+            tree.unfinished += small
+        elif small:
             _finish_small(spark, tree, level, small, keys, classes, limit, min_leaf, len(features))
         if not splittable:
             break
@@ -387,3 +392,60 @@ def tree_accuracy(rows: DataFrame, tree: Tree, features: list[str], label: str,
     pred = tree.prediction(x, key)
     out = rows.groupBy(split).agg(F.avg((pred == F.col(label)).cast("double")).alias("acc")).collect()
     return {r[split]: r["acc"] for r in out}
+
+
+def _leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, root: int) -> np.ndarray:
+    """The leaf of every row of ``x``; leaves have the feature -1, and a right child comes right after the left one."""
+    at, moving = np.full(len(x), root), np.arange(len(x))
+    while len(moving := moving[feature[at[moving]] >= 0]):
+        node = at[moving]
+        at[moving] = left[node] + ~(x[moving, feature[node]] <= threshold[node])
+    return at
+
+
+def tree_scores(rows: DataFrame, features: list[str], label: str, split: str, max_depth: int | None = None, min_leaf: int = 1, local_rows: int = LOCAL_ROWS) -> tuple[int, dict]:
+    """Leaf count and accuracy by value of ``split`` of the tree that ``fit_tree`` grows on the rows where ``split`` is false.
+
+    The tree is never put together: only nodes of more than ``local_rows`` rows and their children reach the driver.
+    Each smaller one is grown in a task that also sees the other rows that fall there, and returns counts.
+    """
+    top = fit_tree(rows.where(~F.col(split)), features, label, max_depth, min_leaf, local_rows=local_rows, finish=False)
+    if not top.nodes:
+        return 0, {}
+    size = 1 + max(i for _, i in top.nodes)
+    feature, threshold, left, depth = np.full(size, -1), np.zeros(size), np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    for (_, i), nd in top.nodes.items():
+        depth[i] = nd.depth
+        if nd.feature is not None:
+            feature[i], threshold[i], left[i] = nd.feature, nd.threshold, nd.left
+
+    @F.pandas_udf(LongType())
+    def leaf(*columns: pd.Series) -> pd.Series:
+        return pd.Series(_leaves(np.column_stack([c.to_numpy(dtype=float) for c in columns]), feature, threshold, left, 1))
+
+    x = [F.col(f).cast("double") for f in features]
+    placed = rows.select(F.col(split).alias("_split"), F.array(*x).alias("_x"), F.col(label).alias("_y"), leaf(*x).alias("_node"))
+    below = {nd.id for nd in top.unfinished}
+    grow = _grow_local(top.classes, math.inf if max_depth is None else max_depth, min_leaf, [], len(features))
+    classes = np.array(top.classes)
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf["_depth"] = depth[pdf["_node"].iloc[0]]
+        held_out = pdf["_split"].to_numpy(dtype=bool)
+        nodes = grow(pdf[~held_out]).sort_values("_at")
+        at = _leaves(np.stack(pdf["_x"].to_numpy()), *[nodes[c].to_numpy() for c in ("_feature", "_threshold", "_left")], 0)
+        right = classes[nodes[[f"c{i}" for i in range(len(classes))]].to_numpy().argmax(axis=1)][at] == pdf["_y"].to_numpy()
+        n_leaves = int((nodes["_feature"] < 0).sum())
+        return pd.DataFrame({"_split": [False, True], "n": [(~held_out).sum(), held_out.sum()], "good": [right[~held_out].sum(), right[held_out].sum()], "leaves": [n_leaves, 0]})
+
+    is_below = F.col("_node").isin(*below) if below else F.lit(False)
+    settled = placed.where(~is_below).groupBy("_node", "_split", "_y").count().collect()  # a few rows for each upper leaf
+    counts = [(r["_split"], r["count"], r["count"] * (top.nodes[(None, r["_node"])].prediction == r["_y"])) for r in settled]
+    n_leaves = top.leaf_count() - len(below)
+    if below:
+        grown = placed.where(is_below).groupBy("_node").applyInPandas(score, "_split boolean, n long, good long, leaves long")
+        for r in grown.groupBy("_split").agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("leaves").alias("leaves")).collect():
+            counts.append((r["_split"], r["n"], r["good"]))
+            n_leaves += r["leaves"]
+    totals = {side: [sum(c[i] for c in counts if c[0] == side) for i in (1, 2)] for side in (False, True)}
+    return n_leaves, {side: good / n for side, (n, good) in totals.items() if n}

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tidewater.operators.trees import Tree, fit_tree, tree_accuracy
+from tidewater.operators.trees import Tree, fit_tree, tree_accuracy, tree_scores
 from tidewater.plans import fruit
 from tidewater.plans.classifiers import BIOPSY_FEATURES, DIAGNOSIS, biopsy_rows
 from tidewater.session import fresh_path
@@ -94,12 +94,10 @@ def biopsy_feature_importances(spark: SparkSession, root: str) -> DataFrame:
 def fruit_decision_tree(spark: SparkSession, root: str, depths: tuple = (None, 3)) -> DataFrame:
     """Gini trees on the four fruit features, unlimited and depth 3, with train and test accuracy."""
     rows = fruit.fruit_modelling(spark, root).persist()
-    train = rows.where(~F.col("is_test"))
     out = []
     for d in depths:
-        tree = fit_tree(train, fruit.FEATURES, fruit.LABEL, d, 1)
-        acc = tree_accuracy(rows, tree, fruit.FEATURES, fruit.LABEL, "is_test")
-        out.append((d, tree.leaf_count(), acc.get(False), acc.get(True)))
+        n_leaves, acc = tree_scores(rows, fruit.FEATURES, fruit.LABEL, "is_test", d, 1)
+        out.append((d, n_leaves, acc.get(False), acc.get(True)))
     schema = StructType(
         [
             StructField("max_depth", IntegerType()),
